@@ -1,0 +1,169 @@
+"""The named measures.
+
+A base figure is computed straight from a table. Every other measure is a formula whose parameter names say
+which measures it is made of; a function written the same way can be evaluated as a measure of your own.
+Measures are unrounded, ratios are fractions, and a sum or count of nothing is null.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.labels import growth_colour, growth_text, short_amount
+from tallyhouse.functions.money import change, growth, ratio
+from tallyhouse.functions.totals import LINE_TOTALS
+from tallyhouse.measures.periods import TIME_FIGURES
+from tallyhouse.schemas import EXACT_AMOUNT
+
+Formula = Callable[..., Column]
+Measure = str | Formula
+
+# Over the scored customers. Only customer attributes group or filter them.
+CUSTOMER_FIGURES = {
+    "scored_customers": "nullif(count(*), 0)",
+    "repeat_customers": "nullif(count_if(frequency_orders > 1), 0)",
+    "avg_recency_days": "avg(recency_days)",
+    "customer_lifetime_value": "sum(monetary_revenue)::decimal(22,2)",
+}
+# Over the cells of the retention triangle, on a scale of 0 to 100. Only cohort attributes reach them.
+COHORT_FIGURES = {
+    "cohorts": "nullif(count(DISTINCT cohort_month), 0)",
+    "avg_retention_pct": "try_divide(double(sum(retention_pct)), count(*))",
+}
+# Net revenue over all products and ship-to countries, and the dense rank among product descriptions.
+TOTAL_REVENUE = "total_revenue"
+PRODUCT_RANK = "product_revenue_rank"
+
+BASE_FIGURES = (*LINE_TOTALS, *TIME_FIGURES, TOTAL_REVENUE, PRODUCT_RANK, *CUSTOMER_FIGURES, *COHORT_FIGURES)
+FORMULAS: dict[str, Formula] = {}
+
+
+def _listed(formula: Formula) -> Formula:
+    FORMULAS[formula.__name__] = formula
+    return formula
+
+
+@_listed
+def return_rate(returned_revenue: Column, gross_revenue: Column) -> Column:
+    """The share of gross revenue that came back."""
+    return ratio(returned_revenue, gross_revenue)
+
+
+@_listed
+def avg_order_value(net_revenue: Column, total_orders: Column) -> Column:
+    """Net revenue per order; a credit note is not an order."""
+    return ratio(net_revenue, total_orders)
+
+
+@_listed
+def avg_basket_size(units_sold: Column, total_orders: Column) -> Column:
+    """Net units per order."""
+    return ratio(units_sold, total_orders)
+
+
+@_listed
+def revenue_per_customer(net_revenue: Column, active_customers: Column) -> Column:
+    """Net revenue, that of guests included, per known customer."""
+    return ratio(net_revenue, active_customers)
+
+
+@_listed
+def returning_customers(active_customers: Column, new_customers: Column) -> Column:
+    """Active customers whose first order lies outside the group."""
+    return active_customers - F.coalesce(new_customers, F.lit(0))
+
+
+@_listed
+def repeat_rate(repeat_customers: Column, scored_customers: Column) -> Column:
+    """The share of scored customers with more than one invoice."""
+    return ratio(repeat_customers, scored_customers)
+
+
+@_listed
+def revenue_yoy(net_revenue: Column, net_revenue_ly: Column) -> Column:
+    """The change in revenue against the same period last year; null in the first year."""
+    return change(net_revenue, net_revenue_ly).cast(EXACT_AMOUNT)
+
+
+@_listed
+def revenue_yoy_pct(net_revenue: Column, net_revenue_ly: Column) -> Column:
+    """Revenue growth against the same period last year."""
+    return growth(net_revenue, net_revenue_ly)
+
+
+@_listed
+def orders_yoy_pct(total_orders: Column, orders_ly: Column) -> Column:
+    """Growth in orders against the same period last year."""
+    return growth(total_orders, orders_ly)
+
+
+@_listed
+def revenue_yoy_like_for_like(net_revenue: Column, aligned_revenue_ly: Column) -> Column:
+    """Revenue growth that compares an unfinished month with only the same days of last year."""
+    return growth(net_revenue, aligned_revenue_ly)
+
+
+@_listed
+def revenue_mom_pct(net_revenue: Column, net_revenue_pm: Column) -> Column:
+    """Revenue growth against the same period a month earlier."""
+    return growth(net_revenue, net_revenue_pm)
+
+
+@_listed
+def share_of_total_revenue(net_revenue: Column, total_revenue: Column) -> Column:
+    """The group's share of the revenue of all products and countries, for the same dates and customers."""
+    return ratio(net_revenue, total_revenue)
+
+
+@_listed
+def kpi_revenue_label(net_revenue: Column) -> Column:
+    """Net revenue as the text of a card."""
+    return short_amount(net_revenue)
+
+
+@_listed
+def yoy_indicator(net_revenue: Column, net_revenue_ly: Column) -> Column:
+    """Revenue growth against last year as the text of a card."""
+    return growth_text(net_revenue, net_revenue_ly)
+
+
+@_listed
+def yoy_colour(net_revenue: Column, net_revenue_ly: Column) -> Column:
+    """The colour of the growth indicator."""
+    return growth_colour(net_revenue, net_revenue_ly)
+
+
+MEASURES = (*BASE_FIGURES, *FORMULAS)
+
+
+def _formula(measure: Measure) -> Formula:
+    if callable(measure):
+        return measure
+    if measure not in FORMULAS:
+        raise ValueError(f"Unknown measure {measure!r}; choose from {', '.join(sorted(MEASURES))}")
+    return FORMULAS[measure]
+
+
+def name_of(measure: Measure) -> str:
+    """The name of a measure's column."""
+    return measure.__name__ if callable(measure) else measure
+
+
+def base_figures(measures: Iterable[Measure]) -> set[str]:
+    """The base figures that the measures are made of."""
+    figures = set()
+    for measure in measures:
+        figures |= {measure} if measure in BASE_FIGURES else base_figures(inspect.signature(_formula(measure)).parameters)
+    return figures
+
+
+def value_of(measure: Measure) -> Column:
+    """A measure as an expression over the columns of its base figures."""
+    if measure in BASE_FIGURES:
+        return F.col(measure)
+    formula = _formula(measure)
+    return formula(*map(value_of, inspect.signature(formula).parameters))
