@@ -13,7 +13,7 @@ from tallyhouse.schemas import EXACT_AMOUNT
 
 
 class LineTotal(NamedTuple):
-    """An aggregate, and the columns that lines must keep apart if they are summed beforehand."""
+    """An aggregate, and the columns that lines must keep apart if they are summed beforehand, a counted one first."""
 
     aggregate: str
     grain: tuple[str, ...] = ()
@@ -47,3 +47,11 @@ def line_totals(*names: str) -> list[Column]:
 def grain_of(names: Iterable[str]) -> list[str]:
     """The fact columns that the named aggregates tell lines apart by."""
     return [column for name in names for column in LINE_TOTALS[name].grain]
+
+
+def by_counted_column(names: Iterable[str]) -> list[list[str]]:
+    """The named aggregates in groups: the sums, and the distinct counts of each column."""
+    groups: dict[str | None, list[str]] = {}
+    for name in names:
+        groups.setdefault(LINE_TOTALS[name].grain[0] if name in COUNTS else None, []).append(name)
+    return list(groups.values())

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.totals import COUNTS, LINE_TOTALS, grain_of, line_totals
+from tallyhouse.functions.totals import COUNTS, LINE_TOTALS
 from tallyhouse.measures.catalogue import (
     COHORT_FIGURES,
     CUSTOMER_FIGURES,
@@ -54,8 +54,8 @@ def evaluate_measures(
     """The measures for each group in which one of them has a value; without `by`, exactly one row.
 
     Filters flow from the dimensions to the fact and never back. Measures of scored customers therefore
-    follow only customer attributes, and retention only cohort attributes; grouped by anything else, they
-    are repeated beside each group that has sales.
+    follow only customer attributes, and retention only cohort attributes. A measure that ignores part of the
+    grouping, as these and `total_revenue` may, is repeated beside the groups that exist and adds none.
     """
     filters = filters or {}
     figures = base_figures(measures)
@@ -107,12 +107,7 @@ def drill(
         return levels.select("depth", *hierarchy, *map(name_of, measures))
 
     names = sorted(figures - {TOTAL_REVENUE} | {"net_revenue"})
-    lines = sales_lines(warehouse, [*hierarchy, *grain_of(names)], filters)
-    # A line of nulls adds to no figure, but makes the grand total appear even if nothing was sold.
-    blank_line = warehouse.spark.range(1, numPartitions=1).select()
-    depth = (len(hierarchy) - F.bit_count(F.grouping_id())).alias("depth")
-    table = blank_zero_counts(stack([lines, blank_line]).rollup(*hierarchy).agg(depth, *line_totals(*names)))
-    table = table.where("depth = 0 OR net_revenue IS NOT NULL")
+    table = blank_zero_counts(sales_totals(warehouse, hierarchy, names, filters, rollup=True))
     if TOTAL_REVENUE in figures:
         table = _with_total_revenue(warehouse, table, hierarchy, filters)
     has_value = " OR ".join(f"`{name_of(measure)}` IS NOT NULL" for measure in measures)

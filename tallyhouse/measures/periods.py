@@ -154,4 +154,5 @@ class Periods:
             for months in set(months_back.values())
         )
         read = [F.when(F.col("back") == months, F.col(name)).alias(name) for name, months in months_back.items()]
-        return timeline.withColumns(values).join(readings, "step").select(*self.groups, *self._labels, *read)
+        at_ends = timeline.withColumns(values).join(readings, "step").select(*self.groups, *self._labels, *read)
+        return at_ends.dropna("all", subset=list(figures))

@@ -28,7 +28,8 @@ def customer_clusters(warehouse: Warehouse, clusters: int = 8, seed: int = 1) ->
     """Each scored customer's cluster, numbered from the lowest mean revenue up, and distance from its centre."""
     customers = customer_rfm(warehouse).select("customer_key", *RFM_INPUTS, "rfm_segment")
     points = materialise(_with_points(customers), "customer-points").withColumn("features", array_to_vector(F.col("point")))
-    if points.isEmpty():
+    # k-means needs two distinct points. If customers don't differ at all, every point is the origin.
+    if points.where("exists(point, axis -> axis != 0)").isEmpty():
         assigned = points.withColumn("label", F.lit(0))
     else:
         assigned = KMeans(predictionCol="label", k=clusters, seed=seed).fit(points).transform(points)

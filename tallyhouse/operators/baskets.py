@@ -19,6 +19,11 @@ BLOCK_PRODUCTS = 256
 MAX_SET_ASIDE = 64
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply. Going by their present size, Spark would give them few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 class _Baskets:
     """The stored contents of all baskets, and how many there are."""
 
@@ -68,6 +73,7 @@ class _Baskets:
         across = (
             cut.selectExpr("invoice_no", "items", "explode(slice(sequence(0, block), 1, int(block))) AS block")
             .join(cut.selectExpr("invoice_no", "block", "items AS partners"), ["invoice_no", "block"])
+            .transform(_dealt_out)
             .selectExpr("explode(items) AS item", "partners")
         )
         return (
@@ -144,7 +150,7 @@ def frequent_itemsets(
 def _extend(openings: DataFrame, partners: DataFrame) -> DataFrame:
     """Add each option to its set in turn; the options that remain are its frequent partners with higher keys."""
     return (
-        openings.where("size(options) > 1")
+        _dealt_out(openings.where("size(options) > 1"))
         .withColumn("item", F.explode("options"))
         .join(partners, "item")
         .selectExpr("array_append(itemset, item) AS itemset", "array_intersect(partners, options) AS options", "weight")

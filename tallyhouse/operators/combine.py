@@ -8,19 +8,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows straight from a scan evenly to all cores, without making any task's share larger."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate to be looked up, by its own keys, from rows among which one key may be hot.
 
     Spark splits a hot key of a shuffled join only if both sides come straight out of a shuffle. An aggregate
-    is already placed by its keys and would be joined where it lies, so that placement is given up here.
+    is already placed by its keys and would be joined where it lies. A coalesce that merges nothing makes Spark
+    forget that placement, and costs nothing if the aggregate is small enough to be broadcast.
     """
-    return aggregate.hint("rebalance")
+    return aggregate.coalesce(MORE_PARTITIONS_THAN_ANY_SHUFFLE)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -43,9 +43,10 @@ def flag_first_order(lines: DataFrame) -> DataFrame:
     The earliest times are aggregated, stored and joined back on customer and time. Unlike a window by
     customer, that spreads the guests and any very large account over all tasks.
     """
-    earliest = lines.where(is_known_customer()).groupBy("customer_key").agg(F.min("invoice_ts").alias("invoice_ts"))
+    known = lines.where(F.col("customer_id") != GUEST_KEY)
+    earliest = known.groupBy("customer_id").agg(F.min("invoice_ts").alias("invoice_ts"))
     marks = materialise(earliest, "first-orders").withColumn("is_first_order", F.lit(True))
-    return lines.join(marks, ["customer_key", "invoice_ts"], "left").fillna({"is_first_order": False})
+    return lines.join(marks, ["customer_id", "invoice_ts"], "left").fillna({"is_first_order": False})
 
 
 def fact_sales(
@@ -56,10 +57,10 @@ def fact_sales(
     A kept line without a country has no place in the star. It is left out, and the reconciliation check
     then reports the shortfall.
     """
-    lines = derive_line_values(kept_lines(classified).where(F.isnotnull("country")), rules)
+    lines = kept_lines(classified).where(F.isnotnull("country"))
     linked = (
         flag_first_order(lines)
         .join(countries.select(F.col("country_name").alias("country"), "country_key"), "country", "left")
         .join(products.select("stock_code", "product_key"), "stock_code", "left")
     )
-    return number_invoice_lines(linked, measured_on=lines).select(*FACT_COLUMNS)
+    return derive_line_values(number_invoice_lines(linked, measured_on=lines), rules).select(*FACT_COLUMNS)

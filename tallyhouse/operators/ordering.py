@@ -20,13 +20,14 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from tallyhouse.operators.combine import join_with_nulls
 from tallyhouse.sources.scratch import materialise
 
-MIN_RANGE_ROWS = 1_000
+# Cutting costs two passes, which is more than one task needs to sort a table of fewer than two such ranges.
+MIN_RANGE_ROWS = 16_000
 TARGET_RANGE_ROWS = 4_000_000
 # The sample, the cuts and the totals per range are all bounded by this number, whatever the input.
 MAX_RANGES = 16_384
 SAMPLE_ROWS_PER_RANGE = 100
 
-_RANGE = "_range"
+_KEY, _RANGE = "_key", "_range"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -52,19 +53,19 @@ def running_totals(
     `order` must tell all rows apart. The sort keys are read several times, so `rows` should be stored;
     if it is stored rows plus lookups, pass the same rows without the lookups as `measured_on`.
     """
-    keys = {f"_key{place}": F.col(key) if isinstance(key, str) else key for place, key in enumerate(order)}
-    measured = (rows if measured_on is None else measured_on).withColumns(keys)
-    ranges = _Ranges.sample(measured.select(*keys))
+    names = [key if isinstance(key, str) else f"_key{place}" for place, key in enumerate(order)]
+    computed = {name: key for name, key in zip(names, order) if isinstance(key, Column)}
+    measured = (rows if measured_on is None else measured_on).withColumns(computed)
+    ranges = _Ranges.sample(measured.select(names))
     inherited = ranges.inherited(measured, totals)
 
-    names = list(keys)
     columns = {}
     for name, running in totals.items():
         window = Window.partitionBy(_RANGE, *names[: running.within]).orderBy(*names[running.within :])
         local = F.sum(_addend(running)) if running.of else F.row_number()
         columns[name] = local.over(window.rowsBetween(Window.unboundedPreceding, 0)) + inherited[name]
-    placed = ranges.place(rows.withColumns(keys)).repartitionById(ranges.count, _RANGE)
-    return placed.withColumns(columns).drop(_RANGE, *names)
+    placed = ranges.place(rows.withColumns(computed)).repartitionById(ranges.count, _RANGE)
+    return placed.withColumns(columns).drop(_RANGE, *computed)
 
 
 def assign_surrogate_keys(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -119,17 +120,17 @@ class _Ranges:
     @classmethod
     def sample(cls, keys: DataFrame) -> _Ranges:
         """Ranges of about equal size: one for each core, or more to keep each of them small."""
-        size = keys.count()
+        size, key_type = keys.count(), keys.schema.toNullable()
         cores = keys.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(cores, size // TARGET_RANGE_ROWS), size // MIN_RANGE_ROWS, MAX_RANGES)
         if wanted < 2:
-            return cls(keys.schema, [])
+            return cls(key_type, [])
         count = 1 << (wanted - 1).bit_length()
         drawn = keys.sample(min(1.0, count * SAMPLE_ROWS_PER_RANGE / size), seed=0)
         ordered = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
         places = F.expr(f"transform(sequence(1L, {count - 1}), cut -> int(cut * size(drawn) div {count}))")
         cuts = F.transform(places, lambda place: F.to_json(F.get("drawn", place), _JSON_OPTIONS))
-        return cls(keys.schema, ordered.select(F.array_compact(cuts)).first()[0])
+        return cls(key_type, ordered.select(F.array_compact(cuts)).first()[0])
 
     @property
     def count(self) -> int:
@@ -137,14 +138,13 @@ class _Ranges:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's range, halving the candidates with every comparison."""
-        key = F.struct(*self.key_type.names)
-        placed = rows.withColumn(_RANGE, F.lit(0))
+        placed = rows.withColumns({_KEY: F.struct(*self.key_type.names).cast(self.key_type), _RANGE: F.lit(0)})
         width = self.count
         while width > 1:
             middle = F.get(_constant_array(self.cuts[width // 2 - 1 :: width], self.key_type), _RANGE)
-            placed = placed.withColumn(_RANGE, F.col(_RANGE) * 2 + (key >= middle).cast("int"))
+            placed = placed.withColumn(_RANGE, F.col(_RANGE) * 2 + (F.col(_KEY) >= middle).cast("int"))
             width //= 2
-        return placed
+        return placed.drop(_KEY)
 
     def inherited(self, rows: DataFrame, totals: Mapping[str, Running]) -> dict[str, Column]:
         """For each total, what a placed row's group has added up in earlier ranges."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import percent, quotient, to_pence, total
+from tallyhouse.functions.money import percent, quotient, to_pence
 from tallyhouse.functions.totals import line_totals
 from tallyhouse.operators.combine import attach
 from tallyhouse.operators.presentation import view_dim_country

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.totals import grain_of, line_totals
+from tallyhouse.functions.totals import by_counted_column, grain_of, line_totals
+from tallyhouse.operators.combine import align
 from tallyhouse.operators.customers import customer_rfm
 from tallyhouse.operators.presentation import view_dim_country, view_dim_customer
 from tallyhouse.warehouse import Warehouse
@@ -94,8 +95,8 @@ def sales_lines(warehouse: Warehouse, attributes: Iterable[str], filters: Filter
         grain.add("product_key")
     if missing & CUSTOMER_ATTRIBUTES:
         grain.add("customer_key")
-    one_line_per_group = "invoice_no" in grain and bool(grain & PRODUCT_ATTRIBUTES)
-    if not one_line_per_group:
+    hardly_shrinks = grain & PRODUCT_ATTRIBUTES and grain & {"invoice_no", "customer_key"}
+    if not hardly_shrinks:
         lines = lines.groupBy(*sorted(grain)).agg(
             total("line_revenue").alias("line_revenue"), F.sum("quantity").alias("quantity")
         )
@@ -110,7 +111,23 @@ def sales_lines(warehouse: Warehouse, attributes: Iterable[str], filters: Filter
 
 
 def sales_totals(
-    warehouse: Warehouse, by: Sequence[str], names: Sequence[str], filters: Filters | None = None
+    warehouse: Warehouse, by: Sequence[str], names: Sequence[str], filters: Filters | None = None, rollup: bool = False
 ) -> DataFrame:
-    """The named line totals for each combination of the attributes `by` that has lines."""
-    return sales_lines(warehouse, [*by, *grain_of(names)], filters).groupBy(*by).agg(*line_totals(*names))
+    """The named line totals for each combination of the attributes `by` that has lines.
+
+    With `rollup`, also for each leading part of `by` and always for none of it; `depth` is the part's length.
+    """
+
+    def aggregate(names: Sequence[str]) -> DataFrame:
+        lines = sales_lines(warehouse, [*by, *grain_of(names)], filters)
+        if not rollup:
+            return lines.groupBy(*by).agg(*line_totals(*names))
+        depth = len(by) - F.bit_count(F.grouping_id())
+        return lines.rollup(*by).agg(depth.alias("depth"), *line_totals(*names))
+
+    # By product, a distinct count shuffles nearly every line, and would drag all the other totals along.
+    by_product = not PRODUCT_ATTRIBUTES.isdisjoint([*by, *(filters or {})])
+    frames = [aggregate(some) for some in (by_counted_column(names) if by_product else [names])]
+    if rollup:
+        return align([*frames, warehouse.spark.sql("SELECT 0 AS depth")], ["depth", *by])
+    return align(frames, by) if len(frames) > 1 else frames[0]

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.staging import staging_profile
-from tallyhouse.sources.csv_extracts import accepted_records, csv_records, validate_csv_files, write_staging_csv
+from tallyhouse.sources.csv_extracts import accepted_records, parse_records, validate_csv_files, write_staging_csv
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.workbooks import accepted_rows, validate_workbooks, workbook_records
@@ -35,15 +35,15 @@ def flatten_workbooks(files: DataFrame, location: str) -> DataFrame:
     return rows
 
 
-def load_staging_csv(files: DataFrame, location: str) -> DataFrame:
-    """Replace the staging table with the records of all sound CSV files, and return it.
+def load_staging_csv(records: DataFrame, location: str) -> DataFrame:
+    """Replace the staging table with the `delivered_records` of all sound CSV files, and return it.
 
     The refused files and a profile of each sheet are stored in the same step.
     """
-    records = materialise(csv_records(files), "csv-records")
-    with TableStore(files.sparkSession, location).change() as draft:
-        refused = draft.write(REFUSED_FILES, validate_csv_files(files, records).where("NOT accepted"))
-        staging = draft.write("staging", accepted_records(records, refused))
+    parsed = materialise(parse_records(records), "csv-records")
+    with TableStore(records.sparkSession, location).change() as draft:
+        refused = draft.write(REFUSED_FILES, validate_csv_files(parsed).where("NOT accepted"))
+        staging = draft.write("staging", accepted_records(parsed, refused))
         profile = draft.write("staging_profile", staging_profile(staging))
     _log_rows(logging.WARNING, f"Refused CSV files (see {REFUSED_FILES} at {location})", refused)
     _log_rows(logging.INFO, f"Loaded sheets (see staging_profile at {location})", profile)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import staging
 from tallyhouse.plans import ingest
 from tallyhouse.sources import csv_extracts, extracts, workbooks
+from tallyhouse.sources.csv_records import delivered_records
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table, table_path
 
@@ -36,13 +37,14 @@ def flatten_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CSV extracts the staging load would refuse, and where their bad records are."""
-    files = read_table(spark, data_dir, "csv_files")
-    return csv_extracts.validate_csv_files(files, csv_extracts.csv_records(files))
+    records = delivered_records(spark, table_path(data_dir, "csv_files"))
+    return csv_extracts.validate_csv_files(csv_extracts.parse_records(records))
 
 
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table as loaded from the CSV extracts, each file whole or not at all."""
-    return ingest.load_staging_csv(read_table(spark, data_dir, "csv_files"), scratch_path(spark, "staging"))
+    records = delivered_records(spark, table_path(data_dir, "csv_files"))
+    return ingest.load_staging_csv(records, scratch_path(spark, "staging"))
 
 
 def conform_extract(spark: SparkSession, data_dir: str) -> DataFrame:

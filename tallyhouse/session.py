@@ -20,6 +20,17 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several trips to the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build runs more than the default hundred distinct stages, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # A local disk opens and lists files quickly, so small inputs are split for all cores and listed directly.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Batch work wants throughput from the collector, not short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -29,12 +40,7 @@ def create_session(cores: int | None = None, settings: Mapping[str, str] | None
     """A session on the cluster given to spark-submit or, with `cores`, on this machine."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS)
     if cores is not None:
-        builder = (
-            builder.master(f"local[{cores}]")
-            .config("spark.sql.shuffle.partitions", cores)
-            .config("spark.sql.files.openCostInBytes", "256k")
-            .config("spark.ui.showConsoleProgress", "false")
-        )
+        builder = builder.master(f"local[{cores}]").config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores})
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import INTEGER, PLAIN_DECIMAL, TIME, parse
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.schemas import STAGING
+from tallyhouse.sources.csv_records import quote_count
 from tallyhouse.sources.store import Draft
-from tallyhouse.sources.tables import spread
 
 # For writing and for reading back: doubled quotes, untrimmed text, line breaks inside quotes.
 CSV_OPTIONS = {
@@ -32,8 +32,6 @@ CSV_OPTIONS = {
 
 FIELD_PATTERNS = {"quantity": INTEGER, "invoice_ts": TIME, "unit_price": PLAIN_DECIMAL, "customer_id": INTEGER}
 
-# Possessive repeats keep matching linear and off the stack, however long a field is.
-_RECORD = r'(?!\z)((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)*+)(?:\r?\n|\z)'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 
@@ -47,22 +45,16 @@ def write_staging_csv(draft: Draft, name: str, staging: DataFrame) -> DataFrame:
     return draft.write(name, staging.select(columns), file_format="csv", options=CSV_OPTIONS)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """Each file's data records, numbered from 1, typed as staging columns and marked `is_bad` if malformed.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Records typed as staging columns, and marked `is_bad` if they are malformed.
 
-    An unclosed quote makes the rest of its file one bad record, even if it opens in the header.
+    Headers stay as number 0 and go unchecked. Only one with an unclosed quote, which swallows the whole file,
+    counts as a bad first record.
     """
-    texts = F.regexp_extract_all("file_text", F.lit(_RECORD))
-    records = (
-        spread(files)
-        .select("file_name", F.posexplode(texts).alias("record_no", "record"))
-        .withColumn("quotes", F.expr("""octet_length(record) - octet_length(replace(record, '"'))"""))
-        .where("record_no > 0 OR quotes % 2 = 1")
-    )
     fields = F.when(F.col("quotes") == 0, F.split("record", ",")).when(F.col("quotes") % 2 == 0, _quoted_fields())
-    raw = records.withColumn("fields", fields).select(
+    raw = records.withColumn("quotes", quote_count("record")).withColumn("fields", fields).select(
         "file_name",
-        F.greatest("record_no", F.lit(1)).cast("bigint").alias("record_no"),
+        F.expr("bigint(greatest(record_no, quotes % 2)) AS record_no"),
         F.array_size("fields").alias("field_count"),
         *[null_if_empty(F.get("fields", place)).alias(name) for place, name in enumerate(STAGING.names)],
     )
@@ -70,7 +62,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     is_bad = ~F.col("field_count").eqNullSafe(len(STAGING))
     for name, value in typed.items():
         is_bad |= F.isnotnull(name) & value.isNull()
-    return raw.withColumns({"is_bad": is_bad, **typed}).drop("field_count")
+    return raw.withColumns({"is_bad": is_bad & (F.col("record_no") > 0), **typed}).drop("field_count")
 
 
 def _quoted_fields() -> Column:
@@ -78,21 +70,17 @@ def _quoted_fields() -> Column:
     return F.transform(fields, lambda field: F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"')))
 
 
-def validate_csv_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Each file's records, how many are bad and where the first lies, and whether the load would accept it."""
-    marks = records.select("file_name", "record_no", "is_bad")
-    return (
-        marks.unionByName(files.select("file_name"), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count("record_no").alias("records"),
-            F.count_if("is_bad").alias("bad_records"),
-            F.min(F.when(F.col("is_bad"), F.col("record_no"))).alias("first_bad_record"),
-        )
-        .withColumn("accepted", F.col("bad_records") == 0)
+def validate_csv_files(parsed: DataFrame) -> DataFrame:
+    """Each file's data records, how many are bad and where the first lies, and whether the load accepts it."""
+    files = parsed.groupBy("file_name").agg(
+        F.max("record_no").alias("records"),
+        F.count_if("is_bad").alias("bad_records"),
+        F.min(F.when(F.col("is_bad"), F.col("record_no"))).alias("first_bad_record"),
     )
+    return files.withColumn("accepted", F.col("bad_records") == 0)
 
 
-def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+def accepted_records(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The staging rows of the files that `validate_csv_files` accepted."""
-    return records.join(verdicts.where("NOT accepted"), "file_name", "left_anti").select(STAGING.names)
+    refused = verdicts.where("NOT accepted")
+    return parsed.where("record_no > 0").join(refused, "file_name", "left_anti").select(STAGING.names)

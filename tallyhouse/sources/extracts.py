@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import NUMBER, TIME, parse, parse_whole
+from tallyhouse.functions.parsing import NUMBER, TIME, cell_whole, parse, parse_whole
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.schemas import PRICE, STAGING
 
@@ -29,6 +29,13 @@ class MissingColumnsError(ValueError):
     """An extract lacks required columns."""
 
 
+def _as_text(extract: DataFrame, name: str) -> Column:
+    """A column as text. A whole float gives just its digits, without '.0' or an exponent."""
+    text = extract[name].cast("string")
+    is_float = dict(extract.dtypes)[name] in ("float", "double")
+    return F.coalesce(cell_whole(text).cast("string"), text) if is_float else text
+
+
 def conform_extract(extract: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Rename and type an extract; `mapping` gives the staging column for each of nine source columns.
 
@@ -38,7 +45,7 @@ def conform_extract(extract: DataFrame, mapping: Mapping[str, str], keep: Sequen
     if missing:
         raise MissingColumnsError(f"The extract lacks the columns {', '.join(missing)}")
 
-    texts = {target: extract[source].cast("string") for source, target in mapping.items()}
+    texts = {target: _as_text(extract, source) for source, target in mapping.items()}
     typed = {
         "quantity": parse_whole(F.trim(texts["quantity"]), "int"),
         "invoice_ts": parse(F.trim(texts["invoice_ts"]), TIME, "timestamp_ntz"),

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.schemas import FEED, STAGING
 
@@ -32,28 +32,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per .xlsx file under a folder, or in a Parquet table into which the files were packed."""
-    if _is_packed(path):
+    if is_packed(path):
         return spark.read.schema(INPUT_SCHEMAS["workbooks"]).parquet(path)
-    return _loose_files(spark, path, "*.xlsx").withColumnRenamed("content", "file_bytes")
+    return whole_files(spark, path, "*.xlsx").drop("file_size")
 
 
-def csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per .csv file under a folder, or in a Parquet table into which the files were packed."""
-    if _is_packed(path):
-        return spark.read.schema(INPUT_SCHEMAS["csv_files"]).parquet(path)
-    return _loose_files(spark, path, "*.csv").select("file_name", F.col("content").cast("string").alias("file_text"))
-
+def is_packed(path: str) -> bool:
+    """Whether a delivery is a Parquet table with one row per file, as suits very many small files."""
+    return path.rstrip("/").endswith(".parquet")
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal packed files out to all cores if they come from too few input files to occupy them."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if len(files.inputFiles()) < cores else files
 
+def scan_files(spark: SparkSession, folder: str, pattern: str, file_format: str, **options: str) -> DataFrame:
+    """The files anywhere under a folder whose names match a pattern, read in one of Spark's formats."""
+    return spark.read.load(folder, file_format, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
 
-def _is_packed(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
 
+def whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The name, size and bytes of each matching file under a folder.
 
-def _loose_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(F.col("path").alias("file_name"), "content")
+    Spark's scan passes over empty files, so they are added from its listing: a failed upload must be seen.
+    """
+    scan = scan_files(spark, folder, pattern, "binaryFile")
+    filled = scan.selectExpr("_metadata.file_path AS file_name", "length AS file_size", "content AS file_bytes")
+    names = [path.replace(":///", ":/", 1) for path in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    empty = listed.join(filled, "file_name", "left_anti").selectExpr("file_name", "0 AS file_size", "X'' AS file_bytes")
+    return filled.unionByName(empty)

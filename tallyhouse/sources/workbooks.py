@@ -1,6 +1,7 @@
 """Delivered workbooks as staging rows. Each file is taken whole or refused whole, and none stops the others.
 
-A zipped sheet can't be split, so the work is shared out by file; a sheet holds a million rows at most.
+A zip file can't be read from the middle, so a large workbook is handed to several tasks, each of which
+parses only its own share of the rows.
 """
 
 from __future__ import annotations
@@ -14,18 +15,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.parsing import cell_time, cell_whole
 from tallyhouse.functions.text import first_match
+from tallyhouse.operators.combine import spread
 from tallyhouse.schemas import PRICE, STAGING
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.extracts import SHEET_HEADERS
-from tallyhouse.sources.tables import spread
+
+SHARE_BYTES = 256 << 10
+MAX_SHARES = 16
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def workbook_records(files: DataFrame) -> DataFrame:
-    """The records of `xlsx.unpack_workbooks`, with the cells typed as staging columns and `is_bad` if one won't go."""
+def workbook_records(files: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
+    """The records of `xlsx.unpack_workbooks`, with the cells typed as staging columns or marked `is_bad`."""
     unpack = partial(xlsx.unpack_workbooks, headers=list(SHEET_HEADERS))
-    records = spread(files).mapInArrow(unpack, from_arrow_schema(xlsx.RECORDS))
+    count = F.least(F.floor(F.octet_length("file_bytes") / share_bytes) + 1, F.lit(MAX_SHARES))
+    shares = files.withColumn("shares", count).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    records = spread(shares).mapInArrow(unpack, from_arrow_schema(xlsx.RECORDS))
     names = list(SHEET_HEADERS.values())
     cells = {name: F.get("cells", place) for place, name in enumerate(names)}
     numbers = {name: F.when(F.get("is_number", place), cells[name]) for place, name in enumerate(names)}

@@ -9,12 +9,12 @@ from __future__ import annotations
 import io
 import itertools
 import posixpath
-import zipfile
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import Any
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from typing import IO, Any
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
@@ -30,38 +30,55 @@ RECORDS = pa.schema(
     ]
 )
 BATCH_RECORDS = 10_000
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+BLOCK_BYTES = 1 << 16
+DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+_UP_TO_LAST_ROW_END = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
 
 
 def unpack_workbooks(batches: Iterable[pa.RecordBatch], headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Per workbook: a 'sheet' record for each sheet, a 'row' for each data row, and 'damage' if it breaks off."""
+    """A 'sheet' record for each sheet, a 'row' for each data row, and 'damage' if a workbook breaks off.
+
+    An input row is one `share` of a workbook's `shares`; together they give each sheet and row once.
+    """
     records = (
-        {"file_name": name.as_py(), **record}
+        {"file_name": file["file_name"], **record}
         for batch in batches
-        for name, content in zip(batch["file_name"], batch["file_bytes"])
-        for record in _workbook_records(content.as_py(), headers)
+        for file in batch.to_pylist()
+        for record in _workbook_records(file["file_bytes"], headers, file["share"], file["shares"])
     )
     while chunk := list(itertools.islice(records, BATCH_RECORDS)):
         yield pa.RecordBatch.from_pylist(chunk, RECORDS)
 
 
-def _workbook_records(content: bytes, headers: Sequence[str]) -> Iterator[dict[str, Any]]:
+def _workbook_records(content: bytes, headers: Sequence[str], share: int, shares: int) -> Iterator[dict[str, Any]]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if archive.testzip():
-                raise zipfile.BadZipFile("A part of the workbook fails its checksum")
+        with ZipFile(io.BytesIO(content)) as archive:
+            if share == 0 and archive.testzip():
+                raise BadZipFile("A part of the workbook fails its checksum")
             (main_part,) = _related_parts(archive, "", "officeDocument").values()
-            workbook = ElementTree.fromstring(archive.read(main_part))
+            workbook = fromstring(archive.read(main_part))
             from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.iterfind("{*}workbookPr"))
             string_parts = _related_parts(archive, main_part, "sharedStrings").values()
-            strings = [_text(item) for part in string_parts for item in _elements(archive, part, "si")]
+            strings = [_text(item) for part in string_parts for item in fromstring(archive.read(part))]
             for name, part in _worksheets(workbook, _related_parts(archive, main_part, "worksheet")):
-                for record in _sheet_records(_elements(archive, part, "row"), strings, headers):
-                    yield {"source_sheet": name, "counts_from_1904": from_1904, **record}
+                for record in _sheet_records(_rows(archive.open(part), share, shares), strings, headers):
+                    if share == 0 or record["kind"] == "row":
+                        yield {"source_sheet": name, "counts_from_1904": from_1904, **record}
     except DAMAGE:
         yield {"kind": "damage"}
 
 
+def _related_parts(archive: ZipFile, part: str, kind: str) -> dict[str, str]:
+    """The paths of the parts of one kind that `part` links to, by link id."""
+    folder, name = posixpath.split(part)
+    return {
+        link.attrib["Id"]: posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+        if link.attrib["Type"].endswith(f"/{kind}")
+    }
+
+
 def _worksheets(workbook: Element, parts: dict[str, str]) -> list[tuple[str, str]]:
     """The name and path of each sheet that holds cells, as opposed to a chart."""
     sheets = [
@@ -75,29 +92,56 @@ def _worksheets(workbook: Element, parts: dict[str, str]) -> list[tuple[str, str
     return sheets
 
 
+def _rows(sheet: IO[bytes], share: int, shares: int) -> Iterator[Element]:
+    """The sheet's top row, then the other rows of this share.
+
+    The XML is cut into blocks at row ends, and the shares take turns at them. Skipping a block costs only
+    its unzipping, which is far quicker than parsing it.
+    """
+    parser, pending, block_no = XMLPullParser(["end"]), b"", 0
+    while more := sheet.read(BLOCK_BYTES):
+        pending += more
+        if block := _UP_TO_LAST_ROW_END.match(pending):
+            if block_no % shares == share:
+                yield from _parse_rows(parser, block.group())
+            elif block_no == 0:
+                yield from _parse_rows(parser, block.group())[:1]
+            pending, block_no = pending[block.end() :], block_no + 1
+    last_rows = _parse_rows(parser, pending)
+    parser.close()
+    yield from last_rows if share == 0 else []
+
+
+def _parse_rows(parser: XMLPullParser, xml: bytes) -> list[Element]:
+    parser.feed(xml)
+    parser.flush()
+    return [element for _, element in parser.read_events() if element.tag.endswith("row")]
+
+
 def _sheet_records(rows: Iterator[Element], strings: Sequence[str], headers: Sequence[str]) -> Iterator[dict[str, Any]]:
     top = next(rows, None)
-    titles = _filled_cells(top, strings) if top is not None and top.get("r", "1") == "1" else {}
+    titles = _take_cells(top, strings) if top is not None and top.get("r", "1") == "1" else {}
     columns = {title: column for column, (title, _) in sorted(titles.items(), reverse=True)}
     yield {"kind": "sheet", "missing_headers": [header for header in headers if header not in columns]}
+    wanted = [columns.get(header) for header in headers]
     for row in rows:
-        filled = _filled_cells(row, strings)
-        cells, is_number = zip(*(filled.get(columns.get(header), (None, None)) for header in headers))
+        filled = _take_cells(row, strings)
+        cells, is_number = zip(*[filled.get(column, (None, None)) for column in wanted])
         if any(cells):
             yield {"kind": "row", "cells": cells, "is_number": is_number}
 
 
-def _filled_cells(row: Element, strings: Sequence[str]) -> dict[int, tuple[str, bool]]:
-    """The text of each non-empty cell and whether it is a number, by column."""
+def _take_cells(row: Element, strings: Sequence[str]) -> dict[int, tuple[str, bool]]:
+    """The text of each filled cell and whether it is a number, by column. The row is emptied to free its memory."""
     cells, column = {}, 0
     for cell in row:
         column = _column_number(cell.get("r", "")) or column + 1
-        kind = cell.get("t", "n")
-        text = "".join(map(_text, cell.iterfind("{*}is"))) if kind == "inlineStr" else cell.findtext("{*}v")
+        kind, text = cell.get("t", "n"), _text(cell)
         if text and kind == "s":
             text = strings[int(text)]
         if text:
             cells[column] = (text, kind == "n")
+    row.clear()
     return cells
 
 
@@ -108,25 +152,13 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _text(item: Element) -> str:
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """The elements of one kind, each emptied after use so that a long sheet is never held whole."""
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _related_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
-    """The paths of the parts of one kind that `part` links to, by link id."""
-    folder, name = posixpath.split(part)
-    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        for link in links
-        if link.attrib["Type"].endswith(f"/{kind}")
-    }
+def _text(element: Element) -> str:
+    """The value of a cell or shared string, with its formatted runs joined and without formulas or phonetics."""
+    text = ""
+    for child in element:
+        tag = child.tag.rpartition("}")[2]
+        if tag in ("v", "t"):
+            text += child.text or ""
+        elif tag in ("is", "r"):
+            text += _text(child)
+    return text

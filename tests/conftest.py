@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import create_session
+from tallyhouse.operators import ordering
 from tests.awkward_data import write_awkward_tables
 
 
@@ -15,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.log.level": "ERROR",
+        "spark.sql.maxMetadataStringLength": "1000",
+        # The inputs are too small to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -Xms2g",
     }
     session = create_session(cores=4, settings=settings)
     yield session
@@ -41,3 +45,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def location(tmp_path):
     return str(tmp_path / "location")
+
+
+@pytest.fixture
+def tiny_ranges(monkeypatch):
+    """Make even a few rows take the distributed way through the ordering operators."""
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 2)

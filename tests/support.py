@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import math
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -8,7 +9,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse import derive_warehouse
@@ -83,8 +83,15 @@ def assert_same_rows(actual, expected):
         return [(row[name] is None, row[name]) for name in exact]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        if found != wanted:
-            assert found == wanted | {name: pytest.approx(wanted[name], rel=1e-9, abs=1e-9) for name in floating}
+        assert found == wanted or all(_is_close(found[name], wanted[name]) for name in found), (found, wanted)
+
+
+def _is_close(found, wanted):
+    if isinstance(found, list) and isinstance(wanted, list):
+        return len(found) == len(wanted) and all(map(_is_close, found, wanted))
+    if isinstance(found, float) and wanted is not None:
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return found == wanted
 
 
 @contextmanager
@@ -104,3 +111,14 @@ def executed_plan(frame):
     """The physical plan as it stood after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def sound_lines():
+    """Three months of trade across a new year that pass every quality check."""
+    return [
+        line("1", "10001", 10, "2023-12-05 10:00", customer=1),
+        line("1", "POST", 1, "2023-12-05 10:00", customer=1, description="POSTAGE"),
+        line("2", "10002", 20, "2024-01-10 10:00", customer=None, description="XMAS BAG", country="France"),
+        line("C3", "10001", -2, "2024-01-20 10:00", customer=1),
+        line("4", "10002", 10, "2024-02-01 10:00", customer=2, description="XMAS BAG"),
+    ]
