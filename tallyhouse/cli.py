@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.measures.catalogue import MEASURES
 from tallyhouse.measures.evaluate import drill, evaluate_measures
 from tallyhouse.operators.quality import ConstraintError, QualityGateError, audit, quality_gate, require_constraints
+from tallyhouse.operators.reconciliation import gate_blocking_lines
 from tallyhouse.plans import build, ingest, publish
-from tallyhouse.plans.storage import open_warehouse, register_tables
+from tallyhouse.plans.storage import open_warehouse, register_tables, rules_of
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_records import delivered_records
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, superseded_folders
 from tallyhouse.streaming import feed, tables
 
 STREAMING_JOBS = {
@@ -70,6 +71,18 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     register_tables(TableStore(spark, options.location).current(), options.database)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that only earlier versions or failed runs have used. Nothing is deleted."""
+    for folder in superseded_folders(spark, options.location):
+        print(folder)
+
+
+def _blockers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the lines for which the latest build fails the checks on lost and repeated lines."""
+    candidate = build.candidate_store(spark, options.location).current()
+    _deliver(gate_blocking_lines(candidate.read("staging"), rules_of(candidate)), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the analytics views."""
     publish.register_views(open_warehouse(spark, options.location))
@@ -106,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores, not on a cluster")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for action in (_build, _resume, _check, _refresh, _register, _sql, _measures, _stream):
+    for action in (_build, _resume, _check, _refresh, _register, _superseded, _blockers, _sql, _measures, _stream):
         name = action.__name__.removeprefix("_")
         commands[name] = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         commands[name].add_argument("location", help="the folder of the warehouse")
@@ -127,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["stream"].add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     for name in ("build", "stream"):
         commands[name].add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file of rules")
-    for name in ("sql", "measures"):
+    for name in ("blockers", "sql", "measures"):
         commands[name].add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder")
         commands[name].add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
     return parser

@@ -154,10 +154,10 @@ def _sales_figures(warehouse: Warehouse, figures: set[str], by: Sequence[str], f
         figures = figures.difference(own)
     periods = Periods(warehouse, by, filters, figures)
     dated = [*periods.groups, periods.step_attribute]
-    any_date = filters_on(filters, STAR_ATTRIBUTES - DATE_ATTRIBUTES)
-    frames += periods.revenue_figures(sales_lines(warehouse, dated, any_date))
+    reach = {**filters_on(filters, STAR_ATTRIBUTES - DATE_ATTRIBUTES), **periods.look_back_filters()}
+    frames += periods.revenue_figures(sales_lines(warehouse, dated, reach))
     if ORDERS_LAST_YEAR in figures:
-        invoices = sales_lines(warehouse, [*dated, "invoice_no", "is_return"], any_date)
+        invoices = sales_lines(warehouse, [*dated, "invoice_no", "is_return"], reach)
         frames.append(periods.orders_last_year(invoices.where("NOT is_return")))
     return align(frames, by)
 

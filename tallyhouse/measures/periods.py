@@ -46,7 +46,7 @@ class Periods:
         self._figures = [name for name in REVENUE_FIGURES if name in figures]
         self._fact = warehouse.fact_sales
 
-        date_filters = filters_on(filters, DATE_ATTRIBUTES)
+        self._date_filters = date_filters = filters_on(filters, DATE_ATTRIBUTES)
         needs_days = {"aligned_revenue_ly", *TRAILING_DAYS}.intersection(figures)
         self._monthly = not needs_days and MONTH_ATTRIBUTES.issuperset([*self._labels, *date_filters])
         self.step_attribute = "month_start" if self._monthly else "full_date"
@@ -58,6 +58,16 @@ class Periods:
         last = F.max(F.struct("step", "closes_month")).alias("last")
         self._ends = self._selected.groupBy(*self._labels).agg(last).select(*self._labels, "last.*")
 
+    def look_back_filters(self) -> Filters:
+        """A date filter that keeps all that the figures can read, so that other years need not be scanned.
+
+        Daily averages are 0 for any group that ever traded, so they have to see every year.
+        """
+        if self._date_filters.keys() <= {"is_complete_month"} or TRAILING_DAYS.keys() & self._figures:
+            return {}
+        years = [year for (year,) in self._selected.select(F.year("step")).distinct().collect()]
+        return {"year": sorted({*years, *(year - 1 for year in years)})}
+
     def revenue_figures(self, lines: DataFrame) -> list[DataFrame]:
         """Frames with the wanted revenue figures by group and period, to be aligned on those."""
         step = F.col(self.step_attribute).alias("step")

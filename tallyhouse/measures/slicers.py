@@ -59,8 +59,10 @@ def _selected_sales(
 ) -> DataFrame:
     """Revenue summed to `grain`, then repeated for each state whose `slicers` admit it, in any year."""
     keys = list(dict.fromkeys([*slicers, *grain]))
-    sales = sales_lines(warehouse, keys, filters).groupBy(*keys).agg(total("line_revenue").alias("line_revenue"))
-    return sales.fillna({"rfm_segment": UNSCORED}).join(_spelled_out(selections, warehouse.rules, slicers), list(slicers))
+    sales = sales_lines(warehouse, keys, filters).fillna({"rfm_segment": UNSCORED})
+    if "customer_key" not in grain:
+        sales = sales.groupBy(*keys).agg(total("line_revenue").alias("line_revenue"))
+    return sales.join(_spelled_out(selections, warehouse.rules, slicers), list(slicers))
 
 
 def sliced_measures(warehouse: Warehouse, selections: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ the first aggregate, every table here has at most one row per category and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.backtest import with_age
@@ -19,6 +19,8 @@ from tallyhouse.warehouse import Warehouse
 # Whole weeks, so that every weekday weighs the same.
 LEVEL_DAYS = 56
 YEAR_DAYS = 364
+# A day counts at most as this quantile of its category's days, so that one bulk order doesn't set the level.
+ORDINARY_DAYS = 0.98
 
 
 def _shape(history: DataFrame, horizon_days: int) -> DataFrame:
@@ -41,7 +43,8 @@ def forecast_daily_revenue(warehouse: Warehouse, horizon_days: int = 28) -> Data
     """The last `horizon_days` as forecast from the time before, beside the actual revenue and a flat baseline."""
     revenue = sales_totals(warehouse, ["product_category", "full_date"], ["net_revenue"])
     daily = materialise(with_age(revenue, "full_date", warehouse.fact_sales, horizon_days), "daily-revenue")
-    history = daily.where("age >= 0").withColumn("revenue", F.col("net_revenue").cast("double"))
+    limit = F.percentile(F.abs("net_revenue"), ORDINARY_DAYS).over(Window.partitionBy("product_category"))
+    history = daily.where("age >= 0").withColumn("revenue", F.signum("net_revenue") * F.least(F.abs("net_revenue"), limit))
     levels = history.groupBy("product_category").agg(
         F.expr("max(date_add(full_date, age)) AS cutoff"),
         F.expr(f"double(sum(if(age < {horizon_days}, net_revenue, 0))) / {horizon_days} AS baseline_revenue"),

@@ -23,12 +23,11 @@ PRIOR_PRODUCTS = 20
 
 def _purchases(warehouse: Warehouse, held_out_days: int) -> DataFrame:
     """Per customer and product: the `age` of the latest purchase to learn from, and whether one came later."""
-    bought = (
+    return (
         known_customer_sales(warehouse.fact_sales, held_out_days)
-        .groupBy("customer_key", "stock_code")
+        .groupBy("customer_key", "stock_code", "product_category")
         .agg(F.expr("min(age) FILTER (WHERE age >= 0) AS age"), F.expr("bool_or(age < 0) AS bought_later"))
     )
-    return bought.join(warehouse.dim_product.select("stock_code", "product_category"), "stock_code")
 
 
 def _tastes(training: DataFrame, products: DataFrame) -> DataFrame:

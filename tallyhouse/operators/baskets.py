@@ -21,7 +21,7 @@ MAX_SET_ASIDE = 64
 
 def _dealt_out(rows: DataFrame) -> DataFrame:
     """Spread rows that are about to multiply. Going by their present size, Spark would give them few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 class _Baskets:

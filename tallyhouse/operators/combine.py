@@ -21,14 +21,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate to be looked up, by its own keys, from rows among which one key may be hot.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put between a join that may meet a hot key and an aggregate by the same keys, whichever comes first.
 
-    Spark splits a hot key of a shuffled join only if both sides come straight out of a shuffle. An aggregate
-    is already placed by its keys and would be joined where it lies. A coalesce that merges nothing makes Spark
-    forget that placement, and costs nothing if the aggregate is small enough to be broadcast.
+    Spark splits a hot key of a shuffled join only if both sides come straight out of a shuffle and nothing
+    afterwards relies on where the keys lie. A coalesce that merges nothing makes it forget where they lie, and
+    adds no shuffle if the join turns out to be a broadcast.
     """
-    return aggregate.coalesce(MORE_PARTITIONS_THAN_ANY_SHUFFLE)
+    return rows.coalesce(MORE_PARTITIONS_THAN_ANY_SHUFFLE)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -10,11 +10,13 @@ from tallyhouse.operators.ordering import Running, running_totals
 from tallyhouse.rules import DEFAULT_RULES, GUEST_KEY, Rules
 from tallyhouse.sources.scratch import materialise
 
-# Beside the keys, the stock code spares many jobs a join, and the month is the unit of storage.
 FACT_COLUMNS = (
     "sale_key", "invoice_no", "invoice_line", "date_key", "invoice_ts", "product_key", "stock_code", "customer_key",
-    "country_key", "quantity", "unit_price", "line_revenue", "is_return", "is_first_order", "year_month",
+    "country_key", "quantity", "unit_price", "line_revenue", "is_return", "is_first_order",
 )
+# Copied from the dimensions, at a few bits per line. The month is the unit of storage, and the category spares
+# most reports a join with the products, which are too many to broadcast in a large business.
+COPIED_COLUMNS = ("product_category", "year_month")
 
 
 def is_known_customer() -> Column:
@@ -61,6 +63,7 @@ def fact_sales(
     linked = (
         flag_first_order(lines)
         .join(countries.select(F.col("country_name").alias("country"), "country_key"), "country", "left")
-        .join(products.select("stock_code", "product_key"), "stock_code", "left")
+        .join(products.select("stock_code", "product_key", "product_category"), "stock_code", "left")
     )
-    return derive_line_values(number_invoice_lines(linked, measured_on=lines), rules).select(*FACT_COLUMNS)
+    numbered = number_invoice_lines(linked, measured_on=lines)
+    return derive_line_values(numbered, rules).select(*FACT_COLUMNS, *COPIED_COLUMNS)

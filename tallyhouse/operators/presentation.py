@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_home_country
+from tallyhouse.operators.facts import FACT_COLUMNS
 from tallyhouse.warehouse import Warehouse
 
 
@@ -30,5 +31,5 @@ def view_dim_country(warehouse: Warehouse) -> DataFrame:
 
 
 def view_fact_sales(warehouse: Warehouse) -> DataFrame:
-    """The fact lines without the column that only lays out their files."""
-    return warehouse.fact_sales.drop("year_month")
+    """The fact lines with their keys and values."""
+    return warehouse.fact_sales.select(*FACT_COLUMNS)

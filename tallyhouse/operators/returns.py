@@ -25,6 +25,7 @@ def match_returns_to_sales(fact: DataFrame) -> DataFrame:
     events = (
         fact.where(is_known_customer())
         .join(returned_pairs, _PAIR, "left_semi")
+        .transform(splittable)
         .groupBy(*_PAIR, "date_key", "invoice_ts")
         .agg(F.max(sale).alias("sale"), F.bool_or("is_return").alias("has_return"))
     )

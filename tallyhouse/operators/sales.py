@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import percent, quotient, to_pence
 from tallyhouse.functions.totals import line_totals
-from tallyhouse.operators.combine import attach
+from tallyhouse.operators.combine import align, attach
 from tallyhouse.operators.presentation import view_dim_country
 from tallyhouse.operators.star import sales_totals
 from tallyhouse.warehouse import Warehouse
@@ -119,17 +119,15 @@ def country_performance(warehouse: Warehouse) -> DataFrame:
 
 def returns_analysis(warehouse: Warehouse) -> DataFrame:
     """Gross, returned and net revenue with the return rate, by month and product category."""
-    by, amounts = ["year_month", "month_start", "product_category"], ["gross_revenue", "returned_revenue", "net_revenue"]
+    by = ["year_month", "month_start", "product_category"]
+    amounts = ["gross_revenue", "returned_revenue", "net_revenue"]
+    # Counting over the return lines alone keeps the far more numerous sale invoices out of the shuffle.
     counts = sales_totals(warehouse, by, ["return_invoices"], {"is_return": True})
-    return (
-        sales_totals(warehouse, by, amounts)
-        .join(counts, by, "left")
-        .select(
-            *by,
-            *[to_pence(name).alias(name) for name in amounts],
-            F.coalesce("return_invoices", F.lit(0)).alias("return_invoices"),
-            return_rate_pct(),
-        )
+    return align([sales_totals(warehouse, by, amounts), counts], by).select(
+        *by,
+        *[to_pence(name).alias(name) for name in amounts],
+        F.coalesce("return_invoices", F.lit(0)).alias("return_invoices"),
+        return_rate_pct(),
     )
 
 

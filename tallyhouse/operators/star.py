@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.totals import by_counted_column, grain_of, line_totals
-from tallyhouse.operators.combine import align
+from tallyhouse.operators.combine import align, splittable
 from tallyhouse.operators.customers import customer_rfm
+from tallyhouse.operators.facts import is_known_customer
 from tallyhouse.operators.presentation import view_dim_country, view_dim_customer
 from tallyhouse.warehouse import Warehouse
 
@@ -29,7 +30,8 @@ DATE_ATTRIBUTES = MONTH_ATTRIBUTES | {
     "date_key", "full_date", "day_of_month", "day_of_week", "day_name", "day_short", "week_of_year", "day_of_year",
     "is_weekend",
 }
-PRODUCT_ATTRIBUTES = frozenset({"product_key", "stock_code", "description", "product_category"})
+ITEM_ATTRIBUTES = frozenset({"product_key", "stock_code", "description"})
+PRODUCT_ATTRIBUTES = ITEM_ATTRIBUTES | {"product_category"}
 SHIP_TO_ATTRIBUTES = frozenset({"country_key", "country", "iso2", "region", "is_domestic"})
 ACCOUNT_ATTRIBUTES = frozenset(
     {"customer_key", "customer_id", "customer_label", "is_known_customer", "home_country", "home_region"}
@@ -74,7 +76,7 @@ def sales_lines(warehouse: Warehouse, attributes: Iterable[str], filters: Filter
     business, meet far fewer rows. One row may thus stand for many lines; callers aggregate again.
     """
     attributes, filters = list(dict.fromkeys(attributes)), filters or {}
-    lines = warehouse.fact_sales
+    lines = warehouse.fact_sales.withColumn("is_known_customer", is_known_customer())
     missing = {*attributes, *filters} - set(lines.columns)
     lines = lines.where(passes(filters_on(filters, lines.columns)))
 
@@ -95,7 +97,7 @@ def sales_lines(warehouse: Warehouse, attributes: Iterable[str], filters: Filter
         grain.add("product_key")
     if missing & CUSTOMER_ATTRIBUTES:
         grain.add("customer_key")
-    hardly_shrinks = grain & PRODUCT_ATTRIBUTES and grain & {"invoice_no", "customer_key"}
+    hardly_shrinks = grain & ITEM_ATTRIBUTES and grain & {"invoice_no", "customer_key"}
     if not hardly_shrinks:
         lines = lines.groupBy(*sorted(grain)).agg(
             total("line_revenue").alias("line_revenue"), F.sum("quantity").alias("quantity")
@@ -107,7 +109,8 @@ def sales_lines(warehouse: Warehouse, attributes: Iterable[str], filters: Filter
         lines = join(lines, with_home_names(view_dim_customer(warehouse)), ["customer_key"], ACCOUNT_ATTRIBUTES)
     if missing & SCORE_ATTRIBUTES:
         lines = join(lines, customer_rfm(warehouse), ["customer_key"], SCORE_ATTRIBUTES)
-    return lines.select(*attributes, "line_revenue", "quantity")
+    lines = lines.select(*attributes, "line_revenue", "quantity")
+    return splittable(lines) if missing & (PRODUCT_ATTRIBUTES | CUSTOMER_ATTRIBUTES) else lines
 
 
 def sales_totals(

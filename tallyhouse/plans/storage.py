@@ -22,11 +22,12 @@ def write_table(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     """Store one table of a warehouse, and return it as stored.
 
     The fact gets a folder per month and kind of line, so that date and return filters skip whole files, and
-    is sorted by day within them. Rebalancing lets Spark share a busy month between tasks and files.
+    is sorted by day within them. It arrives in invoice order, which is close to time order, so each task writes
+    to few folders and no shuffle is spent on the layout.
     """
     if name != "fact_sales":
         return draft.write(name, rows)
-    laid_out = rows.hint("rebalance", *FACT_PARTITIONS).sortWithinPartitions(*FACT_PARTITIONS, "date_key", "sale_key")
+    laid_out = rows.sortWithinPartitions(*FACT_PARTITIONS, "date_key", "sale_key")
     return draft.write(name, laid_out, FACT_PARTITIONS)
 
 

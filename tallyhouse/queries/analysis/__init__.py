@@ -1,13 +1,38 @@
-"""The analysis views over a data folder. They cover all months, the unfinished one too."""
+"""The presentation and analysis views over a data folder. They cover all months, the unfinished one too."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import cohorts, customers, products, sales
+from tallyhouse.operators import cohorts, customers, presentation, products, sales
 from tallyhouse.queries.workspace import warehouse_for
 
 
+def view_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar as analysts see it."""
+    return presentation.view_dim_date(warehouse_for(spark, data_dir))
+
+
+def view_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products as analysts see them, without service codes."""
+    return presentation.view_dim_product(warehouse_for(spark, data_dir))
+
+
+def view_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers as analysts see them, with their home countries spelled out."""
+    return presentation.view_dim_customer(warehouse_for(spark, data_dir))
+
+
+def view_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ship-to countries as analysts see them, under their display names."""
+    return presentation.view_dim_country(warehouse_for(spark, data_dir))
+
+
+def view_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact lines as analysts see them."""
+    return presentation.view_fact_sales(warehouse_for(spark, data_dir))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the whole business in one row."""
     return sales.kpi_summary(warehouse_for(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.functions.totals import line_totals
 from tallyhouse.operators.combine import align, attach, row_counts, stack
-from tallyhouse.operators.facts import is_known_customer
+from tallyhouse.operators.facts import FACT_COLUMNS, is_known_customer
 from tallyhouse.operators.sales import kpi_summary
 from tallyhouse.plans import build, publish, storage
 from tallyhouse.queries.workspace import warehouse_for
@@ -21,6 +21,8 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.warehouse import STAR_TABLES
 
+SCRATCH_DATABASE = "tallyhouse_scratch"
+
 logger = logging.getLogger(__name__)
 
 
@@ -75,10 +77,12 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     build.advance_build(spark, location, until="dimensions")
     with _refusal_logged():
         build.resume_build(spark, location)
+        # A scheduler may retry a run that did succeed; it then finds no step left to do.
+        build.resume_build(spark, location)
     built = build.candidate_store(spark, location).current()
     return (
         built.read("fact_sales")
-        .drop("year_month")
+        .select(*FACT_COLUMNS)
         .join(built.read("dim_date"), "date_key")
         .join(built.read("dim_product"), "product_key")
         .groupBy("year_month", "product_category")
@@ -95,12 +99,14 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse that is in service with the feed added, and tell what the gate made of it."""
     location = scratch_path(spark, "warehouse")
     storage.write_warehouse(warehouse_for(spark, data_dir), location)
+    with_feed = stack(read_table(spark, data_dir, name) for name in ("invoice_lines", "feed_lines"))
     with _refusal_logged():
-        build.build_warehouse(stack(read_table(spark, data_dir, name) for name in ("invoice_lines", "feed_lines")), location)
+        build.build_warehouse(with_feed, location)
     candidate = build.candidate_store(spark, location).current()
+    failed = "sort_array(collect_list(check_no) FILTER (WHERE status = 'FAIL'))"
     verdict = candidate.read("data_quality_report").selectExpr(
-        "int(count_if(status = 'FAIL')) AS failed_count",
-        "array_join(sort_array(collect_list(if(status = 'FAIL', check_no, NULL)))::array<string>, ',') AS failed_checks",
+        f"size({failed}) AS failed_count",
+        f"array_join({failed}::array<string>, ',') AS failed_checks",
         "bigint(max(if(check_no = 1, observed, NULL))) AS lost_rows",
         "bigint(max(if(check_no = 2, observed, NULL))) AS repeated_keys",
     )
@@ -116,9 +122,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse laid out for date and return filters, with statistics, and total the stored fact."""
-    location = scratch_path(spark, "warehouse")
-    database = location.rpartition("/")[2].replace("-", "_")
-    stored = storage.write_warehouse(warehouse_for(spark, data_dir), location, database)
+    stored = storage.write_warehouse(warehouse_for(spark, data_dir), scratch_path(spark, "warehouse"), SCRATCH_DATABASE)
     return stored.fact_sales.groupBy(*storage.FACT_PARTITIONS).agg(
         F.count("*").alias("fact_rows"),
         *line_totals("invoices", "net_revenue"),

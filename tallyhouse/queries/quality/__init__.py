@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.measures import cross_check
-from tallyhouse.operators import quality
+from tallyhouse.operators import quality, reconciliation
+from tallyhouse.operators.combine import stack
 from tallyhouse.queries.workspace import warehouse_for
+from tallyhouse.sources.tables import read_table
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +19,14 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_check_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven figures computed both as measures and as analysis views, and whether the two agree."""
     return cross_check.cross_check_measures(warehouse_for(spark, data_dir))
+
+
+def gate_blocking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that would have to be put right for a rebuild with the feed to lose and repeat nothing."""
+    with_feed = stack(read_table(spark, data_dir, name) for name in ("invoice_lines", "feed_lines"))
+    return reconciliation.gate_blocking_lines(with_feed)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the way from the value of all delivered rows to the net revenue in the fact."""
+    return reconciliation.revenue_reconciliation(warehouse_for(spark, data_dir), read_table(spark, data_dir, "invoice_lines"))

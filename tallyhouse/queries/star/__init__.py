@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import calendar, dimensions, lines
 from tallyhouse.operators.combine import stack
+from tallyhouse.operators.facts import FACT_COLUMNS
 from tallyhouse.plans import build
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table
@@ -83,4 +84,4 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     with build.candidate_store(spark, scratch_path(spark, "fact")).change() as draft:
         build.build_dimensions(draft, staging)
         build.build_fact(draft, staging)
-    return draft.read("fact_sales").drop("year_month")
+    return draft.read("fact_sales").select(*FACT_COLUMNS)

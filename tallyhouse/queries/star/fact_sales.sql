@@ -2,7 +2,8 @@
 SELECT row_number() OVER (ORDER BY invoice_no, invoice_ts, stock_code, quantity, unit_price, customer_id) AS sale_key,
        invoice_no,
        (row_number() OVER (PARTITION BY invoice_no
-                           ORDER BY invoice_ts, stock_code, quantity, unit_price, customer_id))::INTEGER AS invoice_line,
+                           ORDER BY invoice_ts, stock_code, quantity, unit_price, customer_id))::INTEGER
+           AS invoice_line,
        strftime(invoice_ts, '%Y%m%d')::INTEGER AS date_key, invoice_ts, product_key, stock_code,
        coalesce(customer_id, -1) AS customer_key, country_key, quantity, unit_price,
        (quantity::DECIMAL(20, 0) * unit_price)::DECIMAL(14, 4) AS line_revenue,

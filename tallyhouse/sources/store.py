@@ -2,7 +2,8 @@
 
 Spark's overwrite mode deletes before it writes, and covers one table. Here every write goes to a new
 folder, and a numbered JSON file then names the folders that make up each table. Readers follow the
-highest number, so they never see half a change, and a job that dies changes nothing. No file is deleted.
+highest number, so they never see half a change, and a job that dies changes nothing. No file is deleted:
+only an operator knows when the last reader of an old version has ended, and `superseded_folders` tells what can go.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import SharedPath
 
+VERSIONS = "_versions"
 PART = "part"
 WHOLE = "all"
 MAX_FOLDERS_PER_PART = 16
@@ -149,7 +151,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, track: str = "live") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log = f"{self.root}/_versions/{track}"
+        self._log = f"{self.root}/{VERSIONS}/{track}"
 
     def current(self) -> Version:
         """The latest version; it is empty if nothing was ever stored."""
@@ -172,3 +174,19 @@ class TableStore:
 
     def _file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self._log}/{number:010d}.json")
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The data folders of the tables at a root that no current version reads. Ask while no job writes there."""
+    tracks = SharedPath(spark, f"{root}/{VERSIONS}").names()
+    versions = [TableStore(spark, root, track).current() for track in tracks]
+    in_use = {
+        folder.partition(f"/{PART}=")[0]
+        for version in versions
+        for name in version.tables
+        for folders in version.parts(name).values()
+        for folder in folders
+    }
+    tables = {name for version in versions for name in version.tables}
+    written = {f"{name}/{folder}" for name in tables for folder in SharedPath(spark, f"{root}/{name}").names()}
+    return [f"{root}/{folder}" for folder in sorted(written - in_use)]

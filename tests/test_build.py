@@ -32,12 +32,14 @@ def warehouse(spark):
     return warehouse_from(spark, sound_lines())
 
 
-def test_a_refused_build_leaves_the_earlier_warehouse_in_service(spark, warehouse, location):
+def test_a_refused_build_leaves_the_earlier_warehouse_in_service(spark, warehouse, location, capsys):
     publish.register_views(storage.write_warehouse(warehouse, location))
     with pytest.raises(BuildRefused, match="step 'gate'.*fails 1 of"):
         build.build_warehouse(staging_of(spark, [*sound_lines(), line("8"), line("9", country=None)]), location)
     assert build.candidate_store(spark, location).current().read("fact_sales").count() == 5
     assert open_warehouse(spark, location).fact_sales.count() == spark.table("vw_fact_sales").count() == 4
+    assert cli.main(["blockers", location]) == 0
+    assert capsys.readouterr().out.count("no_country") == 1
 
     build.build_warehouse(staging_of(spark, [*sound_lines(), line("8"), line("9")]), location)
     assert open_warehouse(spark, location).fact_sales.count() == spark.table("vw_fact_sales").count() == 6

@@ -28,7 +28,7 @@ def test_batch_boundaries_and_order_do_not_matter(spark, tmp_path, location, tin
 
     write_rows(tmp_path / "invoice_lines.parquet", rows)
     write_rows(tmp_path / "feed_lines.parquet", [], FEED)
-    assert_same_rows(rows_of(fact_at(spark, location).drop("source_sheet")), sql_rows(tmp_path, statement("fact_with_feed")))
+    assert_same_rows(rows_of(fact_at(spark, location)), sql_rows(tmp_path, statement("fact_with_feed")))
 
 
 def test_only_touched_months_are_rewritten_and_restated(spark, location):

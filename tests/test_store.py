@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.scratch import materialise, shared_folder
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, superseded_folders
 
 
 def ids(frame):
@@ -40,6 +40,7 @@ def test_readers_keep_their_version_and_no_file_is_removed(spark, location):
         draft.write("a", earlier.selectExpr("id + 10 AS id"))
     assert (ids(earlier), ids(store.current().read("a"))) == ([0, 1], [10, 11])
     assert Path(location, "theirs.txt").read_text() == "kept"
+    assert ids(spark.read.parquet(*superseded_folders(spark, location))) == [0, 1]
 
 
 def test_the_latest_of_many_versions_is_found(spark, location):
@@ -68,6 +69,7 @@ def test_only_the_parts_that_occur_are_replaced(spark, location):
         draft.replace_parts("a", spark.range(7, 8), parity())
     assert ids(draft.read("a")) == [0, 2, 7]
     assert draft.paths("a", ["0"]) == even_files
+    assert superseded_folders(spark, location) == []
     assert ids(draft.read("a", ["no such part"])) == []
 
 
