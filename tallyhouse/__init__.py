@@ -1,7 +1,13 @@
 """Tallyhouse: from raw invoice lines to a checked sales warehouse and its reports, on Spark."""
 
 from tallyhouse.measures.evaluate import drill, evaluate_measures
-from tallyhouse.plans.build import BuildError, BuildRefused, build_warehouse, build_warehouse_from_workbooks, resume_build
+from tallyhouse.plans.build import (
+    BuildError,
+    BuildRefused,
+    build_warehouse,
+    build_warehouse_from_workbooks,
+    resume_build,
+)
 from tallyhouse.plans.publish import register_views
 from tallyhouse.plans.star_tables import derive_warehouse
 from tallyhouse.plans.storage import open_warehouse

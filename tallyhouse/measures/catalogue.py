@@ -148,6 +148,10 @@ def _formula(measure: Measure) -> Formula:
     return FORMULAS[measure]
 
 
+def _ingredients(measure: Measure) -> list[str]:
+    return list(inspect.signature(_formula(measure)).parameters)
+
+
 def name_of(measure: Measure) -> str:
     """The name of a measure's column."""
     return measure.__name__ if callable(measure) else measure
@@ -157,7 +161,7 @@ def base_figures(measures: Iterable[Measure]) -> set[str]:
     """The base figures that the measures are made of."""
     figures = set()
     for measure in measures:
-        figures |= {measure} if measure in BASE_FIGURES else base_figures(inspect.signature(_formula(measure)).parameters)
+        figures |= {measure} if measure in BASE_FIGURES else base_figures(_ingredients(measure))
     return figures
 
 
@@ -165,5 +169,4 @@ def value_of(measure: Measure) -> Column:
     """A measure as an expression over the columns of its base figures."""
     if measure in BASE_FIGURES:
         return F.col(measure)
-    formula = _formula(measure)
-    return formula(*map(value_of, inspect.signature(formula).parameters))
+    return _formula(measure)(*map(value_of, _ingredients(measure)))

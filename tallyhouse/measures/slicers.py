@@ -74,7 +74,11 @@ def sliced_measures(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     selected = _selected_sales(warehouse, selections, ["year", *grain_of(figures)], page).where(_admits_year())
     everywhere = _selected_sales(warehouse, selections, ["year"], page, ["rfm_segment"]).where(_admits_year())
     counts = sorted(base_figures(["repeat_rate"]))
-    segments = customer_rfm(warehouse).groupBy("rfm_segment").agg(*[F.expr(CUSTOMER_FIGURES[name]).alias(name) for name in counts])
+    segments = (
+        customer_rfm(warehouse)
+        .groupBy("rfm_segment")
+        .agg(*[F.expr(CUSTOMER_FIGURES[name]).alias(name) for name in counts])
+    )
     customers = _spelled_out(selections, warehouse.rules, ["rfm_segment"]).join(segments, "rfm_segment")
     frames = [
         selections.select("selection_id"),

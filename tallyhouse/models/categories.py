@@ -29,7 +29,8 @@ def learn_word_rules(labelled: DataFrame) -> DataFrame:
     counts = _words(labelled).groupBy("word", "product_category").agg(F.count("*").alias("products"))
     confidence = F.max("products") / (F.sum("products") + DOUBT)
     category = F.max(F.struct("products", "product_category"))["product_category"]
-    return counts.groupBy("word").agg(F.struct(confidence.alias("confidence"), category.alias("predicted_category")).alias("rule"))
+    rule = F.struct(confidence.alias("confidence"), category.alias("predicted_category"))
+    return counts.groupBy("word").agg(rule.alias("rule"))
 
 
 def learn_product_categories(warehouse: Warehouse) -> DataFrame:
@@ -44,4 +45,6 @@ def learn_product_categories(warehouse: Warehouse) -> DataFrame:
     ).select("stock_code", "description", "product_category", split.alias("split"))
     rules = splittable(learn_word_rules(products.where("split = 'train'")))
     best = _words(products).join(rules, "word").groupBy("stock_code").agg(F.max("rule").alias("rule"))
-    return products.join(best, "stock_code", "left").select(*products.columns, "rule.predicted_category", "rule.confidence")
+    return products.join(best, "stock_code", "left").select(
+        *products.columns, "rule.predicted_category", "rule.confidence"
+    )

@@ -15,19 +15,20 @@ from tallyhouse.warehouse import Warehouse
 
 def _with_points(customers: DataFrame) -> DataFrame:
     """Add `point`: the standardised logarithms, so that a few very large accounts don't claim all clusters."""
-    logs = {name: F.log1p(name) for name in RFM_INPUTS}
-    scales = [
-        F.struct(F.avg(log).alias("mean"), F.when(F.min(log) < F.max(log), F.stddev_pop(log)).alias("spread")).alias(f"{name}_scale")
-        for name, log in logs.items()
-    ]
-    axes = [F.expr(f"coalesce((ln(1 + {name}) - {name}_scale.mean) / {name}_scale.spread, 0)") for name in RFM_INPUTS]
+    scales, axes = [], []
+    for name in RFM_INPUTS:
+        log, mean, spread = F.log1p(name), f"{name}_mean", f"{name}_spread"
+        varies = F.min(log) < F.max(log)
+        scales += [F.avg(log).alias(mean), F.when(varies, F.stddev_pop(log)).alias(spread)]
+        axes.append(F.coalesce((log - F.col(mean)) / F.col(spread), F.lit(0.0)))
     return attach(customers, customers.agg(*scales)).select(*customers.columns, F.array(*axes).alias("point"))
 
 
 def customer_clusters(warehouse: Warehouse, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Each scored customer's cluster, numbered from the lowest mean revenue up, and distance from its centre."""
     customers = customer_rfm(warehouse).select("customer_key", *RFM_INPUTS, "rfm_segment")
-    points = materialise(_with_points(customers), "customer-points").withColumn("features", array_to_vector(F.col("point")))
+    points = materialise(_with_points(customers), "customer-points")
+    points = points.withColumn("features", array_to_vector(F.col("point")))
     # k-means needs two distinct points. If customers don't differ at all, every point is the origin.
     if points.where("exists(point, axis -> axis != 0)").isEmpty():
         assigned = points.withColumn("label", F.lit(0))
@@ -41,4 +42,6 @@ def customer_clusters(warehouse: Warehouse, clusters: int = 8, seed: int = 1) ->
     )
     distance = F.expr("sqrt(aggregate(zip_with(point, centre, (p, c) -> p - c), 0D, (sum, gap) -> sum + gap * gap))")
     # There is one centre per cluster, so the broadcast is bounded by the parameter.
-    return assigned.join(F.broadcast(centres), "label").select(*customers.columns, "cluster", distance.alias("distance"))
+    return assigned.join(F.broadcast(centres), "label").select(
+        *customers.columns, "cluster", distance.alias("distance")
+    )

@@ -6,9 +6,10 @@ the first aggregate, every table here has at most one row per category and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import ratio
 from tallyhouse.models.backtest import with_age
 from tallyhouse.operators.combine import attach
 from tallyhouse.operators.star import sales_totals
@@ -26,16 +27,26 @@ ORDINARY_DAYS = 0.98
 def _shape(history: DataFrame, horizon_days: int) -> DataFrame:
     """One row with the weight of each weekday (by age modulo 7) and the seasonal factor for the horizon."""
     days = history.groupBy("age").agg(F.greatest(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
-    weekdays = [f"sum(if(age < {YEAR_DAYS} AND age % 7 = {weekday}, revenue, 0))" for weekday in range(7)]
-    weights = [F.expr(f"coalesce(try_divide(7 * {weekday}, sum(if(age < {YEAR_DAYS}, revenue, 0))), 1)") for weekday in weekdays]
-    ahead = f"sum(if(age BETWEEN {YEAR_DAYS - horizon_days} AND {YEAR_DAYS - 1}, revenue, 0)) / {horizon_days}"
-    behind = f"sum(if(age BETWEEN {YEAR_DAYS} AND {YEAR_DAYS + LEVEL_DAYS - 1}, revenue, 0)) / {LEVEL_DAYS}"
+    age = F.col("age")
+
+    def revenue_of(newest_age: int, length: int, weekday: int | None = None) -> Column:
+        counted = age.between(newest_age, newest_age + length - 1)
+        if weekday is not None:
+            counted &= age % 7 == weekday
+        return F.sum(F.when(counted, F.col("revenue")).otherwise(0))
+
+    weights = [
+        F.coalesce(ratio(7 * revenue_of(0, YEAR_DAYS, weekday), revenue_of(0, YEAR_DAYS)), F.lit(1.0))
+        for weekday in range(7)
+    ]
+    ahead_last_year = revenue_of(YEAR_DAYS - horizon_days, horizon_days) / horizon_days
+    level_last_year = revenue_of(YEAR_DAYS, LEVEL_DAYS) / LEVEL_DAYS
     # One earlier year is thin evidence, so the square root takes its swing only half way.
-    season = f"if(max(age) >= {YEAR_DAYS + LEVEL_DAYS - 1}, sqrt(try_divide({ahead}, {behind})), NULL)"
+    season = F.when(F.max(age) >= YEAR_DAYS + LEVEL_DAYS - 1, F.sqrt(ratio(ahead_last_year, level_last_year)))
     return days.agg(
         F.array(*weights).alias("weekday_weights"),
-        F.expr(f"coalesce({season}, 1) AS season"),
-        F.expr(f"least(max(age) + 1, {LEVEL_DAYS}) AS level_days"),
+        F.coalesce(season, F.lit(1.0)).alias("season"),
+        F.least(F.max(age) + 1, F.lit(LEVEL_DAYS)).alias("level_days"),
     )
 
 
@@ -44,7 +55,8 @@ def forecast_daily_revenue(warehouse: Warehouse, horizon_days: int = 28) -> Data
     revenue = sales_totals(warehouse, ["product_category", "full_date"], ["net_revenue"])
     daily = materialise(with_age(revenue, "full_date", warehouse.fact_sales, horizon_days), "daily-revenue")
     limit = F.percentile(F.abs("net_revenue"), ORDINARY_DAYS).over(Window.partitionBy("product_category"))
-    history = daily.where("age >= 0").withColumn("revenue", F.signum("net_revenue") * F.least(F.abs("net_revenue"), limit))
+    ordinary = F.signum("net_revenue") * F.least(F.abs("net_revenue"), limit)
+    history = daily.where("age >= 0").withColumn("revenue", ordinary)
     levels = history.groupBy("product_category").agg(
         F.expr("max(date_add(full_date, age)) AS cutoff"),
         F.expr(f"double(sum(if(age < {horizon_days}, net_revenue, 0))) / {horizon_days} AS baseline_revenue"),

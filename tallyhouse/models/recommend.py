@@ -40,7 +40,10 @@ def _tastes(training: DataFrame, products: DataFrame) -> DataFrame:
         training.groupBy("customer_key", "product_category")
         .count()
         .groupBy("customer_key")
-        .agg(F.expr("map_from_entries(collect_list(struct(product_category, count))) AS counts"), F.sum("count").alias("all_owned"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(product_category, count))) AS counts"),
+            F.sum("count").alias("all_owned"),
+        )
         .withColumn("categories", categories.select(F.collect_list(F.struct("*"))).scalar())
         .select("customer_key", "counts", "all_owned", F.inline("categories"))
         .withColumn("owned", F.expr("coalesce(try_element_at(counts, product_category), 0)"))
@@ -61,7 +64,8 @@ def recommend_products(warehouse: Warehouse, count: int = 10, held_out_days: int
         F.expr(f"sum({HALF_WEIGHT_DAYS} / ({HALF_WEIGHT_DAYS} + age)) AS popularity"), F.count("*").alias("buyers")
     )
     products = materialise(popularity, "popularity")
-    charts = running_totals(products, ["product_category", -F.col("popularity"), "stock_code"], {"place": Running(within=1)})
+    chart_order = ["product_category", -F.col("popularity"), "stock_code"]
+    charts = running_totals(products, chart_order, {"place": Running(within=1)})
 
     # At worst a customer owns the very top of a category, so `owned + count` places always hold enough.
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "stock_code")
@@ -74,5 +78,7 @@ def recommend_products(warehouse: Warehouse, count: int = 10, held_out_days: int
         .where("age IS NULL")
         .withColumn("product_rank", F.row_number().over(best_first))
         .where(F.col("product_rank") <= count)
-        .selectExpr("customer_key", "product_rank", "stock_code", "score", "coalesce(bought_later, false) AS bought_later")
+        .selectExpr(
+            "customer_key", "product_rank", "stock_code", "score", "coalesce(bought_later, false) AS bought_later"
+        )
     )

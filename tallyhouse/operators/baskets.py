@@ -28,7 +28,8 @@ class _Baskets:
     """The stored contents of all baskets, and how many there are."""
 
     def __init__(self, fact: DataFrame, block_products: int) -> None:
-        self.entries = materialise(fact.where("NOT is_return").select("invoice_no", "product_key").distinct(), "baskets")
+        contents = fact.where("NOT is_return").select("invoice_no", "product_key").distinct()
+        self.entries = materialise(contents, "baskets")
         self._sizes = materialise(self.entries.groupBy("invoice_no").agg(F.count("*").alias("size")), "basket-sizes")
         self._block_products = block_products
         self.count = self._sizes.count()
@@ -61,9 +62,10 @@ class _Baskets:
     def _count_in_blocks(self, entries: DataFrame, large: DataFrame) -> DataFrame:
         """Count co-occurrences, summing within each task. A large basket is cut into blocks that tasks share."""
         block_count = F.coalesce(F.ceil(F.col("size") / self._block_products), F.lit(1))
+        block = F.pmod(F.xxhash64("product_key"), block_count)
         blocks = (
             entries.join(large, "invoice_no", "left")
-            .groupBy("invoice_no", block_count.alias("blocks"), F.pmod(F.xxhash64("product_key"), block_count).alias("block"))
+            .groupBy("invoice_no", block_count.alias("blocks"), block.alias("block"))
             .agg(F.collect_list("product_key").alias("items"))
         )
         within = blocks.selectExpr("posexplode(items) AS (place, item)", "items").selectExpr(
@@ -88,7 +90,8 @@ def basket_pairs(warehouse: Warehouse, min_baskets: int = 5, block_products: int
     """The pairs of products that share at least `min_baskets` baskets, with confidence both ways and lift."""
     baskets = _Baskets(warehouse.fact_sales, block_products)
     frequent = baskets.per_product(min_baskets)
-    named = splittable(frequent.join(warehouse.dim_product, "product_key").select("product_key", F.struct("stock_code", "baskets")))
+    coded = frequent.join(warehouse.dim_product, "product_key")
+    named = splittable(coded.select("product_key", F.struct("stock_code", "baskets")))
     pairs = (
         baskets.per_pair(frequent, min_baskets)
         .join(named.toDF("a", "one"), "a")
@@ -133,17 +136,27 @@ def frequent_itemsets(
     levels = [pairs.selectExpr("array(a) AS itemset", "b AS item", "baskets")]
     while not levels[-1].isEmpty():
         openings = materialise(_extend(openings, partners), "itemset-openings")
-        counts = openings.withColumn("item", F.explode("options")).groupBy("itemset", "item").agg(F.sum("weight").alias("baskets"))
+        counts = (
+            openings.withColumn("item", F.explode("options"))
+            .groupBy("itemset", "item")
+            .agg(F.sum("weight").alias("baskets"))
+        )
         levels.append(materialise(counts.where(F.col("baskets") >= threshold), "frequent-itemsets"))
         confirmed = splittable(levels[-1].groupBy("itemset").agg(F.collect_list("item").alias("confirmed")))
         openings = openings.join(confirmed, "itemset").withColumn("options", F.array_intersect("options", "confirmed"))
 
-    members = stack(levels).selectExpr("array_append(itemset, item) AS keys", "baskets").withColumn("product_key", F.explode("keys"))
+    members = (
+        stack(levels)
+        .selectExpr("array_append(itemset, item) AS keys", "baskets")
+        .withColumn("product_key", F.explode("keys"))
+    )
     return (
         members.join(warehouse.dim_product, "product_key")
         .groupBy("keys", "baskets")
         .agg(F.array_join(F.sort_array(F.collect_list("stock_code")), "|").alias("itemset"))
-        .selectExpr("itemset", "size(keys) AS item_count", "baskets", f"try_divide(baskets, {baskets.count}) AS support")
+        .selectExpr(
+            "itemset", "size(keys) AS item_count", "baskets", f"try_divide(baskets, {baskets.count}) AS support"
+        )
     )
 
 

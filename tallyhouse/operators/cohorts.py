@@ -17,9 +17,10 @@ def cohort_retention(warehouse: Warehouse) -> DataFrame:
 
     The window by customer runs over distinct months, so even the largest account brings only a few rows.
     """
-    visits = warehouse.fact_sales.where(is_known_customer()).select("customer_key", month_start("invoice_ts").alias("month"))
     cells = (
-        visits.distinct()
+        warehouse.fact_sales.where(is_known_customer())
+        .select("customer_key", month_start("invoice_ts").alias("month"))
+        .distinct()
         .withColumn("cohort_month_start", F.min("month").over(Window.partitionBy("customer_key")))
         .groupBy("cohort_month_start", "month")
         .agg(F.count("*").alias("active_customers"))

@@ -44,5 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
-    ends = edges.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = edges.selectExpr(
+        "inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))"
+    )
     return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_open")).where("is_open").isEmpty()

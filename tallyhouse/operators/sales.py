@@ -27,7 +27,10 @@ def _trailing_mean(amount: Column, window: WindowSpec, rows: int) -> Column:
 
 
 def _trading_span() -> list[Column]:
-    return [F.to_date(F.min("invoice_ts")).alias("first_sale_date"), F.to_date(F.max("invoice_ts")).alias("last_sale_date")]
+    return [
+        F.to_date(F.min("invoice_ts")).alias("first_sale_date"),
+        F.to_date(F.max("invoice_ts")).alias("last_sale_date"),
+    ]
 
 
 def kpi_summary(warehouse: Warehouse) -> DataFrame:

@@ -94,7 +94,9 @@ def refresh_report_datasets(warehouse: Warehouse, location: str) -> Version:
 def sales_star(warehouse: Warehouse) -> DataFrame:
     """Every fact line with its date, product, customer, segment and country spelled out."""
     dates = warehouse.dim_date.select("date_key", "is_complete_month")
-    countries = warehouse.dim_country.selectExpr("country_key", "country_clean AS ship_country", "region AS ship_region")
+    countries = warehouse.dim_country.selectExpr(
+        "country_key", "country_clean AS ship_country", "region AS ship_region"
+    )
     catalogue = warehouse.dim_product.select("product_key", "description")
     accounts = (
         presentation.view_dim_customer(warehouse)

@@ -74,7 +74,9 @@ def write_warehouse(warehouse: Warehouse, location: str, database: str | None =
 def register_tables(version: Version, database: str) -> None:
     """Point external catalog tables at a stored warehouse and refresh their statistics for the optimizer."""
     spark = version.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": version.root})
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": version.root}
+    )
 
     def register(name: str) -> None:
         table = f"{database}.{name}"
@@ -85,7 +87,9 @@ def register_tables(version: Version, database: str) -> None:
             spark.sql("DROP TABLE IDENTIFIER(?)", [table])
         columns = version.read(name).schema.toDDL()
         layout = f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)})" if name == "fact_sales" else ""
-        spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION ?", [table, *version.paths(name)])
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION ?", [table, *version.paths(name)]
+        )
         if layout:
             spark.catalog.recoverPartitions(table)
         spark.sql("ANALYZE TABLE IDENTIFIER(?) COMPUTE STATISTICS", [table])

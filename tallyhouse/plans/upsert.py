@@ -32,8 +32,13 @@ def _add_votes(draft: Draft, name: str, votes: DataFrame, member: str) -> DataFr
     votes = materialise(votes, "new-votes")
     stored, named = draft.read(name), votes.select(member).distinct()
     ballot = [column for column in votes.columns if column != "votes"]
-    recounted = stack([stored.join(named, member, "left_semi"), votes]).groupBy(*ballot).agg(F.sum("votes").alias("votes"))
-    return draft.write(name, stack([stored.join(named, member, "left_anti"), recounted])).join(named, member, "left_semi")
+    recounted = (
+        stack([stored.join(named, member, "left_semi"), votes])
+        .groupBy(*ballot)
+        .agg(F.sum("votes").alias("votes"))
+    )
+    untouched = stored.join(named, member, "left_anti")
+    return draft.write(name, stack([untouched, recounted])).join(named, member, "left_semi")
 
 
 def upsert_dim_product(batch: DataFrame, batch_no: int, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

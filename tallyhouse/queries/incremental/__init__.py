@@ -26,7 +26,8 @@ def merge_feed_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_month in months + months[-1:]:
         merge.merge_batch(delivered.where(month == batch_month), location)
     merged = TableStore(spark, location).current()
-    lines = changes(merge.stored_fact(initial), merge.stored_fact(merged), LINE_KEY, ["invoice_line", "country", "is_first_order"])
+    changeable = ["invoice_line", "country", "is_first_order"]
+    lines = changes(merge.stored_fact(initial), merge.stored_fact(merged), LINE_KEY, changeable)
     return lines.where("after IS NOT NULL").select(
         "invoice_no",
         "after.invoice_line",
@@ -87,7 +88,9 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _streamed(spark: SparkSession, data_dir: str, apply: feed.ApplyBatch, table: str, location: str | None = None) -> DataFrame:
+def _streamed(
+    spark: SparkSession, data_dir: str, apply: feed.ApplyBatch, table: str, location: str | None = None
+) -> DataFrame:
     arriving = feed.read_feed(spark, table_path(data_dir, "feed_lines"))
     return feed.catch_up(arriving, location or scratch_path(spark, table), apply).read(table)
 

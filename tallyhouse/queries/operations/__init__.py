@@ -152,7 +152,9 @@ def refresh_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
             total(revenue).alias("net_revenue_total"),
         )
 
-    return stack(summary(page, dataset.__name__) for page, datasets in publish.REPORT_PAGES.items() for dataset in datasets)
+    return stack(
+        summary(page, dataset.__name__) for page, datasets in publish.REPORT_PAGES.items() for dataset in datasets
+    )
 
 
 def export_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,4 +29,5 @@ def gate_blocking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the way from the value of all delivered rows to the net revenue in the fact."""
-    return reconciliation.revenue_reconciliation(warehouse_for(spark, data_dir), read_table(spark, data_dir, "invoice_lines"))
+    staging = read_table(spark, data_dir, "invoice_lines")
+    return reconciliation.revenue_reconciliation(warehouse_for(spark, data_dir), staging)

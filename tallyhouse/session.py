@@ -40,7 +40,11 @@ def create_session(cores: int | None = None, settings: Mapping[str, str] | None
     """A session on the cluster given to spark-submit or, with `cores`, on this machine."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores})
+        builder = (
+            builder.master(f"local[{cores}]")
+            .config(map=LOCAL_SETTINGS)
+            .config("spark.sql.shuffle.partitions", cores)
+        )
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -68,7 +68,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     numbered = running_totals(marked, order, {"started": Running("starts", within=1)})
 
     # The record of an unclosed quote runs to the end of its file. Its first line is enough to show the fault.
-    unclosed = marked.groupBy("file_name").agg(F.sum("starts").alias("started"), F.expr("sum(quotes) % 2 = 1 AS is_unclosed"))
+    unclosed = marked.groupBy("file_name").agg(
+        F.sum("starts").alias("started"), F.expr("sum(quotes) % 2 = 1 AS is_unclosed")
+    )
     numbered = numbered.join(splittable(unclosed.where("is_unclosed")), ["file_name", "started"], "left")
     stands_alone = F.expr("starts = 1 AND (quotes % 2 = 0 OR is_unclosed IS NOT NULL)")
     joined = (

@@ -21,8 +21,8 @@ DAYS = [
 FEED_DAYS = ["2022-10-01", "2023-02-28", "2024-03-09", "2025-03-09", "2025-03-31", "2025-05-02"]
 CODES = [*map(str, range(10000, 10012)), " 10002a ", "10002A", "10003 ", "\t10004", "１０００５", "POST", "", "9999"]
 DESCRIPTIONS = [
-    "RED MUG", " RED MUG ", "red mug", "PARTY BUNTING", "XMAS BAG", "GEL PEN", "PEN POT", "CAFÉ SIGN", "Unknown", "", "  ",
-    'TRAY, 12"', "TWO\nLINES", "PLAIN BOX", "😀 RING",
+    "RED MUG", " RED MUG ", "red mug", "PARTY BUNTING", "XMAS BAG", "GEL PEN", "PEN POT", "CAFÉ SIGN", "Unknown",
+    "", "  ", 'TRAY, 12"', "TWO\nLINES", "PLAIN BOX", "😀 RING",
 ]
 COUNTRIES = [
     *["United Kingdom"] * 4, "EIRE", "Ireland", "France", "france", "USA", "European Community", "Unspecified", "",
@@ -66,7 +66,11 @@ def write_awkward_tables(folder, seed=0):
     arrivals = [row | {"received_at": datetime(2025, 3, 17) + timedelta(hours=draw.randrange(900))} for row in fed]
     write_rows(folder / "feed_lines.parquet", arrivals, FEED)
 
-    rules = {"rule_id": [30, 10, 20, 40, 50], "category": list("ABCDE"), "keyword": ["red", "café", ', 12"', "N ", ".*"]}
+    rules = {
+        "rule_id": [30, 10, 20, 40, 50],
+        "category": list("ABCDE"),
+        "keyword": ["red", "café", ', 12"', "N ", ".*"],
+    }
     pq.write_table(pa.table(rules), folder / "category_rules.parquet")
     selections = {
         "selection_id": range(7),

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import inspect
 import math
 from contextlib import contextmanager
 from datetime import datetime
@@ -107,10 +108,27 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame):
     """The physical plan as it stood after running."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(frame)
+
+
+def queries_of(*topics):
+    """The functions of a session and a data folder that some modules define, by name."""
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and list(inspect.signature(function).parameters) == [
+            "spark",
+            "data_dir",
+        ]
+    }
 
 
 def sound_lines():

@@ -48,7 +48,9 @@ def test_a_refused_build_leaves_the_earlier_warehouse_in_service(spark, warehous
 def test_a_build_that_fails_while_writing_the_fact_is_resumed(spark, warehouse, location, monkeypatch):
     whole_fact, rules = star_tables.fact_sales, Rules(class_a_share_pct=50)
     with monkeypatch.context() as patch:
-        patch.setattr(star_tables, "fact_sales", lambda *args: whole_fact(*args).where("assert_true(sale_key < 3) IS NULL"))
+        patch.setattr(
+            star_tables, "fact_sales", lambda *args: whole_fact(*args).where("assert_true(sale_key < 3) IS NULL")
+        )
         with pytest.raises(BuildError, match="step 'fact'"):
             build.build_warehouse(staging_of(spark, sound_lines()), location, rules)
     stopped = build.candidate_store(spark, location).current()
@@ -81,7 +83,9 @@ def test_the_stored_fact_is_replaced_whole_and_pruned_by_filters(spark, warehous
 
     returns = executed_plan(evaluate_measures(stored, ["net_revenue"], filters={"is_return": True}))
     assert "PartitionFilters: [isnotnull(is_return" in returns
-    assert "dynamicpruningexpression(year_month" in executed_plan(evaluate_measures(stored, ["net_revenue"], filters={"year": 2023}))
+    assert "dynamicpruningexpression(year_month" in executed_plan(
+        evaluate_measures(stored, ["net_revenue"], filters={"year": 2023})
+    )
     assert stored.fact_sales.select(F.input_file_name()).distinct().count() == 4
 
 
@@ -137,5 +141,8 @@ def test_the_command_line_from_workbooks_to_answers(spark, tmp_path, location, c
     assert cli.main(["sql", location, "SELECT max(year_month) FROM vw_monthly_sales"]) == 0
     assert "|2024-02 " in capsys.readouterr().out
     output = str(tmp_path / "answer")
-    assert cli.main(["measures", location, "net_revenue", "--by", "region", "--where", "year", "2024", "--output", output]) == 0
+    assert (
+        cli.main(["measures", location, "net_revenue", "--by", "region", "--where", "year", "2024", "--output", output])
+        == 0
+    )
     assert values_by(spark.read.parquet(output), "region", "net_revenue") == {"Europe": 20, "United Kingdom": 8}

@@ -58,7 +58,9 @@ LOADED = [
 
 
 def packed(spark, texts):
-    return packed_records(spark.createDataFrame(pa.table({"file_name": list(texts), "file_text": list(texts.values())})))
+    return packed_records(
+        spark.createDataFrame(pa.table({"file_name": list(texts), "file_text": list(texts.values())}))
+    )
 
 
 @pytest.fixture(params=["packed", "loose", "loose and read by line"])
@@ -74,8 +76,12 @@ def records(request, spark, tmp_path, tiny_ranges):
 
 
 def test_validation_finds_each_bad_record(records):
-    found = values_by(validate_csv_files(parse_records(records)), "file_name", "records", "bad_records", "first_bad_record")
-    assert {Path(name).stem: counts for name, counts in found.items()} == {name: file[1] for name, file in FILES.items()}
+    found = values_by(
+        validate_csv_files(parse_records(records)), "file_name", "records", "bad_records", "first_bad_record"
+    )
+    assert {Path(name).stem: counts for name, counts in found.items()} == {
+        name: file[1] for name, file in FILES.items()
+    }
 
 
 def test_load_takes_files_whole_and_replaces_the_table(spark, records, location):
@@ -97,7 +103,11 @@ def test_a_very_long_field_is_read_whole(spark):
 def typed_by_python(fields):
     """A record read without Spark; raises ValueError if it is malformed."""
     row = {name: text or None for name, text in zip(STAGING.names, fields, strict=True)}
-    for name, pattern, limit in [("quantity", "", 2**31), ("customer_id", "", 2**63), ("unit_price", r"(\.\d+)?", 10**8)]:
+    for name, pattern, limit in [
+        ("quantity", "", 2**31),
+        ("customer_id", "", 2**63),
+        ("unit_price", r"(\.\d+)?", 10**8),
+    ]:
         if row[name] is not None:
             if not re.fullmatch(rf"[+-]?\d+{pattern}", row[name], re.ASCII) or abs(Decimal(row[name])) >= limit:
                 raise ValueError(name)
@@ -121,7 +131,10 @@ def read_by_python(text):
 
 def test_sample_deliveries_are_read_as_the_csv_module_reads_them(spark, data_root):
     folder = data_root / "sf0.01"
-    files = {row["file_name"]: read_by_python(row["file_text"]) for row in pq.read_table(folder / "csv_files.parquet").to_pylist()}
+    files = {
+        row["file_name"]: read_by_python(row["file_text"])
+        for row in pq.read_table(folder / "csv_files.parquet").to_pylist()
+    }
     verdicts = ingest.validate_csv_files(spark, str(folder))
     assert values_by(verdicts, *verdicts.columns) == {
         name: (len(rows), rows.count(None), rows.index(None) + 1 if None in rows else None, None not in rows)
@@ -132,20 +145,46 @@ def test_sample_deliveries_are_read_as_the_csv_module_reads_them(spark, data_roo
 
 
 def test_export_loses_only_empty_strings_and_fractions_of_seconds(spark, location):
-    texts = [" a ", "  ", "\t", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "#a", "null", "É😀"]
-    texts += ["﻿a", "a\x00b", " ", "x" * 100_000]
+    texts = [
+        " a ",
+        "  ",
+        "\t",
+        "a,b",
+        '"',
+        '""',
+        'a"b',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "\r",
+        "#a",
+        "null",
+        "É😀",
+    ]
+    texts += ["\ufeffa", "a\x00b", "\u2028", "x" * 100_000]
     unchanged = [line(text, text, description=text, country=text, source_sheet=text) for text in texts]
     unchanged += [line(at=at) for at in ("2024-03-31 01:30", "0001-01-01", "1582-10-10", "9999-12-31 23:59:59")]
-    unchanged += [line(price="0.0001"), line(price="-99999999.9999", customer=2**63 - 1), *[dict.fromkeys(STAGING.names)] * 2]
+    unchanged += [
+        line(price="0.0001"),
+        line(price="-99999999.9999", customer=2**63 - 1),
+        *[dict.fromkeys(STAGING.names)] * 2,
+    ]
     lossy = line("", at="2024-01-15 10:00:00.999", description="")
     with settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
         export_staging_csv(staging_of(spark, [line("earlier")]), location)
         export_staging_csv(staging_of(spark, [*unchanged, lossy]), location)
-        assert_same_rows(rows_of(TableStore(spark, location).current().read(STAGING_CSV)), [*unchanged, line(None, description=None)])
+        assert_same_rows(
+            rows_of(TableStore(spark, location).current().read(STAGING_CSV)), [*unchanged, line(None, description=None)]
+        )
 
 
 def test_export_writes_plain_csv(spark, location):
-    export_staging_csv(staging_of(spark, [line(description='12" TRAY', country="", customer=700123)]).coalesce(1), location)
+    export_staging_csv(
+        staging_of(spark, [line(description='12" TRAY', country="", customer=700123)]).coalesce(1), location
+    )
     (folder,) = TableStore(spark, location).current().paths(STAGING_CSV)
     (file,) = Path(folder).glob("*.csv")
     assert file.read_text() == f'{HEADER}\n500001,10001,"12"" TRAY",1,2024-01-15 10:00:00,1.0000,700123,,S1\n'

@@ -23,7 +23,8 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def sales(folder):
-    columns = "full_date, year, year_month, region, product_category, stock_code, sale_invoice, known_customer, line_revenue"
+    attributes = "full_date, year, year_month, region, product_category, stock_code"
+    columns = f"{attributes}, sale_invoice, known_customer, line_revenue"
     return pd.DataFrame(sql_rows(folder, f"SELECT {columns} FROM ({statement('described_sales')})"))
 
 
@@ -44,7 +45,9 @@ def test_distinct_estimates_are_close(spark, folder, sales):
     exact = pd.concat(
         sales.assign(**dict.fromkeys(rolled_up, "all"))
         .groupby(by)
-        .agg(revenue=("line_revenue", "sum"), orders=("sale_invoice", "nunique"), customers=("known_customer", "nunique"))
+        .agg(
+            revenue=("line_revenue", "sum"), orders=("sale_invoice", "nunique"), customers=("known_customer", "nunique")
+        )
         for count in range(4)
         for rolled_up in combinations(by, count)
     ).sort_index()
@@ -72,7 +75,8 @@ def test_estimated_scores_are_near_the_ideal_and_equal_for_equal_values(spark, f
     merits = {"r_score": -found.recency_days, "f_score": found.frequency_orders, "m_score": found.monetary_revenue}
     for score, merit in merits.items():
         worse = (merit.rank(method="min") - 1) / len(found)
-        assert found[score].between(1 + np.floor(5 * (worse - 0.005)).clip(0, 4), 1 + np.floor(5 * (worse + 0.005)).clip(0, 4)).all()
+        lowest, highest = (1 + np.floor(5 * (worse + slack)).clip(0, 4) for slack in (-0.005, 0.005))
+        assert found[score].between(lowest, highest).all()
         assert found[score].groupby(merit).nunique().max() == 1
         assert found[score].groupby(merit).first().is_monotonic_increasing
 
@@ -132,7 +136,9 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, folder, purcha
     assert list(found.bought_later) == [offer in later for offer in offers]
     assert (found.groupby("customer_key").score.diff().dropna() <= 0).all()
 
-    best_sellers = list(before.groupby("stock_code").known_customer.nunique().sort_values(ascending=False, kind="stable").index)
+    best_sellers = list(
+        before.groupby("stock_code").known_customer.nunique().sort_values(ascending=False, kind="stable").index
+    )
     plain_hits = 0
     for customer in before.known_customer.unique():
         unowned = (code for code in best_sellers if (customer, code) not in owned)
@@ -161,7 +167,10 @@ def test_predictions_do_not_depend_on_the_held_out_days(spark, small_dir, monkey
     ("lines", "row_counts"),
     [
         ([], [0, 0, 0, 0, 0, 0, 0, 0]),
-        ([line(), line("2", "10005", customer=2), line("3", at="2024-12-01", customer=None)], [12, 1, 2, 2, 2, 2, 28, 2]),
+        (
+            [line(), line("2", "10005", customer=2), line("3", at="2024-12-01", customer=None)],
+            [12, 1, 2, 2, 2, 2, 28, 2],
+        ),
     ],
     ids=["no lines", "two equal customers"],
 )

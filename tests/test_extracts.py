@@ -24,7 +24,8 @@ CELLS = {
     },
     "InvoiceDate": {
         " 2024-02-29 23:59:59 ": datetime(2024, 2, 29, 23, 59, 59), "2023-02-29 10:00:00": FAULTY,
-        "2024-01-15 24:00:00": FAULTY, "2024-01-15 10:00:60": FAULTY, "2024-1-15 10:00:00": FAULTY, "2024-01-15": FAULTY,
+        "2024-01-15 24:00:00": FAULTY, "2024-01-15 10:00:60": FAULTY, "2024-1-15 10:00:00": FAULTY,
+        "2024-01-15": FAULTY,
     },
 }
 
@@ -39,7 +40,10 @@ def test_cells_are_typed_or_named_as_faulty(spark):
         column = SHEET_HEADERS[header]
         for text, value in cases.items():
             rows.append(PLAIN | {header: text})
-            expected.append(line() | ({column: None, "bad_fields": column} if value is FAULTY else {column: value, "bad_fields": None}))
+            expected.append(
+                line()
+                | ({column: None, "bad_fields": column} if value is FAULTY else {column: value, "bad_fields": None})
+            )
     assert_same_rows(rows_of(union_extracts({"S1": extract_of(spark, rows)})), expected)
 
 

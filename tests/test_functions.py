@@ -30,7 +30,9 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
     just_below_half = ("4999999999999999.9999", "1000000000000000000")
     pairs += [("0.01", "2"), ("-0.01", "2"), ("0", "5"), just_below_half]
     exact = [Fraction(a) / Fraction(b) for a, b in pairs]
-    assert evaluate(spark, pairs, quotient, percent) == [(to_hundredths(value), to_hundredths(value * 100)) for value in exact]
+    assert evaluate(spark, pairs, quotient, percent) == [
+        (to_hundredths(value), to_hundredths(value * 100)) for value in exact
+    ]
 
 
 def test_a_null_operand_or_zero_divisor_gives_null(spark):

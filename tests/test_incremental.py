@@ -32,14 +32,19 @@ def test_batch_boundaries_and_order_do_not_matter(spark, tmp_path, location, tin
 
 
 def test_only_touched_months_are_rewritten_and_restated(spark, location):
-    january, february, march = line("1", at="2024-01-10"), line("2", at="2024-02-10", customer=2), line("3", at="2024-03-10")
+    january, february, march = line("1", at="2024-01-10"), line("2", at="2024-02-10", customer=2), line(
+        "3", at="2024-03-10"
+    )
     initial = merge.start_fact(staging_of(spark, [january, february, march]), location)
     merge.restate_months(spark, location)
 
     withdrawal = staging_of(spark, [january | {"country": None, "source_sheet": "S0"}])
     merge.merge_batch(withdrawal, location)
     assert values_by(fact_at(spark, location), "invoice_no", "is_first_order") == {"2": True, "3": True}
-    assert values_by(merge.restate_months(spark, location), "year_month", "new_customers") == {"2024-02": 1, "2024-03": 1}
+    assert values_by(merge.restate_months(spark, location), "year_month", "new_customers") == {
+        "2024-02": 1,
+        "2024-03": 1,
+    }
     merged = TableStore(spark, location).current()
     assert merged.paths(merge.LINES, ["2024-02"]) == initial.paths(merge.LINES, ["2024-02"])
 
@@ -71,10 +76,15 @@ def test_votes_add_up_once_and_keys_stay(spark, location):
 
     def apply(number):
         batch = staging_of(spark, batches[number])
-        products = values_by(upsert.upsert_dim_product(batch, number, location), "product_key", "stock_code", "product_category")
+        products = values_by(
+            upsert.upsert_dim_product(batch, number, location), "product_key", "stock_code", "product_category"
+        )
         return products, values_by(upsert.upsert_dim_customer(batch, number, location), "customer_key", "home_country")
 
     kitchen, home = "Kitchen & Dining", "United Kingdom"
     apply(1)
     assert apply(2) == apply(2) == ({1: ("50000", kitchen), 2: ("40000", kitchen)}, {-1: None, 1: home, 2: home})
-    assert apply(3) == ({1: ("50000", "Christmas"), 2: ("40000", kitchen), 3: ("30000", kitchen)}, {-1: None, 1: "France", 2: home})
+    assert apply(3) == (
+        {1: ("50000", "Christmas"), 2: ("40000", kitchen), 3: ("30000", kitchen)},
+        {-1: None, 1: "France", 2: home},
+    )

@@ -23,7 +23,12 @@ def baskets():
 
 @pytest.fixture(scope="module")
 def warehouse(spark, baskets):
-    sales = [line(str(number), code, quantity) for number, codes in enumerate(baskets) for code in codes for quantity in (1, 2)]
+    sales = [
+        line(str(number), code, quantity)
+        for number, codes in enumerate(baskets)
+        for code in codes
+        for quantity in (1, 2)
+    ]
     return warehouse_from(spark, sales + [line("C1", code, -1) for code in CODES])
 
 
@@ -34,7 +39,9 @@ def sets_in(baskets, sizes, min_baskets):
 
 @pytest.mark.parametrize(("min_baskets", "block_products"), [(1, 2), (7, 3), (7, 256)])
 def test_pairs_are_exact_when_large_baskets_are_cut_or_set_aside(warehouse, baskets, min_baskets, block_products):
-    pairs = basket_pairs(warehouse, min_baskets, block_products).selectExpr("code_a || '|' || code_b AS pair", "baskets_both")
+    pairs = basket_pairs(warehouse, min_baskets, block_products).selectExpr(
+        "code_a || '|' || code_b AS pair", "baskets_both"
+    )
     assert values_by(pairs, "pair", "baskets_both") == sets_in(baskets, [2], min_baskets)
 
 
@@ -48,11 +55,15 @@ def test_long_chains_and_hubs_are_connected_in_few_passes(spark, monkeypatch):
     nodes = list(range(1_500))
     random.Random(5).shuffle(nodes)
     groups = [nodes[:500], sorted(nodes[500:1_000]), nodes[1_000:]]
-    links = [pair for chain in groups[:2] for pair in zip(chain, chain[1:])] + [(groups[2][0], node) for node in groups[2]]
+    links = [pair for chain in groups[:2] for pair in zip(chain, chain[1:])] + [
+        (groups[2][0], node) for node in groups[2]
+    ]
     passes, store = [], components.materialise
     monkeypatch.setattr(components, "materialise", lambda *arguments: passes.append(1) or store(*arguments))
     found = components.connected_components(spark.createDataFrame(pa.table(list(map(list, zip(*links))), ["a", "b"])))
-    assert values_by(found, "node", "root") == {node: min(group) for group in groups for node in group if node != min(group)}
+    assert values_by(found, "node", "root") == {
+        node: min(group) for group in groups for node in group if node != min(group)
+    }
     assert len(passes) <= 15
 
 
@@ -61,7 +72,9 @@ def test_long_chains_and_hubs_are_connected_in_few_passes(spark, monkeypatch):
 def test_rules_match_alike_inline_and_by_join(spark, max_inline, last_keyword):
     keywords = ["café noir", "café", ".*", " set", "ß", "a long keyword", "RED", "red", last_keyword]
     texts = ["CAFÉ", "café noir", "A.*B", "TEA SET", "SET", "GLASS", "a long keywor", "x" * 3_000 + "Red", "r", None]
-    rules = spark.createDataFrame(pa.table({"rule_id": range(len(keywords)), "category": keywords, "keyword": keywords}))
+    rules = spark.createDataFrame(
+        pa.table({"rule_id": range(len(keywords)), "category": keywords, "keyword": keywords})
+    )
     products = spark.createDataFrame(pa.table({"stock_code": range(len(texts)), "description": texts}))
     expected = {
         code: next((rule for rule, keyword in enumerate(keywords) if text and keyword.upper() in text.upper()), None)

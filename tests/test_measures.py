@@ -71,7 +71,9 @@ def figures_in_python(folder, by, filters):
     first_day, cutoff = min(row["full_date"] for row in calendar), max(row["full_date"] for row in lines)
 
     def under(rows, names):
-        return grouped(rows, [name for name in by if name in names], {name: filters[name] for name in filters if name in names})
+        return grouped(
+            rows, [name for name in by if name in names], {name: filters[name] for name in filters if name in names}
+        )
 
     periods = {key: {row["full_date"] for row in rows} for key, rows in under(calendar, DATE_ATTRIBUTES).items()}
     selected = set().union(*periods.values())
@@ -86,11 +88,15 @@ def figures_in_python(folder, by, filters):
             return sum_of(dated(lambda day: day.year == last.year and day <= last))
 
         def trailing_mean(count):
-            return float(sum_of(dated(lambda day: end - count * DAY < day <= end)) or 0) / min(count, (end - first_day).days + 1)
+            return float(sum_of(dated(lambda day: end - count * DAY < day <= end)) or 0) / min(
+                count, (end - first_day).days + 1
+            )
 
         end, own = max(days), dated(days.__contains__)
         day_limit = cutoff.day if end + relativedelta(day=31) > cutoff else 31
-        months = [sum_of(rows) for rows in grouped(dated(lambda day: quarter_ago < day <= end), ["year_month"], {}).values()]
+        months = [
+            sum_of(rows) for rows in grouped(dated(lambda day: quarter_ago < day <= end), ["year_month"], {}).values()
+        ]
         rivals = {sum_of(rows) for rows in grouped(own, ["description"], {}).values()}
         return {
             "net_revenue": sum_of(own),
@@ -112,7 +118,9 @@ def figures_in_python(folder, by, filters):
             "revenue_ytd": year_to(end),
             "revenue_ytd_ly": year_to(max(last_year)),
             "running_total_revenue": sum_of(dated(lambda day: day in selected and day <= end)),
-            "total_revenue": sum_of(dated(days.__contains__, totals[tuple(item for item in group if item[0] in in_total)])),
+            "total_revenue": sum_of(
+                dated(days.__contains__, totals[tuple(item for item in group if item[0] in in_total)])
+            ),
             "product_revenue_rank": 1 + sum(rival > sum_of(own) for rival in rivals) if own else None,
         }
 
@@ -150,7 +158,9 @@ def test_every_listed_measure_can_be_evaluated_at_once(spark, small_dir):
 def test_customer_and_cohort_measures_follow_only_their_own_attributes(warehouse):
     measures = ["customer_lifetime_value", "avg_retention_pct"]
     value, retention = evaluate_measures(warehouse, measures).first()
-    by_region = evaluate_measures(warehouse, measures, ["region"], {"year": 2023, "product_category": "Kitchen & Dining"})
+    by_region = evaluate_measures(
+        warehouse, measures, ["region"], {"year": 2023, "product_category": "Kitchen & Dining"}
+    )
     assert set(values_by(by_region, "region", *measures).values()) == {(value, retention)}
     by_segment = values_by(evaluate_measures(warehouse, measures[:1], ["rfm_segment"]), "rfm_segment", measures[0])
     assert sum(by_segment.values()) == value
@@ -174,7 +184,11 @@ def test_a_rollup_equals_the_levels_evaluated_one_by_one(warehouse):
 
 @pytest.mark.parametrize(
     ("measures", "by", "message"),
-    [(["profit"], [], "Unknown measure"), (["net_revenue"], ["colour"], "colour"), (["net_revenue"], ["cohort_month"], "Cohorts")],
+    [
+        (["profit"], [], "Unknown measure"),
+        (["net_revenue"], ["colour"], "colour"),
+        (["net_revenue"], ["cohort_month"], "Cohorts"),
+    ],
 )
 def test_requests_that_make_no_sense_are_refused(warehouse, measures, by, message):
     with pytest.raises(ValueError, match=message):

@@ -42,7 +42,12 @@ def ranges(request, monkeypatch):
 
 
 def test_numbers_and_sums_overall_and_within_groups(table, rows):
-    totals = {"place": Running(), "in_group": Running(within=1), "sum": Running("value"), "group_sum": Running("value", 1)}
+    totals = {
+        "place": Running(),
+        "in_group": Running(within=1),
+        "sum": Running("value"),
+        "group_sum": Running("value", 1),
+    }
     expected, counts, sums = {}, Counter(), Counter()
     for row in sorted(rows, key=lambda row: (row["group"] is not None, row["group"], row["value"], row["id"])):
         counts[row["group"]] += 1
@@ -55,7 +60,11 @@ def test_numbers_and_sums_overall_and_within_groups(table, rows):
 def test_ranks_with_and_without_gaps(table, rows, within):
     gapped, dense = {}, {}
     for row in rows:
-        higher = [other["value"] for other in rows if other["value"] > row["value"] and (not within or other["group"] == row["group"])]
+        higher = [
+            other["value"]
+            for other in rows
+            if other["value"] > row["value"] and (not within or other["group"] == row["group"])
+        ]
         gapped[row["id"]], dense[row["id"]] = 1 + len(higher), 1 + len(set(higher))
     assert values_by(rank_descending(table, "value", "id", "rank", within), "id", "rank") == gapped
     assert values_by(dense_rank_descending(table, "value", "rank", within), "id", "rank") == dense

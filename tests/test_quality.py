@@ -20,7 +20,11 @@ def failed_checks(report):
 
 
 def violations(report):
-    return {f"{row.table_name}.{row.column_name} {row.kind}": row.violations for row in report.collect() if row.status == "FAIL"}
+    return {
+        f"{row.table_name}.{row.column_name} {row.kind}": row.violations
+        for row in report.collect()
+        if row.status == "FAIL"
+    }
 
 
 def on_first_line(column, value):
@@ -36,16 +40,41 @@ def test_a_sound_warehouse_passes(warehouse):
 
 DAMAGE = {
     "lost ledger": ("fact_sales_exclusions", lambda ledger: ledger.limit(0), {1: 1}, {}),
-    "doubled line": ("fact_sales", lambda fact: fact.union(fact.where("sale_key = 1")), {1: -1, 2: 1}, {"fact_sales.sale_key unique": 1}),
-    "lost day": ("dim_date", lambda days: days.where("date_key != 20231205"), {3: 1, 10: 1}, {"fact_sales.date_key foreign_key": 1}),
+    "doubled line": (
+        "fact_sales",
+        lambda fact: fact.union(fact.where("sale_key = 1")),
+        {1: -1, 2: 1},
+        {"fact_sales.sale_key unique": 1},
+    ),
+    "lost day": (
+        "dim_date",
+        lambda days: days.where("date_key != 20231205"),
+        {3: 1, 10: 1},
+        {"fact_sales.date_key foreign_key": 1},
+    ),
     "gap in trade": ("fact_sales", on_first_line("invoice_ts", "invoice_ts - INTERVAL 2 MONTHS"), {4: 2}, {}),
     "altered revenue": ("fact_sales", on_first_line("line_revenue", "line_revenue + 0.0002"), {5: 1}, {}),
     "service line": ("fact_sales", on_first_line("product_key", 3), {6: 1}, {}),
-    "lost guest": ("dim_customer", lambda rows: rows.where("is_known_customer"), {7: 1, 10: 1}, {"fact_sales.customer_key foreign_key": 1}),
-    "null key": ("fact_sales", on_first_line("country_key", "NULL"), {8: 1, 10: 1}, {"fact_sales.country_key not_null": 1}),
+    "lost guest": (
+        "dim_customer",
+        lambda rows: rows.where("is_known_customer"),
+        {7: 1, 10: 1},
+        {"fact_sales.customer_key foreign_key": 1},
+    ),
+    "null key": (
+        "fact_sales",
+        on_first_line("country_key", "NULL"),
+        {8: 1, 10: 1},
+        {"fact_sales.country_key not_null": 1},
+    ),
     "no returns": ("fact_sales", lambda fact: fact.withColumn("is_return", F.lit(False)), {9: None}, {}),
     "one year": ("fact_sales", on_first_line("invoice_ts", "invoice_ts + INTERVAL 1 MONTH"), {11: 1}, {}),
-    "doubled products": ("dim_product", lambda rows: rows.union(rows), {}, {"dim_product.product_key unique": 3, "dim_product.stock_code unique": 3}),
+    "doubled products": (
+        "dim_product",
+        lambda rows: rows.union(rows),
+        {},
+        {"dim_product.product_key unique": 3, "dim_product.stock_code unique": 3},
+    ),
     "lost country": (
         "dim_country",
         lambda rows: rows.where("NOT is_domestic"),
@@ -65,7 +94,9 @@ def test_damage_is_found(warehouse, table, damage, failed, violated):
 def test_the_gate_names_every_failure(spark):
     no_country, other_customer = line("5", country=None), sound_lines()[0] | {"customer_id": 7}
     barely_too_many_returns = line("C6", quantity=-1, price="10.5001")
-    report = quality.data_quality_report(warehouse_from(spark, [*sound_lines(), no_country, other_customer, barely_too_many_returns]))
+    report = quality.data_quality_report(
+        warehouse_from(spark, [*sound_lines(), no_country, other_customer, barely_too_many_returns])
+    )
     assert failed_checks(report) == {1: 1, 2: 1, 9: Decimal("25.00")}
     with pytest.raises(quality.QualityGateError, match="fails 3 of") as raised:
         quality.quality_gate(report)

@@ -71,20 +71,37 @@ def test_every_row_is_in_the_fact_or_the_ledger(warehouse):
 
 
 def test_headline_figures(warehouse):
-    assert tuple(sales.kpi_summary(warehouse).first()) == (120, 4, 1, 2, 3, 35, 30, 4, date(2009, 12, 1), date(2011, 12, 9))
+    assert tuple(sales.kpi_summary(warehouse).first()) == (
+        120,
+        4,
+        1,
+        2,
+        3,
+        35,
+        30,
+        4,
+        date(2009, 12, 1),
+        date(2011, 12, 9),
+    )
 
 
 def test_the_monthly_view_looks_back_by_rows_and_measures_by_calendar(warehouse):
-    months = values_by(sales.monthly_sales(warehouse), "year_month", "net_revenue", "prev_month_revenue", "yoy_growth_pct")
+    months = values_by(
+        sales.monthly_sales(warehouse), "year_month", "net_revenue", "prev_month_revenue", "yoy_growth_pct"
+    )
     assert months == {"2009-12": (45, None, None), "2010-12": (45, 45, None), "2011-12": (30, 45, None)}
-    growth = evaluate_measures(warehouse, ["revenue_yoy_pct", "revenue_yoy_like_for_like"], filters={"year_month": "2011-12"})
+    growth = evaluate_measures(
+        warehouse, ["revenue_yoy_pct", "revenue_yoy_like_for_like"], filters={"year_month": "2011-12"}
+    )
     assert tuple(growth.first()) == pytest.approx((-1 / 3, 0.5))
 
 
 def test_the_daily_view_starts_at_the_first_sale_and_measures_in_january(warehouse):
     first_day = date(2009, 12, 1)
     assert values_by(sales.daily_sales(warehouse), "full_date", "revenue_7d_moving_avg")[first_day] == 45
-    assert evaluate_measures(warehouse, ["revenue_7d_moving_avg"], filters={"full_date": first_day}).first()[0] == 45 / 7
+    assert (
+        evaluate_measures(warehouse, ["revenue_7d_moving_avg"], filters={"full_date": first_day}).first()[0] == 45 / 7
+    )
 
 
 def test_the_product_that_crosses_a_threshold_keeps_the_better_class(warehouse):
@@ -112,7 +129,12 @@ def test_an_excluded_last_row_completes_its_month(spark):
 
 
 def test_description_ties_go_to_the_longest_then_the_lowest(spark):
-    spellings = {"10001": ["B", "AA"], "10002": ["b", "B", "c"], "10003": ["😀", "zz"], "10004": [" ", None, None, " X "]}
+    spellings = {
+        "10001": ["B", "AA"],
+        "10002": ["b", "B", "c"],
+        "10003": ["😀", "zz"],
+        "10004": [" ", None, None, " X "],
+    }
     rows = [line(code=code, description=text) for code, texts in spellings.items() for text in texts]
     products = dim_product(description_votes(staging_of(spark, rows)))
     assert values_by(products, "product_key", "description") == {1: "AA", 2: "B", 3: "zz", 4: "X"}
@@ -128,7 +150,12 @@ def test_a_zero_total_gives_no_shares_and_ties_share_a_rank(spark):
 
 
 def test_another_shop_brings_its_own_rules(spark):
-    rules = Rules(product_code_pattern="^SKU-", credit_note_prefix="R", domestic_country="France", category_keywords={"Red": ["red "]})
+    rules = Rules(
+        product_code_pattern="^SKU-",
+        credit_note_prefix="R",
+        domestic_country="France",
+        category_keywords={"Red": ["red "]},
+    )
     warehouse = warehouse_from(spark, [line("r1", "sku-1", country="France"), line("C1", "SKU-1"), line()], rules=rules)
     groups = evaluate_measures(warehouse, ["net_revenue"], ["is_domestic", "is_return", "product_category"])
     assert values_by(groups, *groups.columns) == {True: (True, "Red", 1), False: (False, "Red", 1)}

@@ -83,12 +83,17 @@ def test_appended_parts_are_compacted(spark, location, monkeypatch):
 
 
 def session_like(master, folder):
-    return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    return SimpleNamespace(
+        conf={"spark.checkpoint.dir": folder},
+        sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
+    )
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert shared_folder(session_like("yarn", "hdfs:///checkpoints")) == "hdfs:///checkpoints"
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialise(spark.range(3), "ids").inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in path for path in materialise(spark.range(3), "ids").inputFiles()
+    )
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

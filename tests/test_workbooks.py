@@ -57,7 +57,9 @@ def test_cells_become_staging_values(spark, location):
     reordered = [["Note", *reversed(HEADERS), "Price"], ["x", *reversed(PLAIN[1]), "not the first"]]
     files = {
         "numbers": workbook({"S1": sheet_of([line(at="2024-01-15 09:59:59.6", price="1.23455") | cells])}),
-        "shared": workbook({"A": sheet_of([line(" c1 ", description="<É>\n", country="")]), "B": reordered}, shared=True),
+        "shared": workbook(
+            {"A": sheet_of([line(" c1 ", description="<É>\n", country="")]), "B": reordered}, shared=True
+        ),
         "1904": workbook({"S1": sheet_of([line() | {"invoice_ts": 1.5}])}, properties='<workbookPr date1904="1"/>'),
         "refused": with_cell(quantity="a dozen"),
     }
@@ -69,7 +71,9 @@ def test_cells_become_staging_values(spark, location):
     ]
     assert_same_rows(rows_of(flatten_workbooks(files_of(spark, files), location)), expected)
     stored = TableStore(spark, location).current()
-    assert_same_rows(rows_of(stored.read(STAGING_CSV)), [{name: row[name] for name in STAGING.names} for row in expected])
+    assert_same_rows(
+        rows_of(stored.read(STAGING_CSV)), [{name: row[name] for name in STAGING.names} for row in expected]
+    )
     assert values_by(stored.read(REFUSED_FILES), "file_name", "status") == {"refused": "bad_value"}
 
 

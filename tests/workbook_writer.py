@@ -34,11 +34,15 @@ def workbook(sheets, shared=False, properties="", leave_out=()):
         return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
 
     def row(number, values):
-        cells = [cell(f"{column}{number}", value) for column, value in zip(ascii_uppercase, values) if value is not None]
+        cells = [
+            cell(f"{column}{number}", value) for column, value in zip(ascii_uppercase, values) if value is not None
+        ]
         return f'<row r="{number}">{"".join(cells)}</row>' if values else ""
 
     def links(targets):
-        entries = [f'<Relationship Id="{path}" Type="{LINK}/{kind}" Target="{path}"/>' for path, kind in targets.items()]
+        entries = [
+            f'<Relationship Id="{path}" Type="{LINK}/{kind}" Target="{path}"/>' for path, kind in targets.items()
+        ]
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     paths = {name: f"worksheets/sheet{number}.xml" for number, name in enumerate(sheets)}
@@ -47,10 +51,13 @@ def workbook(sheets, shared=False, properties="", leave_out=()):
         content = "".join(row(number, values) for number, values in enumerate(rows, start=1))
         parts[f"xl/{paths[name]}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{content}</sheetData></worksheet>'
     listed = "".join(f'<sheet name="{name}" r:id="{path}"/>' for name, path in paths.items())
+    book = f"{properties}<sheets>{listed}</sheets>"
     parts |= {
         "_rels/.rels": links({"/xl/workbook.xml": "officeDocument"}),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINK}">{properties}<sheets>{listed}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(dict.fromkeys(paths.values(), "worksheet") | {"strings.xml": "sharedStrings"}),
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINK}">{book}</workbook>',
+        "xl/_rels/workbook.xml.rels": links(
+            dict.fromkeys(paths.values(), "worksheet") | {"strings.xml": "sharedStrings"}
+        ),
         "xl/strings.xml": f'<sst xmlns="{MAIN}">{"".join(f"<si><t>{escape(text)}</t></si>" for text in strings)}</sst>',
     }
     buffer = io.BytesIO()
