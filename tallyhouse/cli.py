@@ -21,7 +21,7 @@ from tallyhouse.plans.storage import open_warehouse, register_tables, rules_of
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_records import delivered_records
-from tallyhouse.sources.store import TableStore, superseded_folders
+from tallyhouse.sources.store import NotStoredError, TableStore, superseded_folders
 from tallyhouse.streaming import feed, tables
 
 STREAMING_JOBS = {
@@ -117,6 +117,7 @@ def _rules_file(path: str) -> Rules:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores, not on a cluster")
+    parser.add_argument("--memory", default="4g", help="the heap to go with --cores (default: %(default)s)")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
     for action in (_build, _resume, _check, _refresh, _register, _superseded, _blockers, _sql, _measures, _stream):
@@ -147,13 +148,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status: 1 if a build step or a check failed."""
+    """Run one command, and return the exit status: 1 if a step or a check failed, or there is no warehouse."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    settings = {"spark.driver.memory": options.memory} if options.cores else {}
     try:
-        options.action(SparkSession.getActiveSession() or create_session(options.cores), options)
-    except (build.BuildError, QualityGateError, ConstraintError) as error:
+        options.action(SparkSession.getActiveSession() or create_session(options.cores, settings), options)
+    except (build.BuildError, QualityGateError, ConstraintError, NotStoredError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

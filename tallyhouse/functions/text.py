@@ -20,6 +20,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def mentions_any(text: Column | str, keywords: Iterable[str]) -> Column:
     """Whether one of the literal keywords occurs anywhere in the text, in any case."""
     patterns = [re.escape(keyword.upper()) for keyword in keywords]

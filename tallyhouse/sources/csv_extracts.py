@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import INTEGER, PLAIN_DECIMAL, TIME, parse
-from tallyhouse.functions.text import null_if_empty
+from tallyhouse.functions.text import null_if_empty, occurrences
 from tallyhouse.schemas import STAGING
-from tallyhouse.sources.csv_records import quote_count
 from tallyhouse.sources.store import Draft
 
 # For writing and for reading back: doubled quotes, untrimmed text, line breaks inside quotes.
@@ -52,7 +51,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     counts as a bad first record.
     """
     fields = F.when(F.col("quotes") == 0, F.split("record", ",")).when(F.col("quotes") % 2 == 0, _quoted_fields())
-    raw = records.withColumn("quotes", quote_count("record")).withColumn("fields", fields).select(
+    split = records.withColumn("quotes", occurrences("record", '"')).withColumn("fields", fields)
+    raw = split.select(
         "file_name",
         F.expr("bigint(greatest(record_no, quotes % 2)) AS record_no"),
         F.array_size("fields").alias("field_count"),

@@ -1,14 +1,15 @@
 """Cutting delivered CSV files into numbered records. A line break ends a record only outside quotes.
 
-Every function here gives `file_name`, `record_no` and `record`. The header is number 0, and even an empty
+The public functions give `file_name`, `record_no` and `record`. The header is number 0, and even an empty
 file has one. After an unclosed quote no further record starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import occurrences
 from tallyhouse.operators.combine import splittable, spread, stack
 from tallyhouse.operators.ordering import Running, running_totals
 from tallyhouse.sources.scratch import materialise
@@ -16,16 +17,13 @@ from tallyhouse.sources.tables import INPUT_SCHEMAS, is_packed, scan_files, whol
 
 LARGE_FILE_BYTES = 16 << 20
 LARGE_TEXT_BYTES = 1 << 20
+CHUNK_LINES = 8_192
 
+_CHUNK_ORDER = ["file_name", "piece", "chunk"]
 # Possessive repeats keep matching linear and off the stack, however long a record is.
 _RECORD = r'(?:\A|(?!\z))((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)*+)(?:\r?\n|\z)'
 
 
-def quote_count(text: str) -> Column:
-    """How many double quotes a column holds."""
-    return F.expr(f"""octet_length({text}) - octet_length(replace({text}, '"'))""")
-
-
 def delivered_records(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The records of the .csv files under a folder, or in a Parquet table into which the files were packed."""
     if is_packed(path):
@@ -35,7 +33,8 @@ def delivered_records(spark: SparkSession, path: str, large_file_bytes: int = LA
     if files.where(is_large).isEmpty():
         return small
     lines = scan_files(spark, path, "*.csv", "text", lineSep="\n")
-    return stack([small, _join_lines(lines.where(F.col("_metadata.file_size") > large_file_bytes))])
+    chunks = materialise(_chunks(lines.where(F.col("_metadata.file_size") > large_file_bytes)), "csv-chunks")
+    return stack([small, _cut_chunks(chunks)])
 
 
 def packed_records(files: DataFrame) -> DataFrame:
@@ -49,35 +48,59 @@ def _cut_texts(files: DataFrame) -> DataFrame:
     return files.select("file_name", F.posexplode(records).alias("record_no", "record"))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The records of files that are read line by line, in as many pieces as their size calls for.
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines, as any number of tasks read them, each with what its neighbours must know.
 
-    A task can't tell by itself whether its piece begins inside quotes. A running count of the quotes over the
-    whole file can: a line starts a record exactly if the count before it is even.
+    `free_breaks` are the line breaks outside quotes if the chunk begins outside; otherwise the others are.
     """
-    order = ["file_name", "piece", "place"]
-    lines = lines.select(
+    numbered = lines.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("record"),
-        quote_count("value").alias("quotes"),
+        "value",
     )
-    counted = running_totals(materialise(lines, "csv-lines"), order, {"quotes_so_far": Running("quotes", within=1)})
-    marked = materialise(counted.withColumn("starts", F.expr("int((quotes_so_far - quotes) % 2 = 0)")), "csv-lines")
-    numbered = running_totals(marked, order, {"started": Running("starts", within=1)})
-
-    # The record of an unclosed quote runs to the end of its file. Its first line is enough to show the fault.
-    unclosed = marked.groupBy("file_name").agg(
-        F.sum("starts").alias("started"), F.expr("sum(quotes) % 2 = 1 AS is_unclosed")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    chunks = numbered.groupBy("file_name", "piece", F.expr(f"place div {CHUNK_LINES} AS chunk")).agg(
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"), F.count("*").alias("breaks")
+    )
+    unquoted = F.regexp_replace("text", '"[^"]*+"?', "")
+    return chunks.withColumns({"quotes": occurrences("text", '"'), "free_breaks": occurrences(unquoted, "\n")})
+
+
+def _placements(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk begins and ends inside quotes, and how many records end before it and by its end."""
+    counted = running_totals(chunks.drop("text"), _CHUNK_ORDER, {"quotes_by_end": Running("quotes", within=1)})
+    states = counted.selectExpr(
+        *_CHUNK_ORDER,
+        "(quotes_by_end - quotes) % 2 = 1 AS begins_inside",
+        "quotes_by_end % 2 = 1 AS ends_inside",
+        "if(begins_inside, breaks - free_breaks, free_breaks) AS records",
     )
-    numbered = numbered.join(splittable(unclosed.where("is_unclosed")), ["file_name", "started"], "left")
-    stands_alone = F.expr("starts = 1 AND (quotes % 2 = 0 OR is_unclosed IS NOT NULL)")
-    joined = (
-        numbered.where(~stands_alone & F.isnull("is_unclosed"))
-        .groupBy("file_name", "started")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(piece, place, record))).record, '\\n') AS record"))
+    totals = {"records_by_end": Running("records", within=1)}
+    return materialise(running_totals(materialise(states, "csv-states"), _CHUNK_ORDER, totals), "csv-placements")
+
+
+def _cut_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut every chunk by itself, and mend the few records that run from one chunk into the next."""
+    placements = _placements(chunks)
+    text = F.when(F.col("begins_inside"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+    cuts = (
+        chunks.join(placements, _CHUNK_ORDER)
+        .select(*placements.columns, F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("place", "record"))
+        .withColumn("record_no", F.expr("records_by_end - records + place"))
     )
-    return stack([numbered.where(stands_alone), joined]).select(
-        "file_name", F.expr("started - 1 AS record_no"), F.regexp_replace("record", r"\r\z", "").alias("record")
+    continues, breaks_off = F.expr("begins_inside AND place = 0"), F.expr("ends_inside AND place = records")
+    fragment = F.when(continues, F.substr("record", F.lit(2))).otherwise(F.col("record")).alias("fragment")
+
+    # The record of an unclosed quote runs to the end of its file. Its first fragment is enough to show the fault.
+    unclosed = placements.groupBy("file_name").agg(F.max("records_by_end").alias("unclosed_no"))
+    mended = (
+        cuts.where("begins_inside OR ends_inside")
+        .where(continues | breaks_off)
+        .join(splittable(unclosed), "file_name")
+        .where(~continues | (F.col("record_no") != F.col("unclosed_no")))
+        .groupBy("file_name", "record_no")
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "chunk", fragment))).alias("fragments"))
+        .withColumn("record", F.array_join("fragments.fragment", ""))
     )
+    return stack([cuts.where(~continues & ~breaks_off), mended]).select("file_name", "record_no", "record")

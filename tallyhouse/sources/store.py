@@ -29,6 +29,10 @@ WHOLE = "all"
 MAX_FOLDERS_PER_PART = 16
 
 
+class NotStoredError(LookupError):
+    """A location doesn't hold what was asked for."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
@@ -55,7 +59,7 @@ class Version:
     def parts(self, name: str) -> dict[str, list[str]]:
         """The table's folders, relative to the root, by the part (such as a month) that they hold."""
         if name not in self:
-            raise LookupError(f"No table {name} is stored at {self.root}")
+            raise NotStoredError(f"No table {name} is stored at {self.root}")
         return self.tables[name]["parts"]
 
     def paths(self, name: str, parts: Iterable[str] | None = None) -> list[str]:

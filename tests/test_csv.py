@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -14,6 +15,7 @@ import pytest
 from tallyhouse.plans.ingest import REFUSED_FILES, STAGING_CSV, export_staging_csv, load_staging_csv
 from tallyhouse.queries import ingest
 from tallyhouse.schemas import STAGING
+from tallyhouse.sources import csv_records
 from tallyhouse.sources.csv_extracts import parse_records, validate_csv_files
 from tallyhouse.sources.csv_records import delivered_records, packed_records
 from tallyhouse.sources.store import TableStore
@@ -64,7 +66,8 @@ def packed(spark, texts):
 
 
 @pytest.fixture(params=["packed", "loose", "loose and read by line"])
-def records(request, spark, tmp_path, tiny_ranges):
+def records(request, spark, tmp_path, tiny_ranges, monkeypatch):
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 1)
     texts = {f"{name}.csv": text for name, (text, _) in FILES.items()}
     if request.param == "packed":
         return packed(spark, texts)
@@ -94,6 +97,18 @@ def test_load_takes_files_whole_and_replaces_the_table(spark, records, location)
     assert values_by(stored.read("staging_profile"), "source_sheet", "rows_loaded") == {"S1": 5, None: 1}
 
 
+def test_chunks_give_the_same_records_as_whole_files(spark, tmp_path, monkeypatch):
+    draw = random.Random(8)
+    for number in range(20):
+        scrambled = "".join(draw.choices(["a", "é", ",", "\n", "\n", "\r\n", '"'], k=300))
+        (tmp_path / f"{number}.csv").write_bytes((scrambled + '"' * (scrambled.count('"') % 2)).encode())
+    whole = rows_of(delivered_records(spark, str(tmp_path)))
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 5)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        in_chunks = delivered_records(spark, str(tmp_path), large_file_bytes=0)
+    assert_same_rows(rows_of(in_chunks), whole)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     description = 'a "b",\n' * 200_000
     text = text_of(record(description='"' + description.replace('"', '""') + '"'))
