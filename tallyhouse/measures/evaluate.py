@@ -107,7 +107,7 @@ def drill(
         return levels.select("depth", *hierarchy, *map(name_of, measures))
 
     names = sorted(figures - {TOTAL_REVENUE} | {"net_revenue"})
-    table = blank_zero_counts(sales_totals(warehouse, hierarchy, names, filters, rollup=True))
+    table = _blank_zero_counts(sales_totals(warehouse, hierarchy, names, filters, rollup=True))
     if TOTAL_REVENUE in figures:
         table = _with_total_revenue(warehouse, table, hierarchy, filters)
     has_value = " OR ".join(f"`{name_of(measure)}` IS NOT NULL" for measure in measures)
@@ -119,7 +119,7 @@ def measure_columns(measures: Sequence[Measure]) -> list[Column]:
     return [value_of(measure).alias(name_of(measure)) for measure in measures]
 
 
-def blank_zero_counts(totals: DataFrame) -> DataFrame:
+def _blank_zero_counts(totals: DataFrame) -> DataFrame:
     """Turn line totals into measures, for which a count of nothing is null."""
     return totals.withColumns({name: F.nullifzero(name) for name in totals.columns if name in COUNTS})
 
@@ -145,12 +145,12 @@ def _sales_figures(warehouse: Warehouse, figures: set[str], by: Sequence[str], f
     """The figures of each group's own lines, and those that look back in time."""
     own = [name for name in LINE_TOTALS if name in figures]
     if figures.isdisjoint(TIME_FIGURES):
-        return blank_zero_counts(sales_totals(warehouse, by, own, filters))
+        return _blank_zero_counts(sales_totals(warehouse, by, own, filters))
 
     # If net revenue is all that the lines themselves must give, the one pass for earlier dates covers it.
     frames = []
     if own not in ([], ["net_revenue"]):
-        frames.append(blank_zero_counts(sales_totals(warehouse, by, own, filters)))
+        frames.append(_blank_zero_counts(sales_totals(warehouse, by, own, filters)))
         figures = figures.difference(own)
     periods = Periods(warehouse, by, filters, figures)
     dated = [*periods.groups, periods.step_attribute]

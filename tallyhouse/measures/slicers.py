@@ -1,8 +1,8 @@
 """Report figures under many saved slicer states at once, without a pass over the fact for each.
 
 A state has a `selection_id` and the lists `sale_years`, `regions`, `categories` and `segments`; a null or
-empty list doesn't filter. The rules fix which regions, categories and segments exist, so every state is
-spelled out into the few hundred combinations that it admits, and sales meet their states in an equi-join.
+empty list doesn't filter. The rules and the calendar fix which values exist, so every state is spelled out
+into the cells (combinations of values) that it admits, and sales meet their states in an equi-join.
 """
 
 from __future__ import annotations
@@ -13,56 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.totals import grain_of, line_totals
-from tallyhouse.measures.catalogue import CUSTOMER_FIGURES, TOTAL_REVENUE, base_figures, value_of
-from tallyhouse.measures.evaluate import blank_zero_counts, measure_columns
+from tallyhouse.functions.totals import line_totals
+from tallyhouse.measures.catalogue import TOTAL_REVENUE, base_figures, value_of
+from tallyhouse.measures.evaluate import evaluate_measures, measure_columns
 from tallyhouse.measures.periods import Periods
 from tallyhouse.measures.reports import HEADLINE_MEASURES, best_sellers, filter_complete_months
-from tallyhouse.operators.combine import align
-from tallyhouse.operators.customers import UNSCORED, customer_rfm
-from tallyhouse.operators.star import Filters, sales_lines
-from tallyhouse.rules import FALLBACK_CATEGORY, FALLBACK_REGION, FALLBACK_SEGMENT, UNDESCRIBED_CATEGORY, Rules
+from tallyhouse.operators.combine import align, splittable
+from tallyhouse.operators.customers import UNSCORED
+from tallyhouse.operators.star import Filters, sales_lines, sales_totals
+from tallyhouse.rules import FALLBACK_CATEGORY, FALLBACK_REGION, FALLBACK_SEGMENT, UNDESCRIBED_CATEGORY
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse import Warehouse
 
-SLICER_LISTS = {"region": "regions", "product_category": "categories", "rfm_segment": "segments"}
-
-
-def _is_set(slicer_list: str) -> Column:
-    return F.expr(f"coalesce(array_size({slicer_list}), 0) > 0")
-
-
-def _admits_year() -> Column:
-    return ~_is_set("sale_years") | F.array_contains("sale_years", F.col("year"))
-
-
-def _spelled_out(selections: DataFrame, rules: Rules, attributes: Sequence[str]) -> DataFrame:
-    """One row per state and combination of the attributes' values that it admits."""
-    offered = {
-        "region": {*rules.region_countries, FALLBACK_REGION},
-        "product_category": {*rules.category_keywords, UNDESCRIBED_CATEGORY, FALLBACK_CATEGORY},
-        "rfm_segment": {*rules.segment_conditions, FALLBACK_SEGMENT},
-    }
-    for attribute in attributes:
-        chosen = F.array_intersect(SLICER_LISTS[attribute], F.lit(sorted(offered[attribute])))
-        everything = offered[attribute] | {UNSCORED} if attribute == "rfm_segment" else offered[attribute]
-        admitted = F.when(_is_set(SLICER_LISTS[attribute]), chosen).otherwise(F.lit(sorted(everything)))
-        selections = selections.withColumn(attribute, F.explode(admitted))
-    return selections.select("selection_id", "sale_years", *attributes)
-
-
-def _selected_sales(
-    warehouse: Warehouse,
-    selections: DataFrame,
-    grain: Sequence[str],
-    filters: Filters | None = None,
-    slicers: Sequence[str] = tuple(SLICER_LISTS),
-) -> DataFrame:
-    """Revenue summed to `grain`, then repeated for each state whose `slicers` admit it, in any year."""
-    keys = list(dict.fromkeys([*slicers, *grain]))
-    sales = sales_lines(warehouse, keys, filters).fillna({"rfm_segment": UNSCORED})
-    if "customer_key" not in grain:
-        sales = sales.groupBy(*keys).agg(total("line_revenue").alias("line_revenue"))
-    return sales.join(_spelled_out(selections, warehouse.rules, slicers), list(slicers))
+# The sliced attributes, each with the list that holds a state's choice for it.
+SLICERS = {"year": "sale_years", "region": "regions", "product_category": "categories", "rfm_segment": "segments"}
 
 
 def sliced_measures(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
@@ -70,23 +34,24 @@ def sliced_measures(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
 
     The total behind the share ignores regions and categories; the repeat rate follows only segments.
     """
-    figures, page = sorted(base_figures(HEADLINE_MEASURES)), filter_complete_months()
-    selected = _selected_sales(warehouse, selections, ["year", *grain_of(figures)], page).where(_admits_year())
-    everywhere = _selected_sales(warehouse, selections, ["year"], page, ["rfm_segment"]).where(_admits_year())
+    page, amounts = filter_complete_months(), ["net_revenue", "gross_revenue", "returned_revenue"]
+    cells = _cells(warehouse, selections, list(SLICERS))
+    revenue = materialise(_revenue_by(warehouse, [*SLICERS, "is_return"], page), "cell-revenue")
+    everywhere = _in_cells(revenue, _cells(warehouse, selections, ["year", "rfm_segment"]))
+
     counts = sorted(base_figures(["repeat_rate"]))
-    segments = (
-        customer_rfm(warehouse)
-        .groupBy("rfm_segment")
-        .agg(*[F.expr(CUSTOMER_FIGURES[name]).alias(name) for name in counts])
-    )
-    customers = _spelled_out(selections, warehouse.rules, ["rfm_segment"]).join(segments, "rfm_segment")
-    frames = [
+    customers = evaluate_measures(warehouse, counts, ["rfm_segment"])
+    admitted = customers.join(_cells(warehouse, selections, ["rfm_segment"]), "rfm_segment")
+
+    figures = [
         selections.select("selection_id"),
-        blank_zero_counts(selected.groupBy("selection_id").agg(*line_totals(*figures))),
+        _in_cells(revenue, cells).groupBy("selection_id").agg(*line_totals(*amounts)),
+        _distinct_per_state(warehouse, cells, "invoice_no", {**page, "is_return": False}, "total_orders"),
+        _distinct_per_state(warehouse, cells, "customer_key", {**page, "is_known_customer": True}, "active_customers"),
         everywhere.groupBy("selection_id").agg(total("line_revenue").alias(TOTAL_REVENUE)),
-        customers.groupBy("selection_id").agg(*[F.sum(name).alias(name) for name in counts]),
+        admitted.groupBy("selection_id").agg(*[F.sum(name).alias(name) for name in counts]),
     ]
-    return align(frames, ["selection_id"]).select(
+    return align(figures, ["selection_id"]).select(
         "selection_id",
         *measure_columns(HEADLINE_MEASURES),
         value_of("share_of_total_revenue").alias("share_of_total"),
@@ -100,14 +65,76 @@ def sliced_monthly_trend(warehouse: Warehouse, selections: DataFrame) -> DataFra
     The years of a state limit the months that are shown, not those that are looked back at.
     """
     measures = ["net_revenue", "net_revenue_ly", "revenue_yoy_pct", "revenue_3m_moving_avg"]
-    by = ["selection_id", "sale_years", "year", "year_month"]
+    by = ["selection_id", "year", "year_month"]
     periods = Periods(warehouse, by, filter_complete_months(), base_figures(measures))
-    (months,) = periods.revenue_figures(_selected_sales(warehouse, selections, [periods.step_attribute]))
-    return months.where(_admits_year()).select("selection_id", "year_month", *measure_columns(measures))
+    slicers = [attribute for attribute in SLICERS if attribute != "year"]
+    revenue = _revenue_by(warehouse, [*slicers, periods.step_attribute], {})
+    (months,) = periods.revenue_figures(_in_cells(revenue, _cells(warehouse, selections, slicers)))
+    shown = months.join(_cells(warehouse, selections, ["year"]), ["selection_id", "year"], "left_semi")
+    return shown.select("selection_id", "year_month", *measure_columns(measures))
 
 
 def sliced_top_products(warehouse: Warehouse, selections: DataFrame, ranks: int = 10) -> DataFrame:
     """The best-selling product descriptions under each state, ties included."""
-    sales = _selected_sales(warehouse, selections, ["year", "description"], filter_complete_months())
-    revenue = sales.where(_admits_year()).groupBy("selection_id", "description").agg(*line_totals("net_revenue"))
-    return best_sellers(revenue, ranks, ["selection_id"])
+    cells = _cells(warehouse, selections, list(SLICERS))
+    revenue = _revenue_by(warehouse, [*SLICERS, "description"], filter_complete_months())
+    descriptions = _in_cells(revenue, cells).groupBy("selection_id", "description").agg(*line_totals("net_revenue"))
+    return best_sellers(descriptions, ranks, ["selection_id"])
+
+
+def _choices(warehouse: Warehouse, attribute: str) -> Column:
+    """All values that can be chosen for an attribute."""
+    if attribute == "year":
+        return warehouse.dim_date.select(F.collect_set("year")).scalar()
+    rules = warehouse.rules
+    values = {
+        "region": {*rules.region_countries, FALLBACK_REGION},
+        "product_category": {*rules.category_keywords, UNDESCRIBED_CATEGORY, FALLBACK_CATEGORY},
+        "rfm_segment": {*rules.segment_conditions, FALLBACK_SEGMENT},
+    }
+    return F.lit(sorted(values[attribute]))
+
+
+def _cells(warehouse: Warehouse, selections: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per state and combination of the attributes' values that it admits.
+
+    Guests and unscored customers can't be chosen, but a state that chooses no segment admits them too.
+    """
+    for attribute in attributes:
+        chosen, choices = F.col(SLICERS[attribute]), F.col("choices")
+        everything = F.array_append(choices, UNSCORED) if attribute == "rfm_segment" else choices
+        admitted = F.when(F.array_size(chosen) > 0, F.array_intersect(chosen, choices)).otherwise(everything)
+        selections = selections.withColumn("choices", _choices(warehouse, attribute))
+        selections = selections.withColumn(attribute, F.explode(admitted))
+    return selections.select("selection_id", *attributes)
+
+
+def _in_cells(sales: DataFrame, cells: DataFrame) -> DataFrame:
+    attributes = [name for name in SLICERS if name in cells.columns]
+    return splittable(sales.fillna({"rfm_segment": UNSCORED})).join(cells, attributes)
+
+
+def _revenue_by(warehouse: Warehouse, by: Sequence[str], filters: Filters) -> DataFrame:
+    """Revenue summed per cell and whatever else is in `by`, so that only these sums are repeated for the states."""
+    return sales_totals(warehouse, by, ["net_revenue"], filters).withColumnRenamed("net_revenue", "line_revenue")
+
+
+def _distinct_per_state(warehouse: Warehouse, cells: DataFrame, column: str, filters: Filters, name: str) -> DataFrame:
+    """How many distinct values of a fact column each state selects.
+
+    Distinct counts can't be summed over cells. To avoid a copy of every line for each state, a cell carries its
+    states as bits, 64 to a word. The bits are merged per value, and only the distinct patterns are unpacked.
+    """
+    masks = cells.groupBy(*SLICERS, F.expr("selection_id >> 6 AS word")).agg(
+        F.expr("bit_or(1L << int(selection_id & 63)) AS states")
+    )
+    return (
+        _in_cells(sales_lines(warehouse, [*SLICERS, column], filters), splittable(masks))
+        .groupBy("word", column)
+        .agg(F.bit_or("states").alias("states"))
+        .groupBy("word", "states")
+        .count()
+        .withColumn("bit", F.expr("explode(filter(sequence(0, 63), bit -> bit_get(states, bit) = 1))"))
+        .groupBy(F.expr("(word << 6) + bit AS selection_id"))
+        .agg(F.sum("count").alias(name))
+    )

@@ -26,6 +26,7 @@ TARGET_RANGE_ROWS = 4_000_000
 # The sample, the cuts and the totals per range are all bounded by this number, whatever the input.
 MAX_RANGES = 16_384
 SAMPLE_ROWS_PER_RANGE = 100
+MARKS_PER_RANGE = 4
 
 _KEY, _RANGE = "_key", "_range"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -110,6 +111,12 @@ def _constant_array(json_values: Sequence[str], element: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(json_values)}]"), ArrayType(element), _JSON_OPTIONS)
 
 
+def _values(json_key: str, fields: StructType) -> tuple:
+    """Some fields of a sort key that is held as JSON, to be compared with those of another."""
+    key = json.loads(json_key, parse_float=Decimal)
+    return tuple(key.get(name) for name in fields.names)
+
+
 @dataclass(frozen=True)
 class _Ranges:
     """A power of two of ranges of a sort order. Cut `i`, held as JSON, is the first key of range `i + 1`."""
@@ -119,7 +126,11 @@ class _Ranges:
 
     @classmethod
     def sample(cls, keys: DataFrame) -> _Ranges:
-        """Ranges of about equal size: one for each core, or more to keep each of them small."""
+        """Ranges of about equal size: one for each core, or more to keep each of them small.
+
+        They are cut by as few leading keys as tell evenly spaced marks in the sample apart. Unless a group is
+        hot, that is the first key alone, and placing a row then reads no other.
+        """
         size, key_type = keys.count(), keys.schema.toNullable()
         cores = keys.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(cores, size // TARGET_RANGE_ROWS), size // MIN_RANGE_ROWS, MAX_RANGES)
@@ -128,9 +139,13 @@ class _Ranges:
         count = 1 << (wanted - 1).bit_length()
         drawn = keys.sample(min(1.0, count * SAMPLE_ROWS_PER_RANGE / size), seed=0)
         ordered = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
-        places = F.expr(f"transform(sequence(1L, {count - 1}), cut -> int(cut * size(drawn) div {count}))")
-        cuts = F.transform(places, lambda place: F.to_json(F.get("drawn", place), _JSON_OPTIONS))
-        return cls(key_type, ordered.select(F.array_compact(cuts)).first()[0])
+        steps = count * MARKS_PER_RANGE
+        places = F.expr(f"transform(sequence(0L, {steps - 1}), step -> int(step * size(drawn) div {steps}))")
+        as_json = F.transform(places, lambda place: F.to_json(F.get("drawn", place), _JSON_OPTIONS))
+        marks = ordered.select(F.array_compact(as_json)).first()[0]
+        prefixes = (StructType(key_type.fields[:depth]) for depth in range(1, len(key_type)))
+        telling = (prefix for prefix in prefixes if len({_values(mark, prefix) for mark in marks}) == len(marks))
+        return cls(next(telling, key_type), marks[MARKS_PER_RANGE::MARKS_PER_RANGE])
 
     @property
     def count(self) -> int:
@@ -174,10 +189,10 @@ class _Ranges:
 
     def _carry(self, open_ended: Mapping[int, int | Decimal], depth: int) -> list[str]:
         """For each cut, the total of its group over all ranges before it."""
+        group_type = StructType(self.key_type.fields[:depth])
         carried, amount, previous_group = [], 0, None
         for place, cut in enumerate(self.cuts):
-            key = json.loads(cut, parse_float=Decimal)
-            group = [key.get(name) for name in self.key_type.names[:depth]]
+            group = _values(cut, group_type)
             amount = open_ended.get(place, 0) + (amount if group == previous_group else 0)
             carried.append(str(amount))
             previous_group = group

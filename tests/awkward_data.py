@@ -73,7 +73,7 @@ def write_awkward_tables(folder, seed=0):
     }
     pq.write_table(pa.table(rules), folder / "category_rules.parquet")
     selections = {
-        "selection_id": range(7),
+        "selection_id": [-65, -1, 0, 1, 63, 64, 2**63 - 1],
         "sale_years": pa.array([None, [], [2024, 2024, None], [2025], [1999], [None], None], pa.list_(pa.int32())),
         "regions": [None, [], ["Europe", "Unspecified", "Europe"], None, None, None, ["europe", "Americas"]],
         "categories": [None, [], None, ["Kitchen & Dining", "Other", None], None, None, None],

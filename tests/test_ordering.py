@@ -77,5 +77,13 @@ def test_a_hot_group_is_shared_between_tasks(table, rows, ranges):
     assert max(tasks.values()) < 1.5 * len(rows) / ranges
 
 
+def test_small_groups_are_kept_whole(table, rows):
+    order = [F.expr("id div 3"), "id"]
+    numbered = running_totals(table, order, {"place": Running(), "in_group": Running(within=1)})
+    expected = {row["id"]: (row["id"] + 1, row["id"] % 3 + 1) for row in rows}
+    assert values_by(numbered, "id", "place", "in_group") == expected
+    assert numbered.select(order[0], F.spark_partition_id()).distinct().count() == len(rows) / 3
+
+
 def test_no_rows(table):
     assert running_totals(table.limit(0), ["id"], {"place": Running()}).collect() == []
