@@ -12,9 +12,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.measures.catalogue import MEASURES
+from tallyhouse.measures.definitions import MEASURES
 from tallyhouse.measures.evaluate import drill, evaluate_measures
-from tallyhouse.operators.quality import ConstraintError, QualityGateError, audit, quality_gate, require_constraints
+from tallyhouse.operators.constraints import ConstraintError, require_constraints
+from tallyhouse.operators.quality import QualityGateError, audit, quality_gate
 from tallyhouse.operators.reconciliation import gate_blocking_lines
 from tallyhouse.plans import build, ingest, publish
 from tallyhouse.plans.storage import open_warehouse, register_tables, rules_of

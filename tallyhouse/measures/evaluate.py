@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import COUNTS, LINE_TOTALS
-from tallyhouse.measures.catalogue import (
+from tallyhouse.measures.definitions import (
     COHORT_FIGURES,
     CUSTOMER_FIGURES,
     PRODUCT_RANK,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.measures.catalogue import Measure, name_of
+from tallyhouse.measures.definitions import Measure, name_of
 from tallyhouse.measures.evaluate import (
     DATE_HIERARCHY,
     GEOGRAPHY_HIERARCHY,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.totals import line_totals
-from tallyhouse.measures.catalogue import TOTAL_REVENUE, base_figures, value_of
+from tallyhouse.measures.definitions import TOTAL_REVENUE, base_figures, value_of
 from tallyhouse.measures.evaluate import evaluate_measures, measure_columns
 from tallyhouse.measures.periods import Periods
 from tallyhouse.measures.reports import HEADLINE_MEASURES, best_sellers, filter_complete_months

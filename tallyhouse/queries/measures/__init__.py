@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.measures.catalogue import MEASURES
+from tallyhouse.measures.definitions import MEASURES
 from tallyhouse.measures.evaluate import evaluate_measures
 from tallyhouse.operators.facts import last_sale_date
 from tallyhouse.queries.workspace import warehouse_for

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import create_session
 from tallyhouse.operators import ordering
+from tests import support
 from tests.awkward_data import write_awkward_tables
 
 
@@ -17,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.log.level": "ERROR",
         "spark.sql.maxMetadataStringLength": "1000",
-        # The inputs are too small to repay the JVM's optimising compiler.
+        # Most inputs are too small to repay generating code or optimising it; see `generated_code`.
+        "spark.sql.codegen.wholeStage": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -Xms2g",
     }
     session = create_session(cores=4, settings=settings)
@@ -51,3 +53,10 @@ def location(tmp_path):
 def tiny_ranges(monkeypatch):
     """Make even a few rows take the distributed way through the ordering operators."""
     monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 2)
+
+
+@pytest.fixture
+def generated_code(spark):
+    """Run with whole-stage code generation, as real jobs do."""
+    with support.settings(spark, {"spark.sql.codegen.wholeStage": "true"}):
+        yield

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import BuildError, BuildRefused, Rules, cli, evaluate_measures, open_warehouse
 from tallyhouse.operators.sales import kpi_summary
 from tallyhouse.plans import build, publish, star_tables, storage
+from tallyhouse.plans.ingest import export_staging_csv
 from tallyhouse.queries import ingest, operations
 from tallyhouse.queries.sql import statement
 from tallyhouse.sources.store import TableStore
@@ -146,3 +147,20 @@ def test_the_command_line_from_workbooks_to_answers(spark, tmp_path, location, c
         == 0
     )
     assert values_by(spark.read.parquet(output), "region", "net_revenue") == {"Europe": 20, "United Kingdom": 8}
+
+
+def test_the_command_line_from_csv_to_the_report(spark, tmp_path, location, capsys):
+    assert cli.main(["resume", location]) == cli.main(["refresh", location]) == 1
+    assert "No build was started" in capsys.readouterr().err
+
+    export_staging_csv(staging_of(spark, sound_lines()), str(tmp_path / "delivery"))
+    assert cli.main(["build", location, "--csv", str(tmp_path / "delivery")]) == 0
+    assert cli.main(["register", location, "from_csv"]) == 0
+    assert spark.table("from_csv.fact_sales").count() == 4
+    assert cli.main(["superseded", location]) == 0
+    assert capsys.readouterr().out == ""
+
+    assert cli.main(["refresh", location]) == 0
+    folders = dict(row.split() for row in capsys.readouterr().out.splitlines())
+    assert len(folders) == 7 + 15
+    assert spark.read.parquet(folders["overview_cards"]).first().net_revenue == 28

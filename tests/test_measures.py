@@ -9,7 +9,7 @@ from dateutil.relativedelta import relativedelta
 
 from tallyhouse import drill, evaluate_measures
 from tallyhouse.functions.money import ratio
-from tallyhouse.measures.catalogue import BASE_FIGURES, COHORT_FIGURES, CUSTOMER_FIGURES, MEASURES
+from tallyhouse.measures.definitions import BASE_FIGURES, COHORT_FIGURES, CUSTOMER_FIGURES, MEASURES
 from tallyhouse.measures.periods import TRAILING_DAYS
 from tallyhouse.operators.star import DATE_ATTRIBUTES, PRODUCT_ATTRIBUTES, SHIP_TO_ATTRIBUTES
 from tallyhouse.queries.measures import all_measures

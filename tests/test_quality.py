@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import quality
+from tallyhouse.operators.constraints import ConstraintError, check_constraints, require_constraints
 from tests.support import line, sound_lines, values_by, warehouse_from
 
 
@@ -32,10 +33,10 @@ def on_first_line(column, value):
 
 
 def test_a_sound_warehouse_passes(warehouse):
-    checks, constraints = quality.data_quality_report(warehouse), quality.check_constraints(warehouse)
+    checks, constraints = quality.data_quality_report(warehouse), check_constraints(warehouse)
     assert (checks.count(), constraints.count()) == (11, 27)
     quality.quality_gate(checks)
-    quality.require_constraints(constraints)
+    require_constraints(constraints)
 
 
 DAMAGE = {
@@ -105,6 +106,6 @@ def test_the_gate_names_every_failure(spark):
 
 
 def test_violated_keys_are_named(warehouse):
-    report = quality.check_constraints(replace(warehouse, dim_product=warehouse.dim_product.limit(0)))
-    with pytest.raises(quality.ConstraintError, match="fact_sales.product_key foreign_key: 4"):
-        quality.require_constraints(report)
+    report = check_constraints(replace(warehouse, dim_product=warehouse.dim_product.limit(0)))
+    with pytest.raises(ConstraintError, match="fact_sales.product_key foreign_key: 4"):
+        require_constraints(report)
