@@ -13,7 +13,7 @@ from tallyhouse.operators.lines import classify_exclusions, dedup_lines, exclusi
 from tallyhouse.operators.staging import staging_profile
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import materialise, scratch_step
 from tallyhouse.warehouse import Warehouse
 
 # Stores a table under a name and gives it back as stored.
@@ -55,9 +55,12 @@ def derive_warehouse(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> Wareho
     """A warehouse for this application alone, kept in the checkpoint folder, unchecked and unpublished."""
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        return materialise(rows, name)
-
-    lines, dimensions = concurrently(
-        staging.sparkSession, lambda: classified_lines(staging, rules), lambda: save_dimensions(staging, rules, save)
-    )
-    return Warehouse(staging_profile(staging), **dimensions, **save_fact(lines, dimensions, rules, save), rules=rules)
+        return materialise(rows, name, lasting=True)
+
+    spark = staging.sparkSession
+    with scratch_step(spark):
+        lines, dimensions = concurrently(
+            spark, lambda: classified_lines(staging, rules), lambda: save_dimensions(staging, rules, save)
+        )
+        facts = save_fact(lines, dimensions, rules, save)
+    return Warehouse(staging_profile(staging), **dimensions, **facts, rules=rules)

@@ -97,7 +97,7 @@ def _streamed(
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable lines of the streamed feed, each stored once; excluded lines are set aside."""
-    return _streamed(spark, data_dir, tables.store_clean_lines, tables.CLEAN_LINES)
+    return _streamed(spark, data_dir, tables.store_clean_lines, tables.CLEAN_LINES).drop(feed.DAY)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -46,9 +48,22 @@ class SharedPath:
         if self.exists() or not self._storage.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def new_temporary_folder(self, prefix: str) -> str:
+    def folder_until_exit(self, prefix: str) -> str:
         """Make a uniquely named folder in this one. It is removed when the application ends."""
-        folder = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._storage.mkdirs(folder)
+        folder = self._new_folder(prefix)
         self._storage.deleteOnExit(folder)
-        return self._storage.makeQualified(folder).toString()
+        return folder.toString()
+
+    @contextmanager
+    def folder_for_block(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in this one. It is removed when the block ends."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder.toString()
+        finally:
+            self._storage.delete(folder, True)
+
+    def _new_folder(self, prefix: str) -> JavaObject:
+        folder = self._storage.makeQualified(self._new_path(self._path, f"{prefix}-{uuid4().hex}"))
+        self._storage.mkdirs(folder)
+        return folder

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -14,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _making_folder = Lock()
 _own_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,7 @@ def own_folder(spark: SparkSession) -> str:
     place = (spark.sparkContext.applicationId, shared_folder(spark))
     with _making_folder:
         if place not in _own_folders or not SharedPath(spark, _own_folders[place]).exists():
-            _own_folders[place] = SharedPath(spark, place[1]).new_temporary_folder("tallyhouse")
+            _own_folders[place] = SharedPath(spark, place[1]).folder_until_exit("tallyhouse")
     return _own_folders[place]
 
 
@@ -41,13 +45,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{own_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """For work that stores its results elsewhere: what it materialises on the way is removed at its end."""
+    with SharedPath(spark, own_folder(spark)).folder_for_block("step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+def materialise(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute `rows` once and read them back from Parquet.
 
     This cuts the lineage, lets each later reader scan only its own columns, and gives Spark a real size
     on which to decide between broadcasting the table and splitting the hot keys of a shuffled join.
+    A `lasting` table stays until the application ends, even if it is made within a `scratch_step`.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    step_folder = None if lasting else _step_folder.get()
+    path = f"{step_folder}/{purpose}-{uuid4().hex}" if step_folder else scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -98,21 +98,21 @@ class Draft(Version):
         self._record(name, rows, {WHOLE: [folder]}, file_format, options)
         return self.read(name)
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column) -> None:
-        """Replace those parts of a table that occur in `rows`; the other parts keep their files."""
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> None:
+        """Replace those parts of a table that occur in `rows`, in files sorted by `order`; the others stay."""
         kept = self.parts(name) if name in self else {}
-        written = self._write_parts(name, rows, part)
+        written = self._write_parts(name, rows, part, order)
         self._record(name, rows, kept | {value: [folder] for value, folder in written.items()})
 
-    def append(self, name: str, rows: DataFrame, part: Column) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table and return them as stored. A part that has grown scattered is rewritten."""
         earlier = self.parts(name) if name in self else {}
-        written = self._write_parts(name, rows, part)
+        written = self._write_parts(name, rows, part, order)
         grown = {value: [*earlier.get(value, []), folder] for value, folder in written.items()}
         self._record(name, rows, earlier | grown)
         scattered = [value for value, folders in grown.items() if len(folders) > MAX_FOLDERS_PER_PART]
         if scattered:
-            self.replace_parts(name, self.read(name, scattered), part)
+            self.replace_parts(name, self.read(name, scattered), part, order)
         return self._load(name, [f"{self.root}/{folder}" for folder in written.values()])
 
     def accept_batch(self, batch_no: int) -> bool:
@@ -126,9 +126,10 @@ class Draft(Version):
         """Withdraw every other table from this version."""
         self.tables = {name: table for name, table in self.tables.items() if name in names}
 
-    def _write_parts(self, name: str, rows: DataFrame, part: Column) -> dict[str, str]:
+    def _write_parts(self, name: str, rows: DataFrame, part: Column, order: Sequence[str]) -> dict[str, str]:
         folder = f"{name}/{uuid4().hex}"
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        laid_out = rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *order)
+        laid_out.write.partitionBy(PART).parquet(f"{self.root}/{folder}")
         children = SharedPath(self.spark, f"{self.root}/{folder}").names()
         prefix = f"{PART}="
         return {child.removeprefix(prefix): f"{folder}/{child}" for child in children if child.startswith(prefix)}

@@ -52,5 +52,5 @@ class Snapshot:
     def __call__(self, warehouse: Warehouse) -> DataFrame:
         with self._computing:
             if self.name not in warehouse.snapshots:
-                warehouse.snapshots[self.name] = materialise(self.compute(warehouse), self.name)
+                warehouse.snapshots[self.name] = materialise(self.compute(warehouse), self.name, lasting=True)
         return warehouse.snapshots[self.name]

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.session import concurrently
 from tallyhouse.sources import store as store_module
-from tallyhouse.sources.scratch import materialise, shared_folder
+from tallyhouse.sources.scratch import materialise, scratch_step, shared_folder
 from tallyhouse.sources.store import TableStore, superseded_folders
 
 
@@ -96,6 +97,20 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     )
 
 
+def test_a_step_removes_only_its_own_passing_tables(spark):
+    before = materialise(spark.range(1), "before")
+    with scratch_step(spark):
+        passing, lasting = concurrently(
+            spark,
+            lambda: materialise(spark.range(2), "passing"),
+            lambda: materialise(spark.range(3), "lasting", lasting=True),
+        )
+        files = [Path(name.removeprefix("file://")) for name in passing.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert (before.count(), lasting.count()) == (1, 3)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_checkpoint_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
