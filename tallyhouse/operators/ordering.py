@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from tallyhouse.operators.combine import join_with_nulls
 from tallyhouse.sources.scratch import materialise
 
-# Cutting costs two passes, which is more than one task needs to sort a table of fewer than two such ranges.
+# A table that is counted at fewer than two such ranges is sorted by one task, which is quicker than cutting it.
 MIN_RANGE_ROWS = 16_000
 TARGET_RANGE_ROWS = 4_000_000
 # The sample, the cuts and the totals per range are all bounded by this number, whatever the input.
@@ -111,6 +111,14 @@ def _constant_array(json_values: Sequence[str], element: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(json_values)}]"), ArrayType(element), _JSON_OPTIONS)
 
 
+def _even_marks(sample: DataFrame, count: int) -> list[str]:
+    """`count` evenly spaced keys of a sorted sample, as JSON; none if the sample is empty."""
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    places = F.expr(f"transform(sequence(0L, {count - 1}), mark -> int(mark * size(keys) div {count}))")
+    marks = F.transform(places, lambda place: F.to_json(F.get("keys", place), _JSON_OPTIONS))
+    return ordered.select(F.array_compact(marks)).first()[0]
+
+
 def _values(json_key: str, fields: StructType) -> tuple:
     """Some fields of a sort key that is held as JSON, to be compared with those of another."""
     key = json.loads(json_key, parse_float=Decimal)
@@ -136,13 +144,9 @@ class _Ranges:
         wanted = min(max(cores, size // TARGET_RANGE_ROWS), size // MIN_RANGE_ROWS, MAX_RANGES)
         if wanted < 2:
             return cls(key_type, [])
-        count = 1 << (wanted - 1).bit_length()
-        drawn = keys.sample(min(1.0, count * SAMPLE_ROWS_PER_RANGE / size), seed=0)
-        ordered = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
-        steps = count * MARKS_PER_RANGE
-        places = F.expr(f"transform(sequence(0L, {steps - 1}), step -> int(step * size(drawn) div {steps}))")
-        as_json = F.transform(places, lambda place: F.to_json(F.get("drawn", place), _JSON_OPTIONS))
-        marks = ordered.select(F.array_compact(as_json)).first()[0]
+        power_of_two = 1 << (wanted - 1).bit_length()
+        fraction = min(1.0, power_of_two * SAMPLE_ROWS_PER_RANGE / size)
+        marks = _even_marks(keys.sample(fraction, seed=0), power_of_two * MARKS_PER_RANGE)
         prefixes = (StructType(key_type.fields[:depth]) for depth in range(1, len(key_type)))
         telling = (prefix for prefix in prefixes if len({_values(mark, prefix) for mark in marks}) == len(marks))
         return cls(next(telling, key_type), marks[MARKS_PER_RANGE::MARKS_PER_RANGE])
