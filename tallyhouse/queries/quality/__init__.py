@@ -1,4 +1,4 @@
-"""Queries that judge the warehouse of a data folder."""
+"""Queries that check the warehouse of a data folder."""
 
 from __future__ import annotations
 
