@@ -1,12 +1,13 @@
 """Classes of near-duplicate texts: BagMinHash signatures, banding, and an exact check of the multiset overlap.
 
-Exact copies collapse first. Texts whose signatures agree in a band share a bucket, and a bucket is never expanded
-into pairs:
+Exact copies collapse first, and the distinct texts become nodes, numbered by size. Nodes whose signatures agree in a
+band share a bucket, and a bucket is never expanded into pairs:
 
-1. Every member is checked against the bucket's smallest. That joins most groups of copies in linear work.
+1. Every member is checked against a leader, the bucket's smallest. That joins most groups of copies in linear work.
 2. Where a bucket still holds several classes, members are dismissed that share too little with all other classes
    together to reach the threshold. That clears the crowds that merely have a passage in common.
-3. Whoever remains is compared exactly, in tiles of bounded size, which report only links that join two classes.
+3. While very many remain, both steps are repeated with the member that shares most as the leader.
+4. The rest are compared exactly, in tiles of bounded size, which report only links that join two classes.
 
 So the classes are those that checking all pairs in all buckets would give.
 """
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounded_batches, list_array, offsets_of
 from tallyhouse.llm.bag_minhash import Bags, band_keys
-from tallyhouse.llm.steps import store
+from tallyhouse.llm.steps import store, store_bucketed
 from tallyhouse.llm.text import text_digest, whole_text
-from tallyhouse.operators.combine import join_with_nulls, splittable
+from tallyhouse.operators.combine import splittable
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.ordering import assign_surrogate_keys
 
 BATCH_BYTES = 3 << 20
 
@@ -57,38 +59,26 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     blank texts form one class. Every input row gives one row, also if it is repeated or its id is null, and
     `class_id` is null only if all ids in the class are. Other columns are ignored.
     """
-    sketches, classes = _classify(documents, similarity)
-    return sketches.join(classes, "digest").select("doc_id", "class_id", "class_size")
+    sketches = _sketches(documents, similarity)
+    texts = store(_classified_texts(documents, sketches, similarity), "classified")
+    classes = texts.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    by_text = texts.select("digest", "class").join(splittable(classes), "class")
+    return sketches.join(by_text, "digest").select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each of the `duplicate_classes`, with all its columns: one that has the lowest id."""
-    _, classes = _classify(documents, similarity)
-    keepers = classes.where("digest = keeper").select("digest", F.col("class_id").alias("doc_id"))
+    texts = _classified_texts(documents, _sketches(documents, similarity), similarity)
+    lowest = texts.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("lowest"))
+    keepers = lowest.select("lowest.digest").hint("shuffle_hash")
     packed = documents.select(text_digest(), "doc_id", F.struct("*").alias("row"))
-    kept = join_with_nulls(packed, keepers, ["digest", "doc_id"], "left_semi")
-    return kept.groupBy("digest").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+    single = packed.groupBy("digest").agg(F.min_by("row", _standing()).alias("row"))
+    return single.join(keepers, "digest", "left_semi").select("row.*")
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document's `digest`; and for each digest its `class_id`, `class_size` and the digest of the `keeper`."""
-    sketches = _sketches(documents, similarity)
-    members = _bucket_members(sketches)
-    bags = _bags(documents, members, similarity)
-    roots = connected_components(_links_to_leaders(members, bags, similarity))
-    contenders = _contenders(_with_roots(members.where("digest != leader"), roots), bags, similarity)
-    if not contenders.isEmpty():
-        roots = connected_components(roots.union(_links_in_tiles(contenders, bags, similarity)))
-
-    copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    texts = store(_with_roots(copies, roots), "texts")
-    classes = texts.groupBy("root").agg(
-        F.min("doc_id").alias("class_id"),
-        F.sum("copies").alias("class_size"),
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))["digest"].alias("keeper"),
-    )
-    by_text = texts.join(splittable(classes), "root").select("digest", "class_id", "class_size", "keeper")
-    return sketches.select("doc_id", "digest"), by_text
+def _standing() -> Column:
+    """Orders the rows of one text: by id, nulls last, and then by their content."""
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
 
 
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,95 +97,135 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return store(rows.mapInArrow(sketch, schema), "sketches")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The distinct texts of every bucket that holds several, each with the bucket's smallest as its `leader`."""
-    entries = sketches.drop("doc_id").distinct().select("digest", "size", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    members = store(entries.join(splittable(shared), "bucket", "left_semi"), "members")
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("size", "digest")).alias("smallest"))
-    named = leaders.selectExpr("bucket", "smallest.digest AS leader", "smallest.size AS leader_size")
-    return store(members.join(splittable(named), "bucket"), "members")
+def _classified_texts(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each distinct text: its `digest`, its lowest `doc_id`, the number of its `copies`, and its `class`."""
+    copies = sketches.groupBy("digest", "size", "buckets").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
+    texts = store(assign_surrogate_keys(store(copies, "copies"), ["size", "digest"], "node"), "texts")
+    members = _bucket_members(texts)
+    bags = _bags(documents, texts.join(members, "node", "left_semi"), similarity)
+
+    links = _links_to_leaders(members, bags, similarity)
+    contenders = _contenders(members, links.groupBy("node").agg(F.min("leader")), bags, similarity)
+    crowding = float("inf")
+    while 0 < (remaining := _crowding(contenders)) < crowding / 2:
+        crowding, members = remaining, _with_central_leaders(contenders)
+        links = connected_components(links.union(_links_to_leaders(members, bags, similarity)))
+        contenders = _contenders(members, links, bags, similarity)
+    roots = connected_components(links.union(_links_in_tiles(contenders, bags, similarity)))
+    return _with_classes(texts, roots).select("digest", "doc_id", "copies", "class")
+
+
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """The nodes of every bucket that holds several, each with the bucket's `leader` and `smallest` size."""
+    entries = texts.select("node", "size", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.min("size").alias("smallest"), F.count("*").alias("members")
+    )
+    shared = buckets.where("members > 1").selectExpr("bucket", "smallest", "leader", "smallest AS leader_size")
+    return store(entries.join(splittable(shared), "bucket"), "members")
 
 
-def _bags(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The numbered shingles of the texts that share a bucket with another."""
+def _bags(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The numbered shingles of some texts, by node. A hash join fetches them, so that the corpus is never sorted."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             bags = Bags.of_shingles(batch["text"], similarity.shingle_words)
-            yield pa.record_batch({"digest": batch["digest"], "bag": bags.as_sets()})
+            yield pa.record_batch({"node": batch["node"], "bag": bags.as_sets()})
 
-    wanted = store(members.select("digest").distinct(), "candidates")
-    texts = splittable(documents.select(text_digest(), whole_text()).join(wanted, "digest", "left_semi")).distinct()
-    return store(texts.mapInArrow(shingle, "digest binary, bag array<bigint>"), "bags")
+    wanted = texts.select("digest", "node").hint("shuffle_hash")
+    fetched = documents.select(text_digest(), whole_text()).join(wanted, "digest").select("node", "text")
+    bags = fetched.dropDuplicates(["node"]).mapInArrow(shingle, "node bigint, bag array<bigint>")
+    return store_bucketed(bags, "bags", "node")
 
 
 def _links_to_leaders(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     both_sizes = F.expr("size + leader_size")
-    close = members.where("digest != leader").where(similarity.is_reached(F.col("leader_size"), both_sizes))
-    pairs = close.drop("bucket").distinct().join(bags, "digest").join(bags.toDF("leader", "leader_bag"), "leader")
-    overlap = F.size(F.array_intersect("bag", "leader_bag")).alias("overlap")
-    measured = store(pairs.select("digest", "leader", overlap, both_sizes.alias("both_sizes")), "overlaps")
-    return measured.where(similarity.is_reached(F.col("overlap"), F.col("both_sizes"))).select("digest", "leader")
+    close = members.where("node != leader").where(similarity.is_reached(F.least("size", "leader_size"), both_sizes))
+    # A node has at most one leader per band.
+    listed = close.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    pairs = listed.join(bags, "node").withColumn("leader", F.explode("leaders"))
+    measured = pairs.join(splittable(bags.toDF("leader", "other")), "leader").selectExpr(
+        "node", "leader", "size(array_intersect(bag, other)) AS overlap", "size(bag) + size(other) AS both_sizes"
+    )
+    linked = store(measured, "overlaps").where(similarity.is_reached(F.col("overlap"), F.col("both_sizes")))
+    return linked.select("node", "leader")
 
 
-def _with_roots(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = texts.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    return joined.withColumn("root", F.coalesce("root", "digest"))
+def _with_classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Name each node's `class` after the one node that `linked` pairs it with, or else after itself."""
+    joined = nodes.join(linked.toDF("node", "class"), "node", "left")
+    return joined.withColumn("class", F.coalesce("class", "node"))
 
 
-def _where_classes_meet(rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose `key` occurs in more than one `class`."""
-    met = rows.groupBy(key).agg(F.expr("min(class) != max(class) AS is_met")).where("is_met")
-    return rows.join(splittable(met), key, "left_semi")
+def _where_classes_meet(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """The rows whose `key` occurs in more than one `class`, with any further aggregates of that key."""
+    keys = rows.groupBy(key).agg(F.expr("min(class) != max(class) AS is_met"), *figures)
+    return rows.join(splittable(keys.where("is_met").drop("is_met")), key)
 
 
-def _contenders(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still be linked to another class in their bucket.
+def _contenders(members: DataFrame, linked: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, other than leaders, that could still be linked to another class in their bucket.
 
-    A text's overlap with one of another class is at most the number of its shingles that any other class has. That
-    partner is no smaller than the overlap, nor than the leader, which bounds their similarity from above.
+    A text's overlap with one of another class is at most the number of its shingles that are `shared` with any other
+    class. That partner is no smaller than the overlap, nor than the bucket's smallest, which bounds their similarity.
+    Each contender also tells into how many slices the bucket's `main` class and the other classes are cut.
     """
-    classes = store(members.select("root").distinct().withColumn("class", F.monotonically_increasing_id()), "classes")
-    classed = store(members.join(classes, "root").drop("root", "leader"), "members")
-    unsettled = store(_where_classes_meet(classed, "bucket"), "members")
-    texts = bags.join(unsettled.select("digest", "class").distinct(), "digest")
-    texts = store(texts.withColumn("text", F.monotonically_increasing_id()), "bags")
-    shingles = texts.select("text", "class", F.explode("bag").alias("shingle"))
-    shared = _where_classes_meet(shingles, "shingle").groupBy("text").agg(F.count("*").alias("shared"))
-    bounded = unsettled.join(texts.select("text", "digest").join(shared, "text"), "digest")
-    in_reach = similarity.is_reached(F.col("shared"), F.expr("size + greatest(shared, leader_size)"))
-    hopeful = store(bounded.where(in_reach).select("bucket", "digest", "class", "size"), "members")
-    return store(_where_classes_meet(hopeful, "bucket"), "contenders")
+    classed = store(_with_classes(members.where("node != leader").drop("leader", "leader_size"), linked), "members")
+    unsettled = store(_where_classes_meet(classed, "bucket", F.min("class").alias("main")), "members")
+    texts = unsettled.groupBy("node").agg(F.min("class").alias("class")).join(bags, "node")
+    shingles = texts.select("node", "class", F.explode("bag").alias("shingle"))
+    shared = _where_classes_meet(shingles, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+    in_reach = similarity.is_reached(F.col("shared"), F.expr("size + greatest(shared, smallest)"))
+    hopeful = store(unsettled.join(shared, "node").where(in_reach), "members")
+
+    def slices(condition: str) -> Column:
+        return F.ceil(F.expr(f"sum(if({condition}, size, 0))") / similarity.slice_shingles)
+
+    cuts = [slices("class = main").alias("main_slices"), slices("class != main").alias("other_slices")]
+    return store(_where_classes_meet(hopeful, "bucket", *cuts), "contenders")
+
+
+def _crowding(contenders: DataFrame) -> int:
+    """How many more rows the tiles would hold than if the lesser classes of every bucket fitted into one slice."""
+    return contenders.selectExpr("coalesce(sum(other_slices - 1), 0)").first()[0]
+
+
+def _with_central_leaders(contenders: DataFrame) -> DataFrame:
+    central = contenders.groupBy("bucket").agg(F.expr("min(struct(size / shared, node, size)) AS best"))
+    leaders = central.selectExpr("bucket", "best.node AS leader", "best.size AS leader_size")
+    return store(contenders.select("bucket", "node", "size", "smallest").join(splittable(leaders), "bucket"), "members")
 
 
 def _links_in_tiles(contenders: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each bucket is cut into slices, and any two slices meet in a tile."""
-    slices = contenders.groupBy("bucket").agg(F.ceil(F.sum("size") / similarity.slice_shingles).alias("slices"))
-    placed = contenders.join(splittable(slices), "bucket").join(bags, "digest").selectExpr(
-        "*", "pmod(xxhash64(digest), slices) AS own", "explode(sequence(0L, slices - 1)) AS other"
+    """Any two slices of a bucket meet in a tile, unless both are of its main class."""
+    own = "if(class = main, other_slices + pmod(hash(node), main_slices), pmod(hash(node), other_slices))"
+    met = "sequence(0L, other_slices + if(class = main, 0, main_slices) - 1)"
+    placed = contenders.join(bags, "node").selectExpr("*", f"{own} AS own", f"explode({met}) AS met")
+    tiles = placed.selectExpr("bucket", "least(own, met) AS low", "greatest(own, met) AS high", "class", "bag")
+    return tiles.groupBy("bucket", "low", "high").applyInArrow(
+        lambda tile: _joined_classes(tile, similarity), "class bigint, lowest bigint"
     )
-    tile_number = F.expr("least(own, other) * slices + greatest(own, other) AS tile")
-    tiles = placed.select("bucket", tile_number, "digest", "class", "bag").groupBy("bucket", "tile")
-    return tiles.applyInArrow(lambda tile: _joining_links(tile, similarity), "digest binary, partner binary")
 
 
-def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Fewer links than texts. Any link between classes has an end outside the largest, so only those ends are tried."""
-    bags = tile["bag"].combine_chunks()
+def _joined_classes(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Each class that the tile's texts join to a lower one, with the lowest.
+
+    Any link between classes has an end outside the largest, so only those texts are held against all the others.
+    """
+    bags, before = tile["bag"].combine_chunks(), tile["class"].to_numpy()
     sizes, coded = bags.value_lengths().to_numpy(), pc.dictionary_encode(bags.flatten())
     shingles, offsets = coded.indices.to_numpy().astype(np.intp), offsets_of(sizes)
-    classes = np.unique(tile["class"].to_numpy(), return_inverse=True)[1]
-    links = []
-    for text in np.flatnonzero(classes != np.bincount(classes).argmax()):
+    names, firsts, counts = np.unique(before, return_index=True, return_counts=True)
+    classes = before.copy()
+    for text in np.flatnonzero(before != names[counts.argmax()]):
         is_own = np.zeros(len(coded.dictionary), bool)
         is_own[shingles[offsets[text] : offsets[text + 1]]] = True
         overlaps = np.add.reduceat(is_own[shingles], offsets[:-1], dtype=np.int64)
-        partners = np.flatnonzero(similarity.is_reached(overlaps, sizes + sizes[text]) & (classes != classes[text]))
-        joined, firsts = np.unique(classes[partners], return_index=True)
-        links += [(text, partner) for partner in partners[firsts]]
-        classes[np.isin(classes, joined)] = classes[text]
+        joined = np.unique(classes[similarity.is_reached(overlaps, sizes + sizes[text])])
+        classes[np.isin(classes, joined)] = joined[0]
         if (classes == classes[0]).all():
             break
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"digest": tile["digest"].take(ends[:, 0]), "partner": tile["digest"].take(ends[:, 1])})
+    return pa.table({"class": names, "lowest": classes[firsts]}).filter(names != classes[firsts])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.scratch import materialise, scratch_path
 
@@ -12,21 +14,12 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder and read them back.
-
-    Nothing is ever recomputed from the shuffles behind a stored table, so Spark is told to release them at once. A
-    job of many steps then needs local disk for its largest step instead of for all of them.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    """Write `rows` to the shared checkpoint folder, where they outlive any executor, and read them back."""
+    with _releasing_shuffles(rows.sparkSession):
         return materialise(rows, purpose)
-    finally:
-        conf.set(RELEASE_SHUFFLES, before)
 
 
-def store_bucketed(rows: DataFrame, purpose: str, key: str, rows_per_file: int) -> DataFrame:
+def store_bucketed(rows: DataFrame, purpose: str, key: str, rows_per_file: int = 0) -> DataFrame:
     """Store rows in buckets of `key`, so that grouping or joining by it later needs no shuffle of them.
 
     Only a catalog table can have buckets. Its entry is dropped as soon as the files are resolved; they stay.
@@ -34,8 +27,23 @@ def store_bucketed(rows: DataFrame, purpose: str, key: str, rows_per_file: int)
     spark, name = rows.sparkSession, f"{purpose}_{uuid4().hex}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
-    writer.saveAsTable(name, "parquet", path=scratch_path(spark, purpose), maxRecordsPerFile=rows_per_file)
+    with _releasing_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark, purpose), maxRecordsPerFile=rows_per_file)
     try:
         return spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing is ever recomputed from the shuffles behind a stored table, so Spark may release them at once.
+
+    A job of many steps then needs local disk for its largest step instead of for all of them.
+    """
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
