@@ -3,22 +3,51 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.combine import stack
 from tallyhouse.operators.staging import staging_profile
-from tallyhouse.sources.csv_extracts import accepted_records, parse_records, validate_csv_files, write_staging_csv
+from tallyhouse.schemas import STAGING
+from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_extracts import parse_records, validate_csv_files, write_staging_csv
+from tallyhouse.sources.extracts import union_extracts
 from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.workbooks import accepted_rows, validate_workbooks, workbook_records
+from tallyhouse.sources.store import TableStore, Version, no_rows, parts_in
+from tallyhouse.sources.workbooks import refused_workbooks, workbook_records
 
 STAGING_CSV = "staging_csv"
 REFUSED_FILES = "refused_files"
-LOGGED_ROWS = 20
+SET_ASIDE_ROWS = "set_aside_rows"
 
 logger = logging.getLogger(__name__)
 
 
+class Extract(NamedTuple):
+    """Rows with the nine staging columns, typed or as text, and the `file_name` and `reason` of any refused files."""
+
+    rows: DataFrame
+    refused: DataFrame | None = None
+
+
+def workbook_extract(files: DataFrame) -> Extract:
+    """The rows of all sound workbooks, with the names of their files, and the other workbooks."""
+    records = materialise(workbook_records(files), "workbook-records")
+    refused = refused_workbooks(records)
+    return Extract(_without(records.where("kind = 'row'"), refused).select("file_name", *STAGING.names), refused)
+
+
+def csv_extract(records: DataFrame) -> Extract:
+    """The rows of all sound CSV files among `delivered_records`, and the other files."""
+    parsed = materialise(parse_records(records).where("record_no > 0"), "csv-records")
+    refused = validate_csv_files(parsed).where("NOT accepted")
+    return Extract(_without(parsed, refused), refused)
+
+
 def flatten_workbooks(files: DataFrame, location: str) -> DataFrame:
     """Write the rows of all sound workbooks as one CSV data set, and the other files with their reasons.
 
@@ -26,28 +55,65 @@ def flatten_workbooks(files: DataFrame, location: str) -> DataFrame:
     """
     if files.select("file_name").isEmpty():
         raise FileNotFoundError("No workbook was delivered")
-    records = materialise(workbook_records(files), "workbook-records")
+    rows, refused = workbook_extract(files)
     with TableStore(files.sparkSession, location).change() as draft:
-        refused = draft.write(REFUSED_FILES, validate_workbooks(records).where("status != 'ok'"))
-        rows = accepted_rows(records, refused)
-        write_staging_csv(draft, STAGING_CSV, rows)
-    _log_rows(logging.WARNING, f"Refused workbooks (see {REFUSED_FILES} at {location})", refused)
+        concurrently(
+            draft.spark,
+            lambda: draft.write(REFUSED_FILES, refused),
+            lambda: write_staging_csv(draft, STAGING_CSV, rows),
+        )
+    _report(logging.WARNING, draft, REFUSED_FILES)
     return rows
 
 
 def load_staging_csv(records: DataFrame, location: str) -> DataFrame:
     """Replace the staging table with the `delivered_records` of all sound CSV files, and return it.
 
-    The refused files and a profile of each sheet are stored in the same step.
+    The refused files and a profile of each sheet are stored in the same step. Each task writes its rows as they are
+    parsed, into a part of its own; only parts that turn out to hold rows of a refused file are written again.
     """
-    parsed = materialise(parse_records(records), "csv-records")
+    task = F.col("task")
+    rows = parse_records(records).where("record_no > 0").withColumn("task", F.spark_partition_id().cast("string"))
     with TableStore(records.sparkSession, location).change() as draft:
-        refused = draft.write(REFUSED_FILES, validate_csv_files(parsed).where("NOT accepted"))
-        staging = draft.write("staging", accepted_records(parsed, refused))
-        profile = draft.write("staging_profile", staging_profile(staging))
-    _log_rows(logging.WARNING, f"Refused CSV files (see {REFUSED_FILES} at {location})", refused)
-    _log_rows(logging.INFO, f"Loaded sheets (see staging_profile at {location})", profile)
-    return staging
+        draft.withdraw("staging")
+        draft.replace_parts("staging", rows, task, gather=False)
+        refused = draft.write(REFUSED_FILES, validate_csv_files(draft.read("staging")).where("NOT accepted"))
+        if not refused.isEmpty():
+            tainted = parts_in(draft.read("staging").join(refused, "file_name", "left_semi"), task)
+            sound = _without(draft.read("staging", tainted), refused)
+            draft.withdraw("staging", tainted)
+            draft.replace_parts("staging", sound, task, gather=False)
+        draft.tables["staging"]["schema"] = STAGING.jsonValue()
+        draft.write("staging_profile", staging_profile(draft.read("staging")))
+    _report(logging.WARNING, draft, REFUSED_FILES)
+    _report(logging.INFO, draft, "staging_profile")
+    return draft.read("staging")
+
+
+def load_extracts(extracts: Mapping[str, Extract], location: str) -> DataFrame:
+    """Replace the staging table with the rows of one or more named extracts, each with its `extract_name`.
+
+    Repeats stay. A row with a cell that can't be read is set aside with its `bad_fields` and any `row_id`. Those rows
+    and the refused files are stored in the same step. Raises `MissingColumnsError` for an extract that lacks a column.
+    """
+    named = {name: extract.rows for name, extract in extracts.items()}
+    rows = union_extracts(named, {name: name for name in STAGING.names}, "extract_name", keep=["row_id"])
+    spark, report = rows.sparkSession, StructType.fromDDL("extract_name string, file_name string, reason string")
+    refusals = [
+        extract.refused.withColumn("extract_name", F.lit(name)).select(report.names)
+        for name, extract in extracts.items()
+        if extract.refused is not None
+    ]
+    with TableStore(spark, location).change() as draft:
+        concurrently(
+            spark,
+            lambda: draft.write("staging", rows.where("bad_fields IS NULL").select("extract_name", *STAGING.names)),
+            lambda: draft.write(SET_ASIDE_ROWS, rows.where("bad_fields IS NOT NULL")),
+            lambda: draft.write(REFUSED_FILES, stack([no_rows(spark, report), *refusals])),
+        )
+    for table in (REFUSED_FILES, SET_ASIDE_ROWS):
+        _report(logging.WARNING, draft, table)
+    return draft.read("staging")
 
 
 def export_staging_csv(staging: DataFrame, location: str) -> DataFrame:
@@ -56,8 +122,16 @@ def export_staging_csv(staging: DataFrame, location: str) -> DataFrame:
         return write_staging_csv(draft, STAGING_CSV, staging)
 
 
-def _log_rows(level: int, title: str, report: DataFrame) -> None:
-    """Show the start of a stored report, if it has rows."""
-    rows = report.take(LOGGED_ROWS) if logger.isEnabledFor(level) else []
-    if rows:
-        logger.log(level, "%s:%s", title, "".join(f"\n  {row.asDict()}" for row in rows))
+def _without(rows: DataFrame, refused: DataFrame) -> DataFrame:
+    return rows.join(refused, "file_name", "left_anti")
+
+
+def _report(level: int, version: Version, table: str) -> None:
+    """Log every row of a stored report, fetching one partition at a time, and then their number."""
+    if not logger.isEnabledFor(level):
+        return
+    total = 0
+    for total, row in enumerate(version.read(table).toLocalIterator(), start=1):
+        logger.log(level, "%s %d: %s", table, total, row.asDict())
+    if total:
+        logger.log(level, "%s: %d in all, stored at %s", table, total, version.root)

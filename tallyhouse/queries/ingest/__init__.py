@@ -38,7 +38,7 @@ def flatten_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CSV extracts the staging load would refuse, and where their bad records are."""
     records = delivered_records(spark, table_path(data_dir, "csv_files"))
-    return csv_extracts.validate_csv_files(csv_extracts.parse_records(records))
+    return csv_extracts.validate_csv_files(csv_extracts.parse_records(records)).drop("reason")
 
 
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,17 @@ def conform_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.conform_extract(rows, EXTRACT_COLUMNS, keep=["row_id"])
 
 
+def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored staging table of the workbooks, the CSV files and the text rows, each row with its origin."""
+    text_rows = spark.read.parquet(table_path(data_dir, "extract_rows")).withColumnsRenamed(EXTRACT_COLUMNS)
+    delivered = {
+        "workbooks": ingest.workbook_extract(read_table(spark, data_dir, "workbooks")),
+        "csv_files": ingest.csv_extract(delivered_records(spark, table_path(data_dir, "csv_files"))),
+        "extract_rows": ingest.Extract(text_rows),
+    }
+    return ingest.load_extracts(delivered, scratch_path(spark, "staging"))
+
+
 def export_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines as read back after being written as CSV for bulk loading."""
     return ingest.export_staging_csv(read_table(spark, data_dir, "invoice_lines"), scratch_path(spark, "export"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import INTEGER, PLAIN_DECIMAL, TIME, parse
-from tallyhouse.functions.text import null_if_empty, occurrences
+from tallyhouse.functions.text import first_match, null_if_empty
 from tallyhouse.schemas import STAGING
 from tallyhouse.sources.store import Draft
 
@@ -31,8 +31,8 @@ CSV_OPTIONS = {
 
 FIELD_PATTERNS = {"quantity": INTEGER, "invoice_ts": TIME, "unit_price": PLAIN_DECIMAL, "customer_id": INTEGER}
 
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+# A field is either quoted from its first character to its last, or bare; in a bare one a quote is ordinary.
+_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
 def write_staging_csv(draft: Draft, name: str, staging: DataFrame) -> DataFrame:
@@ -45,42 +45,47 @@ def write_staging_csv(draft: Draft, name: str, staging: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Records typed as staging columns, and marked `is_bad` if they are malformed.
-
-    Headers stay as number 0 and go unchecked. Only one with an unclosed quote, which swallows the whole file,
-    counts as a bad first record.
-    """
-    fields = F.when(F.col("quotes") == 0, F.split("record", ",")).when(F.col("quotes") % 2 == 0, _quoted_fields())
-    split = records.withColumn("quotes", occurrences("record", '"')).withColumn("fields", fields)
-    raw = split.select(
+    """Records typed as staging columns, each malformed one with its first `fault`. Headers go unchecked."""
+    has_quotes = F.col("record").contains('"')
+    spelled = F.when(has_quotes, F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD)))
+    is_whole = F.concat_ws(",", "spelled") == F.col("record")
+    fields = F.when(~has_quotes, F.split("record", ",")).when(is_whole, F.col("spelled"))
+    raw = records.withColumn("spelled", spelled).withColumn("fields", fields).select(
         "file_name",
-        F.expr("bigint(greatest(record_no, quotes % 2)) AS record_no"),
+        "record_no",
+        "fault",
         F.array_size("fields").alias("field_count"),
-        *[null_if_empty(F.get("fields", place)).alias(name) for place, name in enumerate(STAGING.names)],
+        *[F.get("fields", place).alias(name) for place, name in enumerate(STAGING.names)],
     )
+    unquoted = raw.withColumns({name: null_if_empty(_unquoted(F.col(name))) for name in STAGING.names})
     typed = {name: parse(F.col(name), pattern, STAGING[name].dataType) for name, pattern in FIELD_PATTERNS.items()}
-    is_bad = ~F.col("field_count").eqNullSafe(len(STAGING))
-    for name, value in typed.items():
-        is_bad |= F.isnotnull(name) & value.isNull()
-    return raw.withColumns({"is_bad": is_bad & (F.col("record_no") > 0), **typed}).drop("field_count")
+    faults = [
+        (F.isnull("field_count"), "text_after_closing_quote"),
+        (F.col("field_count") != len(STAGING), "field_count"),
+        *((F.isnotnull(name) & F.isnull(f"typed_{name}"), f"malformed_{name}") for name in typed),
+    ]
+    return unquoted.withColumns({f"typed_{name}": value for name, value in typed.items()}).select(
+        "file_name",
+        "record_no",
+        F.when(F.col("record_no") > 0, F.coalesce("fault", first_match(faults))).alias("fault"),
+        *[F.col(f"typed_{name}" if name in typed else name).alias(name) for name in STAGING.names],
+    )
 
 
-def _quoted_fields() -> Column:
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD))
-    return F.transform(fields, lambda field: F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"')))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def validate_csv_files(parsed: DataFrame) -> DataFrame:
-    """Each file's data records, how many are bad and where the first lies, and whether the load accepts it."""
-    files = parsed.groupBy("file_name").agg(
-        F.max("record_no").alias("records"),
-        F.count_if("is_bad").alias("bad_records"),
-        F.min(F.when(F.col("is_bad"), F.col("record_no"))).alias("first_bad_record"),
+    """Each file's data records, how many are bad, the place and `reason` of the first, and whether it is accepted."""
+    files = parsed.groupBy("file_name", "fault").agg(
+        F.min("record_no").alias("first"), F.max("record_no").alias("last"), F.count("*").alias("found")
+    )
+    return files.groupBy("file_name").agg(
+        F.max("last").alias("records"),
+        F.expr("sum(if(fault IS NULL, 0, found)) AS bad_records"),
+        F.expr("min(first) FILTER (WHERE fault IS NOT NULL) AS first_bad_record"),
+        F.expr("count(fault) = 0 AS accepted"),
+        F.expr("min_by(fault, first) FILTER (WHERE fault IS NOT NULL) AS reason"),
     )
-    return files.withColumn("accepted", F.col("bad_records") == 0)
-
-
-def accepted_records(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The staging rows of the files that `validate_csv_files` accepted."""
-    refused = verdicts.where("NOT accepted")
-    return parsed.where("record_no > 0").join(refused, "file_name", "left_anti").select(STAGING.names)

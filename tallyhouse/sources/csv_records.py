@@ -1,106 +1,137 @@
-"""Cutting delivered CSV files into numbered records. A line break ends a record only outside quotes.
+"""Cutting delivered CSV files into numbered records, by one route for files of any size.
 
-The public functions give `file_name`, `record_no` and `record`. The header is number 0, and even an empty
-file has one. After an unclosed quote no further record starts.
+A quote opens only at the start of a field, and a line break ends a record only outside quotes. Every file is taken
+as chunks of whole lines. Each chunk tells how it would end if it began outside quotes and if it began inside; those
+few figures settle where each one really begins, and then all chunks are cut side by side.
+
+The public functions give `file_name`, `record_no`, `record` and `fault`. The header is number 0, and even an empty
+file has one. A record that can't be read as text is null, and its `fault` says why.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import occurrences
-from tallyhouse.operators.combine import splittable, spread, stack
-from tallyhouse.operators.ordering import Running, running_totals
-from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.tables import INPUT_SCHEMAS, is_packed, scan_files, whole_files
+from tallyhouse.operators.combine import stack
+from tallyhouse.sources.tables import INPUT_SCHEMAS, is_packed, scan_files, unscanned_files
 
-LARGE_FILE_BYTES = 16 << 20
-LARGE_TEXT_BYTES = 1 << 20
 CHUNK_LINES = 8_192
 
-_CHUNK_ORDER = ["file_name", "piece", "chunk"]
+_CHUNK = ["file_name", "piece", "chunk"]
+_BYTE_ORDER_MARK = "\ufeff"
 # Possessive repeats keep matching linear and off the stack, however long a record is.
-_RECORD = r'(?:\A|(?!\z))((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)*+)(?:\r?\n|\z)'
+_QUOTED_STRETCH = r'"(?<![^,\n]")(?:[^"]++|"")*+"?'
+_RECORD = rf'(?:\A|(?!\z))((?:[^"\r\n]++|\r(?!\n)|{_QUOTED_STRETCH}|")*+)(?:\r?\n|\z)'
 
 
-def delivered_records(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def delivered_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the .csv files under a folder, or in a Parquet table into which the files were packed."""
     if is_packed(path):
         return packed_records(spark.read.schema(INPUT_SCHEMAS["csv_files"]).parquet(path))
-    files, is_large = whole_files(spark, path, "*.csv"), F.col("file_size") > large_file_bytes
-    small = _cut_texts(files.where(~is_large).selectExpr("file_name", "string(file_bytes) AS file_text"))
-    if files.where(is_large).isEmpty():
-        return small
-    lines = scan_files(spark, path, "*.csv", "text", lineSep="\n")
-    chunks = materialise(_chunks(lines.where(F.col("_metadata.file_size") > large_file_bytes)), "csv-chunks")
-    return stack([small, _cut_chunks(chunks)])
+    unscanned = unscanned_files(spark, path, ".csv").selectExpr(
+        "file_name", "bigint(is_hidden) AS record_no", "if(is_hidden, 'hidden_name', NULL) AS fault"
+    )
+    return stack([_cut_chunks(_chunks_of_lines(scan_files(spark, path, ".csv", "text", lineSep="\n"))), unscanned])
 
 
 def packed_records(files: DataFrame) -> DataFrame:
-    """The records of a table of `file_name` and `file_text`. Those of a long text are dealt out for parsing."""
-    is_large = F.octet_length("file_text") > LARGE_TEXT_BYTES
-    return stack([_cut_texts(files.where(~is_large)), spread(_cut_texts(files.where(is_large)))])
-
+    """The records of a table of `file_name` and `file_text`."""
+    text = F.substr("file_text", F.when(F.col("file_text").startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
+    closed = F.concat(text, F.when(F.col("file_text").endswith("\n"), "").otherwise("\n"))
+    chunks = F.posexplode(F.regexp_extract_all(closed, F.lit(rf"(?:[^\n]*+\n){{1,{CHUNK_LINES}}}+"), 0))
+    sized = files.select("*", F.lit(0).alias("piece"), F.octet_length("file_text").alias("file_size"))
+    chunked = sized.select("file_name", "piece", "file_size", chunks.alias("chunk", "text"))
+    return _cut_chunks(chunked.repartition(*_CHUNK))
 
-def _cut_texts(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all("file_text", F.lit(_RECORD))
-    return files.select("file_name", F.posexplode(records).alias("record_no", "record"))
 
-
-def _chunks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines, as any number of tasks read them, each with what its neighbours must know.
-
-    `free_breaks` are the line breaks outside quotes if the chunk begins outside; otherwise the others are.
-    """
+def _chunks_of_lines(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines, as any number of tasks read them. Each ends in a line break."""
     numbered = lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.expr("coalesce(url_decode(replace(_metadata.file_path, '+', '%2B')), '') AS file_name"),
         F.col("_metadata.file_block_start").alias("piece"),
+        "_metadata.file_size",
         F.monotonically_increasing_id().alias("place"),
         "value",
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    chunks = numbered.groupBy("file_name", "piece", F.expr(f"place div {CHUNK_LINES} AS chunk")).agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"), F.count("*").alias("breaks")
+    return numbered.groupBy("file_name", "piece", F.expr(f"coalesce(place div {CHUNK_LINES}, 0) AS chunk")).agg(
+        F.max("file_size").alias("file_size"), F.concat(F.concat_ws("\n", in_order), F.lit("\n")).alias("text")
     )
-    unquoted = F.regexp_replace("text", '"[^"]*+"?', "")
-    return chunks.withColumns({"quotes": occurrences("text", '"'), "free_breaks": occurrences(unquoted, "\n")})
+
+
+def _reopened(begins_inside: Column) -> Column:
+    """A chunk's text, behind an opening quote if it begins inside quotes."""
+    return F.when(begins_inside, F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
 
 
 def _placements(chunks: DataFrame) -> DataFrame:
-    """Whether each chunk begins and ends inside quotes, and how many records end before it and by its end."""
-    counted = running_totals(chunks.drop("text"), _CHUNK_ORDER, {"quotes_by_end": Running("quotes", within=1)})
-    states = counted.selectExpr(
-        *_CHUNK_ORDER,
-        "(quotes_by_end - quotes) % 2 = 1 AS begins_inside",
-        "quotes_by_end % 2 = 1 AS ends_inside",
-        "if(begins_inside, breaks - free_breaks, free_breaks) AS records",
+    """Where each chunk stands in its file. The windows hold one small row for every `CHUNK_LINES` lines of a file."""
+    bare = [F.regexp_replace(_reopened(F.lit(inside)), _QUOTED_STRETCH, "_") for inside in (False, True)]
+    outcomes = chunks.select(*_CHUNK, "file_size", F.octet_length("text").alias("bytes"), F.array(*bare).alias("bare"))
+    outcomes = outcomes.withColumns(
+        {
+            "open_after": F.transform("bare", lambda text: (~text.endswith("\n")).cast("int")),
+            "breaks": F.transform("bare", lambda text: occurrences(text, "\n")),
+        }
+    ).drop("bare")
+
+    in_order = Window.partitionBy("file_name").orderBy("piece", "chunk")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A chunk keeps the state, swaps it, or ends the same whatever came before; the last of that kind is the anchor.
+    swaps = F.count_if(F.expr("open_after[0] > open_after[1]")).over(earlier)
+    anchor = F.last(F.expr("if(open_after[0] = open_after[1], open_after[0] + swaps, NULL)"), True).over(earlier)
+    states = outcomes.withColumn("swaps", swaps).withColumn("anchor", anchor).selectExpr(
+        "*",
+        "int((coalesce(anchor, 0) + swaps) % 2) AS state",
+        "breaks[state] AS records",
+        "open_after[state] = 1 AS ends_inside",
+    )
+    # The chunks exceed the file by one byte if its last line break was added, less the three of any byte order mark.
+    is_padded = F.pmod(F.sum("bytes").over(whole) - F.col("file_size"), F.lit(3)) == 1
+    return states.select(
+        *_CHUNK,
+        (F.col("state") == 1).alias("begins_inside"),
+        "ends_inside",
+        "records",
+        F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before"),
+        F.when(F.last("ends_inside").over(whole), F.sum("records").over(whole)).alias("unclosed_no"),
+        (is_padded & F.lead("chunk").over(in_order).isNull()).alias("is_padded"),
     )
-    totals = {"records_by_end": Running("records", within=1)}
-    return materialise(running_totals(materialise(states, "csv-states"), _CHUNK_ORDER, totals), "csv-placements")
 
 
 def _cut_chunks(chunks: DataFrame) -> DataFrame:
     """Cut every chunk by itself, and mend the few records that run from one chunk into the next."""
-    placements = _placements(chunks)
-    text = F.when(F.col("begins_inside"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
-    cuts = (
-        chunks.join(placements, _CHUNK_ORDER)
-        .select(*placements.columns, F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("place", "record"))
-        .withColumn("record_no", F.expr("records_by_end - records + place"))
+    # A pattern would turn invalid UTF-8 into valid text, so such a chunk is cut as Latin-1, which keeps every byte.
+    placed = (
+        chunks.join(_placements(chunks), _CHUNK)
+        .withColumn("is_text", F.is_valid_utf8("text"))
+        .withColumn("text", F.expr("if(is_text, text, decode(binary(text), 'ISO-8859-1'))"))
+        .withColumn("text", F.expr("if(is_padded, left(text, length(text) - 1), text)"))
     )
-    continues, breaks_off = F.expr("begins_inside AND place = 0"), F.expr("ends_inside AND place = records")
-    fragment = F.when(continues, F.substr("record", F.lit(2))).otherwise(F.col("record")).alias("fragment")
-
-    # The record of an unclosed quote runs to the end of its file. Its first fragment is enough to show the fault.
-    unclosed = placements.groupBy("file_name").agg(F.max("records_by_end").alias("unclosed_no"))
+    records = F.posexplode(F.regexp_extract_all(_reopened(F.col("begins_inside")), F.lit(_RECORD)))
+    cuts = placed.select("*", records.alias("place", "cut")).selectExpr(
+        *_CHUNK,
+        "begins_inside OR ends_inside AS is_ragged",
+        "records_before + place AS record_no",
+        "begins_inside AND place = 0 AS continues",
+        "ends_inside AND place = records AS breaks_off",
+        "record_no <=> unclosed_no AS is_unclosed",
+        "if(is_text, cut, try_validate_utf8(string(encode(cut, 'ISO-8859-1')))) AS record",
+    )
+    # An unclosed quote makes one bad record of the rest of its file, whose text is not gathered.
+    fragment = F.expr("if(is_unclosed, NULL, substr(record, if(continues, 2, 1))) AS text")
     mended = (
-        cuts.where("begins_inside OR ends_inside")
-        .where(continues | breaks_off)
-        .join(splittable(unclosed), "file_name")
-        .where(~continues | (F.col("record_no") != F.col("unclosed_no")))
-        .groupBy("file_name", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "chunk", fragment))).alias("fragments"))
-        .withColumn("record", F.array_join("fragments.fragment", ""))
+        cuts.where("is_ragged AND (continues OR breaks_off) AND NOT (continues AND is_unclosed)")
+        .groupBy("file_name", "record_no", "is_unclosed")
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "chunk", fragment)))["text"].alias("parts"))
+        .withColumn("record", F.expr("if(exists(parts, part -> part IS NULL), NULL, concat_ws('', parts))"))
+    )
+    return stack([cuts.where("NOT continues AND NOT breaks_off"), mended]).selectExpr(
+        "file_name",
+        "greatest(record_no, bigint(is_unclosed)) AS record_no",
+        "record",
+        "CASE WHEN is_unclosed THEN 'unclosed_quote' WHEN record IS NULL THEN 'invalid_utf8' END AS fault",
     )
-    return stack([cuts.where(~continues & ~breaks_off), mended]).select("file_name", "record_no", "record")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import NUMBER, TIME, cell_whole, parse, parse_whole
 from tallyhouse.functions.text import null_if_empty
+from tallyhouse.operators.combine import stack
 from tallyhouse.schemas import PRICE, STAGING
 
 # The headers of a delivered sheet, with the staging column that each one fills.
@@ -39,7 +39,8 @@ def _as_text(extract: DataFrame, name: str) -> Column:
 def conform_extract(extract: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Rename and type an extract; `mapping` gives the staging column for each of nine source columns.
 
-    Every row stays. A cell that can't be read becomes null and is named in the row's `bad_fields`.
+    Every row stays. A cell that can't be read becomes null and is named in the row's `bad_fields`. A column that has
+    its staging type already is taken as it is.
     """
     missing = [name for name in (*keep, *mapping) if name not in extract.columns]
     if missing:
@@ -52,7 +53,13 @@ def conform_extract(extract: DataFrame, mapping: Mapping[str, str], keep: Sequen
         "unit_price": parse(F.trim(texts["unit_price"]), NUMBER, PRICE),
         "customer_id": parse_whole(F.trim(texts["customer_id"]), "bigint"),
     }
-    faults = [F.when((F.trim(texts[name]) != "") & value.isNull(), name) for name, value in typed.items()]
+    ready = {
+        target: extract[source]
+        for source, target in mapping.items()
+        if target in typed and extract.schema[source].dataType == STAGING[target].dataType
+    }
+    faults = [F.when((F.trim(texts[name]) != "") & typed[name].isNull(), name) for name in typed if name not in ready]
+    typed |= ready
     return extract.select(
         *keep,
         *[(typed[name] if name in typed else null_if_empty(texts[name])).alias(name) for name in STAGING.names],
@@ -60,8 +67,23 @@ def conform_extract(extract: DataFrame, mapping: Mapping[str, str], keep: Sequen
     )
 
 
-def union_extracts(sheets: Mapping[str, DataFrame], headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
-    """The conformed rows of several named extracts, each tagged with its name. Overlaps stay."""
-    mapping = {**headers, "source_sheet": "source_sheet"}
-    tagged = (rows.withColumn("source_sheet", F.lit(name)) for name, rows in sheets.items())
-    return reduce(DataFrame.unionByName, (conform_extract(rows, mapping) for rows in tagged))
+def union_extracts(
+    extracts: Mapping[str, DataFrame],
+    headers: Mapping[str, str] = SHEET_HEADERS,
+    name_column: str = "source_sheet",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The conformed rows of several named extracts, each tagged with its name in `name_column`. Overlaps stay.
+
+    The columns in `keep` are carried along from the extracts that have them.
+    """
+
+    def conform(name: str, rows: DataFrame) -> DataFrame:
+        tagged = rows.withColumn(name_column, F.lit(name))
+        kept = [column for column in (name_column, *keep) if column in tagged.columns and column not in STAGING.names]
+        try:
+            return conform_extract(tagged, {**headers, "source_sheet": "source_sheet"}, kept)
+        except MissingColumnsError as error:
+            raise MissingColumnsError(f"{name}: {error}") from None
+
+    return stack(conform(name, rows) for name, rows in extracts.items())

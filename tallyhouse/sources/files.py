@@ -5,16 +5,18 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import reduce
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
@@ -28,11 +30,32 @@ class SharedPath:
         """The sorted names in this folder."""
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes at or under this path."""
+        return self._storage.getContentSummary(self._path).getLength()
+
+    def files(self) -> DataFrame:
+        """The `path` and `depth` of every file at or under this path, hidden ones included.
+
+        The listing goes from the file system straight into a table, without passing through Python.
+        """
+        levels, pattern = [self._spark.sql("SELECT '' AS path, 0 AS depth LIMIT 0")], self._path
+        while entries := self._storage.globStatus(pattern):
+            levels.append(self._paths_of(entries).selectExpr("value AS path", f"{len(levels) - 1} AS depth"))
+            pattern = self._new_path(pattern, "*")
+        everything = reduce(DataFrame.union, levels)
+        folders = everything.selectExpr("regexp_replace(path, '/[^/]*$', '') AS path").distinct()
+        return everything.join(folders, "path", "left_anti")
+
     def fingerprint(self) -> str:
-        """A digest of the path, its modification time, file count and size; it changes with the content."""
-        content = self._storage.getContentSummary(self._path)
-        modified = self._storage.getFileStatus(self._path).getModificationTime()
-        marks = (self._path.toString(), modified, content.getFileCount(), content.getLength())
+        """A digest of the path, length and modification time of this file, or of every file under this folder."""
+        status = self._storage.getFileStatus(self._path)
+        marks = [self._path.toString(), status.getLen(), status.getModificationTime()]
+        if status.isDirectory():
+            files = self._spark.read.load(self._path.toString(), "binaryFile", recursiveFileLookup=True)
+            marks += files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+            # The scan passes over empty and hidden files.
+            marks.append(self._storage.getContentSummary(self._path).getFileCount())
         return hashlib.sha256(repr(marks).encode()).hexdigest()[:32]
 
     def read_text(self) -> str:
@@ -63,6 +86,14 @@ class SharedPath:
         finally:
             self._storage.delete(folder, True)
 
+    def _paths_of(self, entries: JavaObject) -> DataFrame:
+        apache = self._jvm.org.apache
+        tools = apache.commons.collections4
+        paths = tools.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        texts = tools.CollectionUtils.collect(paths, tools.TransformerUtils.stringValueTransformer())
+        listed = self._spark._jsparkSession.createDataset(texts, apache.spark.sql.Encoders.STRING())
+        return DataFrame(listed.toDF(), self._spark)
+
     def _new_folder(self, prefix: str) -> JavaObject:
         folder = self._storage.makeQualified(self._new_path(self._path, f"{prefix}-{uuid4().hex}"))
         self._storage.mkdirs(folder)

@@ -98,21 +98,35 @@ class Draft(Version):
         self._record(name, rows, {WHOLE: [folder]}, file_format, options)
         return self.read(name)
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> None:
-        """Replace those parts of a table that occur in `rows`, in files sorted by `order`; the others stay."""
+    def extend(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that was written whole, without rewriting it, and return them as stored."""
+        earlier = self.parts(name)[WHOLE]
+        added = self.write(name, rows)
+        self.parts(name)[WHOLE][:0] = earlier
+        return added
+
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, order: Sequence[str] = (), gather: bool = True
+    ) -> None:
+        """Replace those parts of a table that occur in `rows`, in files sorted by `order`; the others stay.
+
+        Rows that already lie together by part need no shuffle to `gather` them.
+        """
         kept = self.parts(name) if name in self else {}
-        written = self._write_parts(name, rows, part, order)
+        written = self._write_parts(name, rows, part, order, gather)
         self._record(name, rows, kept | {value: [folder] for value, folder in written.items()})
 
     def append(self, name: str, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table and return them as stored. A part that has grown scattered is rewritten."""
+        """Add rows to a table and return them as stored. The small folders of a scattered part are merged."""
         earlier = self.parts(name) if name in self else {}
         written = self._write_parts(name, rows, part, order)
         grown = {value: [*earlier.get(value, []), folder] for value, folder in written.items()}
         self._record(name, rows, earlier | grown)
-        scattered = [value for value, folders in grown.items() if len(folders) > MAX_FOLDERS_PER_PART]
-        if scattered:
-            self.replace_parts(name, self.read(name, scattered), part, order)
+        small = [folder for folders in grown.values() for folder in self._small_folders(folders)]
+        if small:
+            scattered = self._load(name, [f"{self.root}/{folder}" for folder in small])
+            for value, merged in self._write_parts(name, scattered, part, order).items():
+                self.parts(name)[value] = [*(folder for folder in grown[value] if folder not in small), merged]
         return self._load(name, [f"{self.root}/{folder}" for folder in written.values()])
 
     def accept_batch(self, batch_no: int) -> bool:
@@ -126,9 +140,27 @@ class Draft(Version):
         """Withdraw every other table from this version."""
         self.tables = {name: table for name, table in self.tables.items() if name in names}
 
-    def _write_parts(self, name: str, rows: DataFrame, part: Column, order: Sequence[str]) -> dict[str, str]:
-        folder = f"{name}/{uuid4().hex}"
-        laid_out = rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *order)
+    def withdraw(self, name: str, parts: Iterable[str] | None = None) -> None:
+        """Withdraw a table from this version if it is there, or only the given parts of it."""
+        if parts is None:
+            self.tables.pop(name, None)
+        for part in parts or ():
+            del self.parts(name)[part]
+
+    def _small_folders(self, folders: Sequence[str]) -> list[str]:
+        """None while a part has few folders; then all but those that each outweigh all smaller ones together."""
+        if len(folders) <= MAX_FOLDERS_PER_PART:
+            return []
+        sized = sorted((SharedPath(self.spark, f"{self.root}/{folder}").size(), folder) for folder in folders)
+        while len(sized) > MAX_FOLDERS_PER_PART // 2 + 1 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+            sized.pop()
+        return [folder for _, folder in sized]
+
+    def _write_parts(
+        self, name: str, rows: DataFrame, part: Column, order: Sequence[str], gather: bool = True
+    ) -> dict[str, str]:
+        folder, rows = f"{name}/{uuid4().hex}", rows.withColumn(PART, part)
+        laid_out = (rows.hint("rebalance", PART) if gather else rows).sortWithinPartitions(PART, *order)
         laid_out.write.partitionBy(PART).parquet(f"{self.root}/{folder}")
         children = SharedPath(self.spark, f"{self.root}/{folder}").names()
         prefix = f"{PART}="

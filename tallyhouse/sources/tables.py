@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import FEED, STAGING
+from tallyhouse.sources.files import SharedPath
 
 INPUT_SCHEMAS = {
     "invoice_lines": STAGING,
@@ -31,10 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per .xlsx file under a folder, or in a Parquet table into which the files were packed."""
+    """One row per .xlsx file under a folder, or in a Parquet table into which the files were packed.
+
+    The bytes of a file that Spark won't open because of its name are null.
+    """
     if is_packed(path):
         return spark.read.schema(INPUT_SCHEMAS["workbooks"]).parquet(path)
-    return whole_files(spark, path, "*.xlsx").drop("file_size")
+    scanned = scan_files(spark, path, ".xlsx", "binaryFile").selectExpr("path AS file_name", "content AS file_bytes")
+    return scanned.union(unscanned_files(spark, path, ".xlsx").selectExpr("file_name", "if(is_hidden, NULL, X'')"))
 
 
 def is_packed(path: str) -> bool:
@@ -42,19 +47,17 @@ def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def scan_files(spark: SparkSession, folder: str, pattern: str, file_format: str, **options: str) -> DataFrame:
-    """The files anywhere under a folder whose names match a pattern, read in one of Spark's formats."""
-    return spark.read.load(folder, file_format, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
+def scan_files(spark: SparkSession, folder: str, suffix: str, file_format: str, **options: str) -> DataFrame:
+    """The files anywhere under a folder whose names end in a suffix, read in one of Spark's formats."""
+    return spark.read.load(folder, file_format, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
 
 
-def whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The name, size and bytes of each matching file under a folder.
+def unscanned_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The `file_name` of each file that `scan_files` passes over without a word, and whether it `is_hidden`.
 
-    Spark's scan passes over empty files, so they are added from its listing: a failed upload must be seen.
+    The others are empty. Hidden are those whose name, or that of a folder around them, starts with `_` or `.`.
     """
-    scan = scan_files(spark, folder, pattern, "binaryFile")
-    filled = scan.selectExpr("_metadata.file_path AS file_name", "length AS file_size", "content AS file_bytes")
-    names = [path.replace(":///", ":/", 1) for path in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    empty = listed.join(filled, "file_name", "left_anti").selectExpr("file_name", "0 AS file_size", "X'' AS file_bytes")
-    return filled.unionByName(empty)
+    listed = SharedPath(spark, folder).files().where(F.col("path").endswith(suffix))
+    is_hidden = F.expr("substring_index(path, '/', -depth)").rlike("(^|/)[_.]").alias("is_hidden")
+    unscanned = listed.join(scan_files(spark, folder, suffix, "binaryFile"), "path", "left_anti")
+    return unscanned.select(F.col("path").alias("file_name"), is_hidden)

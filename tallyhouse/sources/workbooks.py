@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.parsing import cell_time, cell_whole
 from tallyhouse.functions.text import first_match
-from tallyhouse.operators.combine import spread
-from tallyhouse.schemas import PRICE, STAGING
+from tallyhouse.operators.combine import spread, stack
+from tallyhouse.schemas import PRICE
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.extracts import SHEET_HEADERS
 
@@ -29,9 +29,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 def workbook_records(files: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFrame:
     """The records of `xlsx.unpack_workbooks`, with the cells typed as staging columns or marked `is_bad`."""
     unpack = partial(xlsx.unpack_workbooks, headers=list(SHEET_HEADERS))
-    count = F.least(F.floor(F.octet_length("file_bytes") / share_bytes) + 1, F.lit(MAX_SHARES))
+    count = F.least(F.floor(F.zeroifnull(F.octet_length("file_bytes")) / share_bytes) + 1, F.lit(MAX_SHARES))
     shares = files.withColumn("shares", count).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    records = spread(shares).mapInArrow(unpack, from_arrow_schema(xlsx.RECORDS))
+    records = _shared_out(shares).mapInArrow(unpack, from_arrow_schema(xlsx.RECORDS))
     names = list(SHEET_HEADERS.values())
     cells = {name: F.get("cells", place) for place, name in enumerate(names)}
     numbers = {name: F.when(F.get("is_number", place), cells[name]) for place, name in enumerate(names)}
@@ -49,6 +49,7 @@ def workbook_records(files: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFr
     return records.select(
         "file_name",
         "kind",
+        "damage",
         "missing_headers",
         *[value(name).alias(name) for name in names],
         "source_sheet",
@@ -56,17 +57,33 @@ def workbook_records(files: DataFrame, share_bytes: int = SHARE_BYTES) -> DataFr
     )
 
 
+def _shared_out(shares: DataFrame) -> DataFrame:
+    """Small workbooks stay where they were read, unless the scan has too few splits to occupy the cores."""
+    if shares.rdd.getNumPartitions() <= 2 * shares.sparkSession.sparkContext.defaultParallelism:
+        return spread(shares)
+    return stack([shares.where("shares = 1"), spread(shares.where("shares > 1"))])
+
+
 def validate_workbooks(records: DataFrame) -> DataFrame:
     """Each workbook's status, with its sheets, the headers that it lacks or the rows that it would load."""
+    return _verdicts(records).drop("reason")
+
+
+def refused_workbooks(records: DataFrame) -> DataFrame:
+    """The rows of `validate_workbooks` that are not in order, each with its `reason` in words."""
+    return _verdicts(records).where("status != 'ok'")
+
+
+def _verdicts(records: DataFrame) -> DataFrame:
     files = records.groupBy("file_name").agg(
-        F.expr("bool_or(kind = 'damage') AS is_damaged"),
+        F.expr("array_min(collect_set(damage)) AS damage"),
         F.expr("int(count_if(kind = 'sheet')) AS sheets"),
         F.expr("count_if(kind = 'row') AS rows"),
         F.expr("sort_array(array_distinct(flatten(collect_set(missing_headers)))) AS missing"),
         F.expr("bool_or(is_bad) AS has_bad_value"),
     )
     faults = [
-        (F.col("is_damaged"), "unreadable"),
+        (F.isnotnull("damage"), "unreadable"),
         (F.size("missing") > 0, "missing_headers"),
         (F.col("has_bad_value"), "bad_value"),
     ]
@@ -76,10 +93,5 @@ def validate_workbooks(records: DataFrame) -> DataFrame:
         "if(status != 'unreadable', sheets, NULL) AS sheet_count",
         "if(status = 'missing_headers', array_join(missing, ','), NULL) AS missing_headers",
         "if(status = 'ok', rows, NULL) AS data_rows",
+        "concat_ws(': ', status, damage, missing_headers) AS reason",
     )
-
-
-def accepted_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The data rows of the workbooks that `validate_workbooks` found in order, with their file names."""
-    refused = verdicts.where("status != 'ok'")
-    return records.where("kind = 'row'").join(refused, "file_name", "left_anti").select("file_name", *STAGING.names)

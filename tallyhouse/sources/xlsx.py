@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import io
 import itertools
+import lzma
 import posixpath
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import IO, Any
-from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
+from contextlib import contextmanager
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -21,114 +22,161 @@ import pyarrow as pa
 RECORDS = pa.schema(
     [
         ("file_name", pa.string()),
-        ("kind", pa.string()),
+        ("damage", pa.string()),
         ("source_sheet", pa.string()),
+        ("counts_from_1904", pa.bool_()),
+        ("kind", pa.string()),
         ("missing_headers", pa.list_(pa.string())),
         ("cells", pa.list_(pa.string())),
         ("is_number", pa.list_(pa.bool_())),
-        ("counts_from_1904", pa.bool_()),
     ]
 )
 BATCH_RECORDS = 10_000
 BLOCK_BYTES = 1 << 16
-DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
+# What the standard library raises for bytes that are no sound zip file or XML. Only its own calls are guarded.
+_ZIP_FAULTS = (BadZipFile, zlib.error, lzma.LZMAError, KeyError, ValueError, EOFError, OSError, RuntimeError)
+_XML_FAULTS = (ParseError, LookupError, ValueError)
 _UP_TO_LAST_ROW_END = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
 
 
+class DamagedWorkbook(Exception):
+    """The bytes are not a complete workbook."""
+
+
 def unpack_workbooks(batches: Iterable[pa.RecordBatch], headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """A 'sheet' record for each sheet, a 'row' for each data row, and 'damage' if a workbook breaks off.
+    """A 'sheet' record for each sheet, a 'row' for each data row, and 'damage' with its cause if a workbook has any.
 
     An input row is one `share` of a workbook's `shares`; together they give each sheet and row once.
     """
-    records = (
-        {"file_name": file["file_name"], **record}
-        for batch in batches
-        for file in batch.to_pylist()
-        for record in _workbook_records(file["file_bytes"], headers, file["share"], file["shares"])
-    )
-    while chunk := list(itertools.islice(records, BATCH_RECORDS)):
-        yield pa.RecordBatch.from_pylist(chunk, RECORDS)
 
+    def records(name: str, content: bytes | None, share: int, shares: int) -> Iterator[tuple]:
+        try:
+            yield from ((name, None, *record) for record in _workbook_records(content, headers, share, shares))
+        except DamagedWorkbook as damage:
+            yield name, str(damage), None, None, "damage", None, None, None
+
+    files = (row for batch in batches for row in zip(*batch.select(["file_name", "file_bytes", "share", "shares"])))
+    every_record = (record for file in files for record in records(*(cell.as_py() for cell in file)))
+    for chunk in itertools.batched(every_record, BATCH_RECORDS):
+        yield pa.record_batch(list(zip(*chunk)), schema=RECORDS)
 
-def _workbook_records(content: bytes, headers: Sequence[str], share: int, shares: int) -> Iterator[dict[str, Any]]:
+
+@contextmanager
+def _as_damage(faults: tuple[type[Exception], ...]) -> Iterator[None]:
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            if share == 0 and archive.testzip():
-                raise BadZipFile("A part of the workbook fails its checksum")
-            (main_part,) = _related_parts(archive, "", "officeDocument").values()
-            workbook = fromstring(archive.read(main_part))
-            from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.iterfind("{*}workbookPr"))
-            string_parts = _related_parts(archive, main_part, "sharedStrings").values()
-            strings = [_text(item) for part in string_parts for item in fromstring(archive.read(part))]
-            for name, part in _worksheets(workbook, _related_parts(archive, main_part, "worksheet")):
-                for record in _sheet_records(_rows(archive.open(part), share, shares), strings, headers):
-                    if share == 0 or record["kind"] == "row":
-                        yield {"source_sheet": name, "counts_from_1904": from_1904, **record}
-    except DAMAGE:
-        yield {"kind": "damage"}
+        yield
+    except faults as fault:
+        raise DamagedWorkbook(f"{type(fault).__name__}: {fault}") from fault
+
+
+def _workbook_records(content: bytes | None, headers: Sequence[str], share: int, shares: int) -> Iterator[tuple]:
+    if content is None:
+        raise DamagedWorkbook("A file whose name starts with _ or . can't be read")
+    with _as_damage(_ZIP_FAULTS):
+        archive = ZipFile(io.BytesIO(content))
+        if share == 0 and archive.testzip():
+            raise DamagedWorkbook("A part of the workbook fails its checksum")
+    main_part = next(iter(_related_parts(archive, "", "officeDocument").values()), "")
+    workbook = _document(archive, main_part)
+    from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.iterfind("{*}workbookPr"))
+    string_parts = _related_parts(archive, main_part, "sharedStrings").values()
+    strings = [text for part in string_parts for text in _shared_strings(archive, part)]
+    for name, part in _worksheets(archive, main_part, workbook):
+        for record in _sheet_records(_rows(_blocks(archive, part), share, shares), strings, headers):
+            if share == 0 or record[0] == "row":
+                yield name, from_1904, *record
+
+
+def _blocks(archive: ZipFile, part: str) -> Iterator[bytes]:
+    with _as_damage(_ZIP_FAULTS), archive.open(part) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            yield block
+
+
+def _parse(parser: XMLPullParser, xml: bytes, is_last: bool = False) -> list[Element]:
+    """The elements that end in this stretch of a document."""
+    with _as_damage(_XML_FAULTS):
+        parser.feed(xml)
+        if is_last:
+            parser.close()
+        else:
+            parser.flush()
+        return [element for _, element in parser.read_events()]
+
+
+def _document(archive: ZipFile, part: str) -> Element:
+    return _parse(XMLPullParser(), b"".join(_blocks(archive, part)), is_last=True)[-1]
+
+
+def _shared_strings(archive: ZipFile, part: str) -> Iterator[str]:
+    parser = XMLPullParser()
+    for block in itertools.chain(_blocks(archive, part), [b""]):
+        for item in _parse(parser, block, is_last=not block):
+            if item.tag.endswith("si"):
+                yield _text(item)
+                item.clear()
 
 
 def _related_parts(archive: ZipFile, part: str, kind: str) -> dict[str, str]:
     """The paths of the parts of one kind that `part` links to, by link id."""
     folder, name = posixpath.split(part)
     return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-        if link.attrib["Type"].endswith(f"/{kind}")
+        link.get("Id", ""): posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/")
+        for link in _document(archive, posixpath.join(folder, "_rels", f"{name}.rels"))
+        if link.get("Type", "").endswith(f"/{kind}")
     }
 
 
-def _worksheets(workbook: Element, parts: dict[str, str]) -> list[tuple[str, str]]:
-    """The name and path of each sheet that holds cells, as opposed to a chart."""
-    sheets = [
-        (sheet.attrib["name"], parts[link])
-        for sheet in workbook.iterfind("{*}sheets/{*}sheet")
-        for attribute, link in sheet.items()
-        if attribute.endswith("}id") and link in parts
-    ]
+def _worksheets(archive: ZipFile, main_part: str, workbook: Element) -> list[tuple[str, str]]:
+    """The name and path of each declared sheet. Only charts are passed over; a sheet that leads nowhere is damage."""
+    parts, charts = (_related_parts(archive, main_part, kind) for kind in ("worksheet", "chartsheet"))
+    sheets = []
+    for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
+        link = next((value for attribute, value in sheet.items() if attribute.endswith("}id")), None)
+        if link in parts and "name" in sheet.attrib:
+            sheets.append((sheet.attrib["name"], parts[link]))
+        elif link not in charts:
+            raise DamagedWorkbook(f"The sheet {sheet.get('name')!r} is declared but absent")
     if not sheets:
-        raise ValueError("The workbook has no worksheet")
+        raise DamagedWorkbook("The workbook has no worksheet")
     return sheets
 
 
-def _rows(sheet: IO[bytes], share: int, shares: int) -> Iterator[Element]:
+def _rows(blocks: Iterable[bytes], share: int, shares: int) -> Iterator[Element]:
     """The sheet's top row, then the other rows of this share.
 
     The XML is cut into blocks at row ends, and the shares take turns at them. Skipping a block costs only
     its unzipping, which is far quicker than parsing it.
     """
-    parser, pending, block_no = XMLPullParser(["end"]), b"", 0
-    while more := sheet.read(BLOCK_BYTES):
+
+    def rows_in(xml: bytes, is_last: bool = False) -> list[Element]:
+        return [element for element in _parse(parser, xml, is_last) if element.tag.endswith("row")]
+
+    parser, pending, block_no = XMLPullParser(), b"", 0
+    for more in blocks:
         pending += more
         if block := _UP_TO_LAST_ROW_END.match(pending):
             if block_no % shares == share:
-                yield from _parse_rows(parser, block.group())
+                yield from rows_in(block.group())
             elif block_no == 0:
-                yield from _parse_rows(parser, block.group())[:1]
+                yield from rows_in(block.group())[:1]
             pending, block_no = pending[block.end() :], block_no + 1
-    last_rows = _parse_rows(parser, pending)
-    parser.close()
+    last_rows = rows_in(pending, is_last=True)
     yield from last_rows if share == 0 else []
 
 
-def _parse_rows(parser: XMLPullParser, xml: bytes) -> list[Element]:
-    parser.feed(xml)
-    parser.flush()
-    return [element for _, element in parser.read_events() if element.tag.endswith("row")]
-
-
-def _sheet_records(rows: Iterator[Element], strings: Sequence[str], headers: Sequence[str]) -> Iterator[dict[str, Any]]:
+def _sheet_records(rows: Iterator[Element], strings: Sequence[str], headers: Sequence[str]) -> Iterator[tuple]:
     top = next(rows, None)
     titles = _take_cells(top, strings) if top is not None and top.get("r", "1") == "1" else {}
     columns = {title: column for column, (title, _) in sorted(titles.items(), reverse=True)}
-    yield {"kind": "sheet", "missing_headers": [header for header in headers if header not in columns]}
+    yield "sheet", [header for header in headers if header not in columns], None, None
     wanted = [columns.get(header) for header in headers]
     for row in rows:
         filled = _take_cells(row, strings)
         cells, is_number = zip(*[filled.get(column, (None, None)) for column in wanted])
         if any(cells):
-            yield {"kind": "row", "cells": cells, "is_number": is_number}
+            yield "row", None, cells, is_number
 
 
 def _take_cells(row: Element, strings: Sequence[str]) -> dict[int, tuple[str, bool]]:
@@ -138,6 +186,8 @@ def _take_cells(row: Element, strings: Sequence[str]) -> dict[int, tuple[str, bo
         column = _column_number(cell.get("r", "")) or column + 1
         kind, text = cell.get("t", "n"), _text(cell)
         if text and kind == "s":
+            if not (text.strip().isdecimal() and len(text) < 20 and int(text) < len(strings)):
+                raise DamagedWorkbook(f"Cell {cell.get('r')} names a shared string that doesn't exist")
             text = strings[int(text)]
         if text:
             cells[column] = (text, kind == "n")

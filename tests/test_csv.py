@@ -2,6 +2,7 @@
 
 import csv
 import io
+import logging
 import random
 import re
 from datetime import datetime
@@ -18,6 +19,7 @@ from tallyhouse.schemas import STAGING
 from tallyhouse.sources import csv_records
 from tallyhouse.sources.csv_extracts import parse_records, validate_csv_files
 from tallyhouse.sources.csv_records import delivered_records, packed_records
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
 from tests.support import assert_same_rows, line, rows_of, settings, staging_of, values_by
 
@@ -45,6 +47,11 @@ FILES = {
     "field_counts": (text_of(GOOD, GOOD + ",", GOOD.partition(",")[2]), (3, 2, 2)),
     "unclosed": (text_of(GOOD, record(description='"cut'), GOOD, GOOD), (2, 1, 2)),
     "unclosed_header": ('"' + text_of(GOOD, GOOD), (1, 1, 1)),
+    "inch_marks": (text_of(record(description='12" TRAY'), record(description='10" PLATE')), (2, 0, None)),
+    "bare_quotes": (text_of(record(description='SAY "HI" ""MUG')), (1, 0, None)),
+    "after_quote": (text_of(record(description='"a" b"'), GOOD + ',"x"y', GOOD), (3, 2, 1)),
+    "last_cr": (text_of(GOOD).rstrip() + "\r", (1, 0, None)),
+    "marked 100% a+b": ('\ufeff"a\nb"\r\n' + GOOD + "\r\n", (1, 0, None)),
     "integers": (text_of(*[record(quantity=text) for text in ("12.0", " 1", "2147483648", "１", '"1\n"')]), (5, 5, 1)),
     "prices": (text_of(*[record(unit_price=text) for text in ("99999999.99994", "99999999.99995", "1e2")]), (3, 2, 2)),
     "times": (text_of(*[record(invoice_ts=text) for text in ("2023-02-29 10:00:00", "2024-01-15")]), (2, 2, 1)),
@@ -56,6 +63,11 @@ LOADED = [
     line(country=None),
     line(quantity=7, price="-0.0001", customer=-3),
     dict.fromkeys(STAGING.names),
+    line(description='12" TRAY'),
+    line(description='10" PLATE'),
+    line(description='SAY "HI" ""MUG'),
+    line(source_sheet="S1\r"),
+    line(),
 ]
 
 
@@ -65,17 +77,28 @@ def packed(spark, texts):
     )
 
 
-@pytest.fixture(params=["packed", "loose", "loose and read by line"])
-def records(request, spark, tmp_path, tiny_ranges, monkeypatch):
-    monkeypatch.setattr(csv_records, "CHUNK_LINES", 1)
-    texts = {f"{name}.csv": text for name, (text, _) in FILES.items()}
-    if request.param == "packed":
-        return packed(spark, texts)
-    (tmp_path / "delivery").mkdir()
-    for name, text in texts.items():
-        (tmp_path / "delivery" / name).write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        return delivered_records(spark, str(tmp_path / "delivery"), 1 << 20 if request.param == "loose" else 0)
+@pytest.fixture(params=["packed", "packed, by line", "loose", "loose, by line"])
+def deliver(request, spark, tmp_path, monkeypatch):
+    """Gives the records of files, from their bytes by name. By line, every file is cut as a very large one is."""
+    by_line = request.param.endswith("by line")
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 1 if by_line else csv_records.CHUNK_LINES)
+
+    def records_of(contents):
+        if request.param.startswith("packed"):
+            files = spark.createDataFrame(pa.table({"file_name": list(contents), "raw": list(contents.values())}))
+            return packed_records(files.selectExpr("file_name", "string(raw) AS file_text"))
+        (tmp_path / "delivery").mkdir()
+        for name, content in contents.items():
+            (tmp_path / "delivery" / name).write_bytes(content)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "100" if by_line else "1m"}):
+            return materialise(delivered_records(spark, str(tmp_path / "delivery")), "records")
+
+    return records_of
+
+
+@pytest.fixture
+def records(deliver):
+    return deliver({f"{name}.csv": text.encode() for name, (text, _) in FILES.items()})
 
 
 def test_validation_finds_each_bad_record(records):
@@ -94,19 +117,64 @@ def test_load_takes_files_whole_and_replaces_the_table(spark, records, location)
     assert_same_rows(rows_of(stored.read("staging")), LOADED)
     refused = {Path(row["file_name"]).stem for row in rows_of(stored.read(REFUSED_FILES))}
     assert refused == {name for name, (_, (_, bad, _)) in FILES.items() if bad}
-    assert values_by(stored.read("staging_profile"), "source_sheet", "rows_loaded") == {"S1": 5, None: 1}
+    assert values_by(stored.read("staging_profile"), "source_sheet", "rows_loaded") == {"S1": 9, "S1\r": 1, None: 1}
 
 
-def test_chunks_give_the_same_records_as_whole_files(spark, tmp_path, monkeypatch):
-    draw = random.Random(8)
-    for number in range(20):
-        scrambled = "".join(draw.choices(["a", "é", ",", "\n", "\n", "\r\n", '"'], k=300))
-        (tmp_path / f"{number}.csv").write_bytes((scrambled + '"' * (scrambled.count('"') % 2)).encode())
-    whole = rows_of(delivered_records(spark, str(tmp_path)))
-    monkeypatch.setattr(csv_records, "CHUNK_LINES", 5)
+def test_invalid_utf8_is_a_bad_record_unless_it_is_in_the_header(deliver):
+    latin = [GOOD, record(description="CAFÉ"), record(description='"a\nÉ\nb"')]
+    contents = {
+        "latin.csv": text_of(*latin).encode("latin-1") + record(description="CAFÉ").encode(),
+        "header.csv": b"\xff" + text_of(record(description="É😀")).encode(),
+    }
+    parsed = parse_records(deliver(contents))
+    found = values_by(validate_csv_files(parsed), "records", "bad_records", "first_bad_record", "reason")
+    assert found == {4: (2, 2, "invalid_utf8"), 1: (0, None, None)}
+    assert {row.description for row in parsed.where("record_no > 0").collect()} == {"RED MUG", "CAFÉ", "É😀", None}
+
+
+def test_every_refused_file_is_reported_even_a_hidden_one(spark, tmp_path, location, caplog):
+    delivery = tmp_path / "_inbox"
+    texts = {f"bad{number}.csv": text_of(GOOD, record(quantity="x")) for number in range(25)}
+    sound = ["deep/er/good.csv", "folder.csv/good.csv", "_y.csv", "deep/.z.csv", "_old/x.csv"]
+    texts |= dict.fromkeys(sound, text_of(GOOD))
+    for name, text in texts.items():
+        (delivery / name).parent.mkdir(parents=True, exist_ok=True)
+        (delivery / name).write_text(text)
+    with caplog.at_level(logging.WARNING):
+        assert load_staging_csv(delivered_records(spark, str(delivery)), location).count() == 2
+    reasons = values_by(TableStore(spark, location).current().read(REFUSED_FILES), "file_name", "reason")
+    assert sorted(reasons.values()) == ["hidden_name"] * 3 + ["malformed_quantity"] * 25
+    assert all(name in caplog.text for name in reasons) and "28 in all" in caplog.text
+
+
+def records_by_hand(text):
+    """The records of a text, read character by character; None for the rest after an unclosed quote."""
+    records, start, state = [], 0, "field start"
+    for place, character in enumerate(text):
+        if state == "quoted":
+            state = "after quote" if character == '"' else state
+        elif character == '"' and state != "bare":
+            state = "quoted"
+        else:
+            state = "field start" if character in ",\n" else "bare"
+            if character == "\n":
+                records.append(text[start:place].removesuffix("\r"))
+                start = place + 1
+    return records + ([None] if state == "quoted" else [text[start:]] if text[start:] else [])
+
+
+@pytest.mark.parametrize("chunk_lines", [3, csv_records.CHUNK_LINES])
+def test_chunks_give_the_records_of_reading_character_by_character(spark, tmp_path, monkeypatch, chunk_lines):
+    draw, characters = random.Random(8), ["a", "é", ",", "\n", "\r", "\r\n", '"']
+    texts = {f"{number}.csv": "header\n" + "".join(draw.choices(characters, k=300)) for number in range(20)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = [(name, *entry) for name, text in texts.items() for entry in enumerate(records_by_hand(text))]
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", chunk_lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        in_chunks = delivered_records(spark, str(tmp_path), large_file_bytes=0)
-    assert_same_rows(rows_of(in_chunks), whole)
+        for found in (delivered_records(spark, str(tmp_path)), packed(spark, texts)):
+            cut = [(Path(row.file_name).name, row.record_no, row.record) for row in found.collect()]
+            assert sorted(cut) == sorted(expected)
 
 
 def test_a_very_long_field_is_read_whole(spark):

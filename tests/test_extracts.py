@@ -6,8 +6,12 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
+from tallyhouse.plans.ingest import REFUSED_FILES, SET_ASIDE_ROWS, Extract, load_extracts
+from tallyhouse.queries import ingest
+from tallyhouse.schemas import STAGING
 from tallyhouse.sources.extracts import SHEET_HEADERS, MissingColumnsError, union_extracts
-from tests.support import assert_same_rows, line, rows_of
+from tallyhouse.sources.store import TableStore
+from tests.support import assert_same_rows, line, rows_of, staging_of, values_by
 
 PLAIN = dict(zip(SHEET_HEADERS, ["500001", "10001", "RED MUG", "1", "2024-01-15 10:00:00", "1", "1", "United Kingdom"]))
 FAULTY = object()
@@ -63,5 +67,34 @@ def test_sheets_are_tagged_and_overlaps_stay(spark):
 
 
 def test_missing_columns_are_named(spark):
-    with pytest.raises(MissingColumnsError, match="Price, Country"):
+    with pytest.raises(MissingColumnsError, match="S1.*Price, Country"):
         union_extracts({"S1": extract_of(spark, [PLAIN]).drop("Price", "Country")})
+
+
+def test_named_extracts_replace_staging_and_account_for_what_they_leave_out(spark, location):
+    precise = line(at="2024-01-15 10:00:00.25", source_sheet=None)
+    cells = [PLAIN | {"row_id": 1, "source_sheet": "S1"}, PLAIN | {"row_id": 2, "source_sheet": "S1", "Price": "x"}]
+    refused = extract_of(spark, [{"file_name": "a.csv", "reason": "field_count"}])
+    extracts = {
+        "typed": Extract(staging_of(spark, [precise, precise]).select(STAGING.names[::-1]), refused),
+        "text": Extract(extract_of(spark, cells).withColumnsRenamed(SHEET_HEADERS)),
+    }
+    load_extracts(extracts, location)
+    expected = [precise | {"extract_name": "typed"}] * 2 + [line(extract_name="text")]
+    assert_same_rows(rows_of(load_extracts(extracts, location)), expected)
+    stored = TableStore(spark, location).current()
+    assert values_by(stored.read(SET_ASIDE_ROWS), "row_id", "extract_name", "bad_fields") == {2: ("text", "unit_price")}
+    assert stored.read(REFUSED_FILES).collect() == [("typed", "a.csv", "field_count")]
+    with pytest.raises(MissingColumnsError, match="narrow.*quantity, source_sheet"):
+        load_extracts({"narrow": Extract(staging_of(spark, []).drop("quantity", "source_sheet"))}, location)
+
+
+def test_the_union_of_the_samples_is_the_sum_of_their_loads(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    loads = {
+        "workbooks": ingest.flatten_workbooks(spark, folder),
+        "csv_files": ingest.load_staging_csv(spark, folder),
+        "extract_rows": ingest.conform_extract(spark, folder).where("bad_fields IS NULL"),
+    }
+    expected = [row | {"extract_name": name} for name, rows in loads.items() for row in rows_of(rows[STAGING.names])]
+    assert_same_rows(rows_of(ingest.union_extracts(spark, folder)), expected)

@@ -83,6 +83,17 @@ def test_appended_parts_are_compacted(spark, location, monkeypatch):
     assert ids(draft.read("a")) == list(range(8))
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, location, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PART", 2)
+    with TableStore(spark, location).change() as draft:
+        draft.append("a", spark.range(10, 20_000), parity())
+        (large,) = draft.paths("a", ["0"])
+        for start in range(0, 10, 2):
+            draft.append("a", spark.range(start, start + 2), parity())
+    assert large in draft.paths("a", ["0"]) and len(draft.paths("a", ["0"])) == 2
+    assert ids(draft.read("a")) == list(range(20_000))
+
+
 def session_like(master, folder):
     return SimpleNamespace(
         conf={"spark.checkpoint.dir": folder},

@@ -2,14 +2,16 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.ingest import REFUSED_FILES, STAGING_CSV, flatten_workbooks
 from tallyhouse.queries import ingest
 from tallyhouse.schemas import STAGING
+from tallyhouse.sources import xlsx
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import workbook_files
 from tallyhouse.sources.workbooks import validate_workbooks, workbook_records
-from tests.support import assert_same_rows, line, rows_of, values_by
+from tests.support import assert_same_rows, line, physical_plan, rows_of, values_by
 from tests.workbook_writer import HEADERS, sheet_of, workbook
 
 PLAIN = sheet_of([line()])
@@ -33,6 +35,10 @@ def test_each_workbook_gets_the_first_status_that_applies(spark):
         "altered": (workbook({"S1": PLAIN}).replace(b"RED MUG", b"RED JUG"), unreadable),
         "no sheets": (workbook({}), unreadable),
         "lost sheet": (workbook({"S1": [["Other"]], "S2": PLAIN}, leave_out=["xl/worksheets/sheet1.xml"]), unreadable),
+        "lost link": (workbook({"S1": PLAIN, "S2": PLAIN}, link_kinds={"S2": None}), unreadable),
+        "chart": (workbook({"S1": PLAIN, "S2": []}, link_kinds={"S2": "chartsheet"}), ("ok", 1, None, 1)),
+        "lost string": (with_cell(description=b't="s"><v>7</v>'), unreadable),
+        "broken markup": (with_cell(description=b"><v>"), unreadable),
         "headers": (
             workbook({"S1": [["invoice", *HEADERS[1:]]], "S2": [HEADERS[:-1], ["text"] * 8]}),
             ("missing_headers", 2, "Country,Invoice", None),
@@ -87,6 +93,29 @@ def test_a_large_workbook_is_shared_between_tasks_without_loss(spark):
     assert tuple(validate_workbooks(records).first()) == ("large", "ok", 2, None, 6_000)
 
 
+def test_small_workbooks_in_many_splits_are_not_shuffled(spark):
+    files = spark.range(40, numPartitions=20).selectExpr("string(id) AS file_name")
+    records = workbook_records(files.withColumn("file_bytes", F.lit(workbook({"S1": PLAIN}))))
+    assert "Exchange" not in physical_plan(records)
+    assert records.where("kind = 'row'").count() == 40
+
+
+def test_refusals_name_their_cause(spark, tmp_path, location):
+    lost_link = workbook({"S1": PLAIN, "S2": PLAIN}, link_kinds={"S2": None})
+    for name, content in {"_hidden": workbook({"S1": PLAIN}), "empty": b"", "lost": lost_link}.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(content)
+    assert flatten_workbooks(workbook_files(spark, str(tmp_path)), location).isEmpty()
+    hidden, empty, lost = sorted(TableStore(spark, location).current().read(REFUSED_FILES).collect())
+    assert "name starts with" in hidden.reason and "BadZipFile" in empty.reason and "'S2' is declared" in lost.reason
+
+
+def test_a_fault_in_the_reader_is_not_taken_for_damage(monkeypatch):
+    monkeypatch.setattr(xlsx, "_column_number", lambda address: {}[address])
+    files = pa.record_batch({"file_name": ["a"], "file_bytes": [workbook({"S1": PLAIN})], "share": [0], "shares": [1]})
+    with pytest.raises(KeyError):
+        list(xlsx.unpack_workbooks([files], HEADERS))
+
+
 def test_a_delivery_without_workbooks_fails(spark, tmp_path, location):
     with pytest.raises(FileNotFoundError):
         flatten_workbooks(workbook_files(spark, str(tmp_path)), location)

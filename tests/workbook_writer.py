@@ -18,8 +18,11 @@ def sheet_of(lines):
     return [HEADERS, *[[row[name] for name in SHEET_HEADERS.values()] for row in lines]]
 
 
-def workbook(sheets, shared=False, properties="", leave_out=()):
-    """A workbook from rows by sheet name. A cell given as bytes is raw XML: its attributes, '>' and content."""
+def workbook(sheets, shared=False, properties="", leave_out=(), link_kinds=None):
+    """A workbook from rows by sheet name. A cell given as bytes is raw XML: its attributes, '>' and content.
+
+    `link_kinds` gives some sheets, by name, another kind of link than that to a worksheet, or with None no link.
+    """
     strings = {}
 
     def cell(address, value):
@@ -52,11 +55,12 @@ def workbook(sheets, shared=False, properties="", leave_out=()):
         parts[f"xl/{paths[name]}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{content}</sheetData></worksheet>'
     listed = "".join(f'<sheet name="{name}" r:id="{path}"/>' for name, path in paths.items())
     book = f"{properties}<sheets>{listed}</sheets>"
+    kinds = dict.fromkeys(sheets, "worksheet") | (link_kinds or {})
     parts |= {
         "_rels/.rels": links({"/xl/workbook.xml": "officeDocument"}),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINK}">{book}</workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            dict.fromkeys(paths.values(), "worksheet") | {"strings.xml": "sharedStrings"}
+            {paths[name]: kind for name, kind in kinds.items() if kind} | {"strings.xml": "sharedStrings"}
         ),
         "xl/strings.xml": f'<sst xmlns="{MAIN}">{"".join(f"<si><t>{escape(text)}</t></si>" for text in strings)}</sst>',
     }
