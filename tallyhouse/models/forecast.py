@@ -20,8 +20,6 @@ from tallyhouse.warehouse import Warehouse
 # Whole weeks, so that every weekday weighs the same.
 LEVEL_DAYS = 56
 YEAR_DAYS = 364
-# A day counts at most as this quantile of its category's days, so that one bulk order doesn't set the level.
-ORDINARY_DAYS = 0.98
 
 
 def _shape(history: DataFrame, horizon_days: int) -> DataFrame:
@@ -50,11 +48,15 @@ def _shape(history: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
-def forecast_daily_revenue(warehouse: Warehouse, horizon_days: int = 28) -> DataFrame:
-    """The last `horizon_days` as forecast from the time before, beside the actual revenue and a flat baseline."""
+def forecast_daily_revenue(warehouse: Warehouse, horizon_days: int = 28, ordinary_days: float = 0.98) -> DataFrame:
+    """The last `horizon_days` as forecast from the time before, beside the actual revenue and a flat baseline.
+
+    In fitting, a day counts at most as the quantile `ordinary_days` of its category's days, so that one bulk order
+    doesn't set the level; with 1, every day counts in full.
+    """
     revenue = sales_totals(warehouse, ["product_category", "full_date"], ["net_revenue"])
     daily = materialise(with_age(revenue, "full_date", warehouse.fact_sales, horizon_days), "daily-revenue")
-    limit = F.percentile(F.abs("net_revenue"), ORDINARY_DAYS).over(Window.partitionBy("product_category"))
+    limit = F.percentile(F.abs("net_revenue"), ordinary_days).over(Window.partitionBy("product_category"))
     ordinary = F.signum("net_revenue") * F.least(F.abs("net_revenue"), limit)
     history = daily.where("age >= 0").withColumn("revenue", ordinary)
     levels = history.groupBy("product_category").agg(

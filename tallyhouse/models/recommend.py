@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.backtest import known_customer_sales
+from tallyhouse.operators.combine import dealt_out
 from tallyhouse.operators.ordering import Running, running_totals
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse import Warehouse
@@ -19,6 +20,8 @@ from tallyhouse.warehouse import Warehouse
 HALF_WEIGHT_DAYS = 180
 # Until a customer has bought this many products, the taste of all customers outweighs their own.
 PRIOR_PRODUCTS = 20
+# A customer who owns much of a category has its places searched in stretches of this length, by several tasks.
+STRETCH_PLACES = 256
 
 
 def _purchases(warehouse: Warehouse, held_out_days: int) -> DataFrame:
@@ -68,10 +71,14 @@ def recommend_products(warehouse: Warehouse, count: int = 10, held_out_days: int
     charts = running_totals(products, chart_order, {"place": Running(within=1)})
 
     # At worst a customer owns the very top of a category, so `owned + count` places always hold enough.
+    stretches = _tastes(training, products).withColumn("depth", F.col("owned") + count).selectExpr(
+        "*", f"explode(sequence(1, depth, {STRETCH_PLACES})) AS start"
+    )
+    owned, categories = products.selectExpr("coalesce(sum(buyers), 0)", "count(DISTINCT product_category)").first()
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "stock_code")
     return (
-        _tastes(training, products)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+        dealt_out(stretches, owned + warehouse.dim_customer.count() * categories * count)
+        .withColumn("place", F.expr(f"explode(sequence(start, least(start + {STRETCH_PLACES - 1}, depth)))"))
         .join(charts, ["product_category", "place"])
         .select("customer_key", "stock_code", F.expr("taste * popularity AS score"))
         .join(purchases, ["customer_key", "stock_code"], "left")

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.models.backtest import known_customer_sales
 from tallyhouse.sources.scratch import materialise
 
-# Examples come from this many horizons before the cutoff, so that no single season sets the base rate.
-TRAINING_HORIZONS = 4
 FEATURES = ("recency_days", "frequency_orders", "days_known", "recent_orders", "orders_last_year")
 
 
-def _customer_states(fact: DataFrame, horizon_days: int) -> DataFrame:
+def _customer_states(fact: DataFrame, horizon_days: int, training_horizons: int) -> DataFrame:
     """What was known of each customer `days_back` before the cutoff, and whether a purchase followed."""
     invoices = (
         known_customer_sales(fact, horizon_days)
@@ -23,7 +21,7 @@ def _customer_states(fact: DataFrame, horizon_days: int) -> DataFrame:
         .distinct()
         .withColumn("opens_invoice", F.expr("age = max(age) OVER (PARTITION BY customer_key, invoice_no)"))
     )
-    moments = F.lit([horizon_days * step for step in range(TRAINING_HORIZONS + 1)])
+    moments = F.lit([horizon_days * step for step in range(training_horizons + 1)])
     return (
         invoices.withColumn("days_back", F.explode(moments))
         .withColumn("age", F.col("age") - F.col("days_back"))
@@ -40,9 +38,13 @@ def _customer_states(fact: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
-def predict_repeat_purchase(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """Each customer's probability of buying within the last `horizon_days`, learned only from the time before."""
-    states = materialise(_customer_states(fact, horizon_days), "customer-states").withColumns(
+def predict_repeat_purchase(fact: DataFrame, horizon_days: int = 90, training_horizons: int = 4) -> DataFrame:
+    """Each customer's probability of buying within the last `horizon_days`, learned only from the time before.
+
+    Features use all history. Labelled examples are taken at the starts of the last `training_horizons` horizons
+    before the cutoff; the default spans a year, so that no single season sets the base rate.
+    """
+    states = materialise(_customer_states(fact, horizon_days, training_horizons), "customer-states").withColumns(
         {"features": array_to_vector(F.array(*map(F.log1p, FEATURES))), "label": F.col("bought_again").cast("double")}
     )
     examples, current = states.where("days_back > 0"), states.where("days_back = 0")

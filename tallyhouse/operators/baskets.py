@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combine import splittable, stack
+from tallyhouse.operators.combine import dealt_out, splittable, stack
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse import Warehouse
 
@@ -19,11 +19,6 @@ BLOCK_PRODUCTS = 256
 MAX_SET_ASIDE = 64
 
 
-def _dealt_out(rows: DataFrame) -> DataFrame:
-    """Spread rows that are about to multiply. Going by their present size, Spark would give them few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 class _Baskets:
     """The stored contents of all baskets, and how many there are."""
 
@@ -32,7 +27,8 @@ class _Baskets:
         self.entries = materialise(contents, "baskets")
         self._sizes = materialise(self.entries.groupBy("invoice_no").agg(F.count("*").alias("size")), "basket-sizes")
         self._block_products = block_products
-        self.count = self._sizes.count()
+        large_pairs = f"coalesce(sum(power(size, 2) / 2) FILTER (WHERE size > {block_products}), 0)"
+        self.count, self._large_pairs = self._sizes.selectExpr("count(*)", large_pairs).first()
 
     def per_product(self, min_baskets: int) -> DataFrame:
         """The products in at least `min_baskets` baskets; no set that holds another product can be frequent."""
@@ -49,7 +45,8 @@ class _Baskets:
         largest = large.orderBy(F.desc("size"), "invoice_no").take(min(min_baskets - 1, MAX_SET_ASIDE))
         is_set_aside = F.col("invoice_no").isin([basket.invoice_no for basket in largest])
         entries = self.entries.join(products, "product_key", "left_semi")
-        pairs = self._count_in_blocks(entries.where(~is_set_aside), large)
+        expanded = self._large_pairs - sum(basket.size**2 / 2 for basket in largest)
+        pairs = self._count_in_blocks(entries.where(~is_set_aside), large, expanded)
         if largest:
             holders = splittable(entries.where(is_set_aside).groupBy("product_key").agg(F.collect_list("invoice_no")))
             pairs = (
@@ -59,7 +56,7 @@ class _Baskets:
             )
         return pairs.where(F.col("baskets") >= min_baskets)
 
-    def _count_in_blocks(self, entries: DataFrame, large: DataFrame) -> DataFrame:
+    def _count_in_blocks(self, entries: DataFrame, large: DataFrame, large_pairs: float) -> DataFrame:
         """Count co-occurrences, summing within each task. A large basket is cut into blocks that tasks share."""
         block_count = F.coalesce(F.ceil(F.col("size") / self._block_products), F.lit(1))
         block = F.pmod(F.xxhash64("product_key"), block_count)
@@ -75,7 +72,7 @@ class _Baskets:
         across = (
             cut.selectExpr("invoice_no", "items", "explode(slice(sequence(0, block), 1, int(block))) AS block")
             .join(cut.selectExpr("invoice_no", "block", "items AS partners"), ["invoice_no", "block"])
-            .transform(_dealt_out)
+            .transform(dealt_out, large_pairs)
             .selectExpr("explode(items) AS item", "partners")
         )
         return (
@@ -132,10 +129,11 @@ def frequent_itemsets(
         .groupBy("options")
         .agg(F.count("*").alias("weight"), F.expr("cast(array() AS array<bigint>) AS itemset"))
     )
-    openings = _extend(openings, partners)
     levels = [pairs.selectExpr("array(a) AS itemset", "b AS item", "baskets")]
-    while not levels[-1].isEmpty():
-        openings = materialise(_extend(openings, partners), "itemset-openings")
+    while occurrences := levels[-1].agg(F.sum("baskets")).first()[0]:
+        if len(levels) == 1:
+            openings = _extend(openings, partners, occurrences)
+        openings = materialise(_extend(openings, partners, occurrences), "itemset-openings")
         counts = (
             openings.withColumn("item", F.explode("options"))
             .groupBy("itemset", "item")
@@ -160,10 +158,13 @@ def frequent_itemsets(
     )
 
 
-def _extend(openings: DataFrame, partners: DataFrame) -> DataFrame:
-    """Add each option to its set in turn; the options that remain are its frequent partners with higher keys."""
+def _extend(openings: DataFrame, partners: DataFrame, occurrences: int) -> DataFrame:
+    """Add each option to its set in turn; the options that remain are its frequent partners with higher keys.
+
+    The new rows are at most the `occurrences` of the frequent sets found last, which sizes the tasks.
+    """
     return (
-        _dealt_out(openings.where("size(options) > 1"))
+        dealt_out(openings.where("size(options) > 1"), occurrences)
         .withColumn("item", F.explode("options"))
         .join(partners, "item")
         .selectExpr("array_append(itemset, item) AS itemset", "array_intersect(partners, options) AS options", "weight")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
+MULTIPLIED_ROWS_PER_TASK = 8_000_000
+SALTS = 16
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +23,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()))
 
 
+def dealt_out(rows: DataFrame, expected_rows: float) -> DataFrame:
+    """Spread rows that are about to multiply into `expected_rows`. By their present size they would get few tasks."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, int(expected_rows // MULTIPLIED_ROWS_PER_TASK))
+    return rows.repartition(min(tasks, MORE_PARTITIONS_THAN_ANY_SHUFFLE))
+
+
+def salted_left_join(rows: DataFrame, marks: DataFrame, key: str, varied: str) -> DataFrame:
+    """A left join that shares every key between `SALTS` tasks, going by a column that is `varied` among its rows.
+
+    Spark judges skew by compressed size, so it overlooks a hot key whose rows are narrow and much alike.
+    """
+    copies = marks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(varied), F.lit(SALTS)))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """Put between a join that may meet a hot key and an aggregate by the same keys, whichever comes first.
 

@@ -33,7 +33,7 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every link down to that end's own lowest neighbour."""
     moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combine import align, stack
+from tallyhouse.operators.combine import align, salted_left_join, stack
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse import DIMENSIONS, Warehouse
 
@@ -81,16 +81,17 @@ def require_constraints(report: DataFrame) -> None:
 def faulty_keys(warehouse: Warehouse) -> DataFrame:
     """The values in use under each foreign key that their dimension lacks, or marks as a service.
 
-    Keys are reduced to distinct values before the shuffle. What is left is normally empty, so it can be
-    broadcast back to the fact, which never has to be shuffled to meet the large dimensions.
+    All keys of a table are read in one scan, and reduced to distinct values before the shuffle. What is left is
+    normally empty, so the fact never has to be shuffled to meet the large dimensions.
     """
     sightings = []
     for table, keys in FOREIGN_KEYS.items():
+        named = {key: [f"'{table}.{key}' AS foreign_key", f"bigint({key}) AS value"] for key in keys}
+        pairs = ", ".join(f"struct({name}, {value})" for name, value in named.values())
+        sightings.append(getattr(warehouse, table).selectExpr(f"inline(array({pairs}))", "true AS is_used"))
         for key, dimension in keys.items():
-            named = [f"'{table}.{key}' AS foreign_key", f"bigint({key}) AS value"]
             mark = ["is_service_line"] if dimension == "dim_product" else []
-            sightings.append(getattr(warehouse, table).selectExpr(*named, "true AS is_used"))
-            sightings.append(getattr(warehouse, dimension).selectExpr(*named, *mark, "true AS is_member"))
+            sightings.append(getattr(warehouse, dimension).selectExpr(*named[key], *mark, "true AS is_member"))
     marks = [F.bool_or(name).alias(name) for name in ("is_used", "is_member", "is_service_line")]
     values = stack(sightings).groupBy("foreign_key", "value").agg(*marks)
     return materialise(values.where("is_used AND (is_member IS NULL OR is_service_line)"), "faulty-keys")
@@ -99,11 +100,15 @@ def faulty_keys(warehouse: Warehouse) -> DataFrame:
 def with_key_faults(warehouse: Warehouse, table: str, faults: DataFrame) -> DataFrame:
     """A table with `<key>_missing` and `<key>_service` for each of its foreign keys; null means false."""
     rows = getattr(warehouse, table)
+    broken = {name for (name,) in faults.select("foreign_key").distinct().collect()}
     for key in FOREIGN_KEYS[table]:
-        marks = faults.where(F.col("foreign_key") == f"{table}.{key}").selectExpr(
-            f"value AS {key}", f"is_member IS NULL AS {key}_missing", f"is_service_line AS {key}_service"
-        )
-        rows = rows.join(marks, key, "left")
+        if f"{table}.{key}" in broken:
+            marks = faults.where(F.col("foreign_key") == f"{table}.{key}").selectExpr(
+                f"value AS {key}", f"is_member IS NULL AS {key}_missing", f"is_service_line AS {key}_service"
+            )
+            rows = salted_left_join(rows, marks, key, varied=UNIQUE_COLUMNS[table][0])
+        else:
+            rows = rows.withColumns(dict.fromkeys([f"{key}_missing", f"{key}_service"], F.lit(False)))
     return rows
 
 
@@ -148,6 +153,7 @@ def _repeated_sale_keys(fact: DataFrame) -> DataFrame:
     """Keys are first packed into bit masks, 64 to a row; only masks with fewer bits than keys are looked into."""
     keys = fact.selectExpr("sale_key", "sale_key >> 6 AS block").dropna()
     blocks = keys.groupBy("block").agg(F.expr("count(*) > bit_count(bit_or(1L << int(sale_key & 63))) AS repeats"))
-    suspects = keys.join(materialise(blocks.where("repeats"), "suspect-keys"), "block", "left_semi")
+    doubtful = materialise(blocks.where("repeats"), "suspect-keys")
+    suspects = keys.limit(0) if doubtful.isEmpty() else keys.join(doubtful, "block", "left_semi")
     figure = Constraint("fact_sales", "sale_key", "unique").figure
     return suspects.groupBy("sale_key").count().selectExpr(f"count_if(count > 1) AS {figure}")

@@ -6,7 +6,7 @@ Votes are plain counts, so they are added up before the shuffle and can be kept
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_match, look_up, mentions_any, normal_code, null_if_empty
@@ -87,10 +87,18 @@ def dim_product(votes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return categorise_products(keyed, rules).select(*PRODUCT_COLUMNS)
 
 
-def country_votes(staging: DataFrame) -> DataFrame:
-    """How many rows of each known customer name each country."""
+def with_stored_keys(members: DataFrame, stored: DataFrame, member: str, key: str) -> DataFrame:
+    """A rebuilt dimension under the keys of the stored one. New members are numbered on from the highest."""
+    newcomers = materialise(members.select(member).join(stored, member, "left_anti"), "new-members")
+    unused = F.col(key) + stored.select(F.coalesce(F.max(key), F.lit(0))).scalar()
+    numbered = assign_surrogate_keys(newcomers, [member], key).withColumn(key, unused.cast(stored.schema[key].dataType))
+    return members.drop(key).join(stack([stored.select(member, key), numbered]), member).select(members.columns)
+
+
+def country_votes(staging: DataFrame, rows: Column | None = None) -> DataFrame:
+    """How many rows of each known customer name each country. In a summary, each row stands for so many `rows`."""
     named = staging.where((F.col("customer_id") != GUEST_KEY) & F.isnotnull("country"))
-    return named.groupBy("customer_id", "country").agg(F.count("*").alias("votes"))
+    return named.groupBy("customer_id", "country").agg((F.count("*") if rows is None else F.sum(rows)).alias("votes"))
 
 
 def dominant_country(votes: DataFrame) -> DataFrame:

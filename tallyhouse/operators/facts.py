@@ -29,25 +29,33 @@ def last_sale_date(fact: DataFrame) -> Column:
     return fact.select(F.to_date(F.max("invoice_ts"))).scalar()
 
 
-def number_invoice_lines(lines: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:
+def number_invoice_lines(
+    lines: DataFrame, measured_on: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """Add `invoice_line`, 1..n within each invoice, and `sale_key`, 1..n over all, in a single sort.
 
-    A very large invoice is shared between tasks. See `running_totals` for `measured_on`.
+    A very large invoice is shared between tasks. See `running_totals` for the other arguments.
     """
     order = ["invoice_no", "invoice_ts", "stock_code", "quantity", "unit_price", F.isnull("customer_id"), "customer_id"]
-    numbered = running_totals(lines, order, {"sale_key": Running(), "invoice_line": Running(within=1)}, measured_on)
+    totals = {"sale_key": Running(), "invoice_line": Running(within=1)}
+    numbered = running_totals(lines, order, totals, measured_on, row_count)
     return numbered.withColumn("invoice_line", F.col("invoice_line").cast("int"))
 
 
-def flag_first_order(lines: DataFrame) -> DataFrame:
+def _earliest_times(lines: DataFrame) -> DataFrame:
+    """For each customer id, and for none: the earliest time and the number of `lines`."""
+    figures = [F.min("invoice_ts").alias("invoice_ts"), F.count("*").alias("lines")]
+    return materialise(lines.groupBy("customer_id").agg(*figures), "first-orders")
+
+
+def flag_first_order(lines: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Add `is_first_order`: the line has its customer's earliest time. It is never set for guests.
 
     The earliest times are aggregated, stored and joined back on customer and time. Unlike a window by
     customer, that spreads the guests and any very large account over all tasks.
     """
-    known = lines.where(F.col("customer_id") != GUEST_KEY)
-    earliest = known.groupBy("customer_id").agg(F.min("invoice_ts").alias("invoice_ts"))
-    marks = materialise(earliest, "first-orders").withColumn("is_first_order", F.lit(True))
+    known = (_earliest_times(lines) if earliest is None else earliest).where(F.col("customer_id") != GUEST_KEY)
+    marks = known.selectExpr("customer_id", "invoice_ts", "true AS is_first_order")
     return lines.join(marks, ["customer_id", "invoice_ts"], "left").fillna({"is_first_order": False})
 
 
@@ -60,10 +68,11 @@ def fact_sales(
     then reports the shortfall.
     """
     lines = kept_lines(classified).where(F.isnotnull("country"))
+    earliest = _earliest_times(lines)
     linked = (
-        flag_first_order(lines)
+        flag_first_order(lines, earliest)
         .join(countries.select(F.col("country_name").alias("country"), "country_key"), "country", "left")
         .join(products.select("stock_code", "product_key", "product_category"), "stock_code", "left")
     )
-    numbered = number_invoice_lines(linked, measured_on=lines)
+    numbered = number_invoice_lines(linked, lines, row_count=earliest.agg(F.sum("lines")).first()[0] or 0)
     return derive_line_values(numbered, rules).select(*FACT_COLUMNS, *COPIED_COLUMNS)

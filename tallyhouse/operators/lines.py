@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key, year_month
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.functions.text import first_match, look_up, normal_code
+from tallyhouse.operators.combine import stack
 from tallyhouse.rules import DEFAULT_RULES, GUEST_KEY, Rules
-from tallyhouse.schemas import EXACT_AMOUNT, LINE_AMOUNT, LINE_KEY
+from tallyhouse.schemas import LINE_AMOUNT, LINE_KEY
 
 DUPLICATE = "duplicate_row"
 
@@ -91,14 +92,28 @@ def derive_line_values(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def exclusion_ledger(classified: DataFrame) -> DataFrame:
     """Rows and revenue left out of the fact, by reason. Dropped copies are always listed, without revenue."""
-    reasons = (
-        excluded_lines(classified)
-        .groupBy("exclusion_reason")
-        .agg(F.count("*").alias("rows_excluded"), total_or_zero(line_amount()).alias("revenue_excluded"))
+    is_excluded = F.isnotnull("exclusion_reason")
+    outcomes = classified.groupBy("exclusion_reason").agg(
+        F.count_if(is_excluded).alias("lines"),
+        total_or_zero(F.when(is_excluded, line_amount())).alias("revenue"),
+        F.sum(F.col("copies") - 1).alias("further_copies"),
     )
-    duplicates = classified.select(
-        F.lit(DUPLICATE).alias("exclusion_reason"),
-        F.expr("coalesce(sum(copies - 1), 0)").alias("rows_excluded"),
-        F.lit(0).cast(EXACT_AMOUNT).alias("revenue_excluded"),
+    both = f"stack(2, exclusion_reason, lines, revenue, '{DUPLICATE}', further_copies, NULL)"
+    return _summed_entries(outcomes.selectExpr(f"{both} AS (exclusion_reason, rows_excluded, revenue_excluded)"))
+
+
+def restate_ledger(ledger: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A ledger once some of its lines, whose own ledger was `before`, have become those of `after`."""
+    reversed_entries = before.withColumns({name: -F.col(name) for name in ("rows_excluded", "revenue_excluded")})
+    return _summed_entries(stack([ledger, reversed_entries, after]))
+
+
+def _summed_entries(entries: DataFrame) -> DataFrame:
+    no_copies = entries.sparkSession.sql(f"SELECT '{DUPLICATE}' AS exclusion_reason, 0L AS rows_excluded")
+    return (
+        stack([entries, no_copies])
+        .groupBy("exclusion_reason")
+        .agg(F.sum("rows_excluded").alias("rows_excluded"), total_or_zero("revenue_excluded").alias("revenue_excluded"))
+        .where(f"rows_excluded > 0 OR exclusion_reason = '{DUPLICATE}'")
+        .withColumn("note", look_up("exclusion_reason", EXCLUSION_NOTES))
     )
-    return reasons.unionByName(duplicates).withColumn("note", look_up("exclusion_reason", EXCLUSION_NOTES))

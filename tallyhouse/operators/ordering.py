@@ -23,8 +23,9 @@ from tallyhouse.sources.scratch import materialise
 # A table that is counted at fewer than two such ranges is sorted by one task, which is quicker than cutting it.
 MIN_RANGE_ROWS = 16_000
 TARGET_RANGE_ROWS = 4_000_000
-# The sample, the cuts and the totals per range are all bounded by this number, whatever the input.
-MAX_RANGES = 16_384
+# The sample, the cuts and the totals per range are all bounded by this number, whatever the input. It leaves a
+# range under a gigabyte at 100 TB.
+MAX_RANGES = 131_072
 SAMPLE_ROWS_PER_RANGE = 100
 MARKS_PER_RANGE = 4
 
@@ -48,16 +49,18 @@ def running_totals(
     order: Sequence[Column | str],
     totals: Mapping[str, Running],
     measured_on: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `totals` to rows in the ascending `order`, nulls first, in one shuffle.
 
     `order` must tell all rows apart. The sort keys are read several times, so `rows` should be stored;
-    if it is stored rows plus lookups, pass the same rows without the lookups as `measured_on`.
+    if it is stored rows plus lookups, pass the same rows without the lookups as `measured_on`. A caller that
+    knows the `row_count`, even roughly, saves one of those passes.
     """
     names = [key if isinstance(key, str) else f"_key{place}" for place, key in enumerate(order)]
     computed = {name: key for name, key in zip(names, order) if isinstance(key, Column)}
     measured = (rows if measured_on is None else measured_on).withColumns(computed)
-    ranges = _Ranges.sample(measured.select(names))
+    ranges = _Ranges.sample(measured.select(names), measured.count() if row_count is None else row_count)
     inherited = ranges.inherited(measured, totals)
 
     columns = {}
@@ -113,10 +116,13 @@ def _constant_array(json_values: Sequence[str], element: DataType) -> Column:
 
 def _even_marks(sample: DataFrame, count: int) -> list[str]:
     """`count` evenly spaced keys of a sorted sample, as JSON; none if the sample is empty."""
-    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
-    places = F.expr(f"transform(sequence(0L, {count - 1}), mark -> int(mark * size(keys) div {count}))")
-    marks = F.transform(places, lambda place: F.to_json(F.get("keys", place), _JSON_OPTIONS))
-    return ordered.select(F.array_compact(marks)).first()[0]
+    in_order = Window.partitionBy(F.lit(0)).orderBy("key")
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    packed = sample.select(F.struct("*").alias("key"))
+    ranked = packed.withColumns({"rank": F.row_number().over(in_order), "size": size})
+    marked = ranked.withColumn("marks", F.expr(f"ceil(rank * {count}L / size) - ceil((rank - 1) * {count}L / size)"))
+    keys = marked.where("marks > 0").select("rank", F.to_json("key", _JSON_OPTIONS), "marks").collect()
+    return [key for _, key, marks in sorted(keys) for _ in range(marks)]
 
 
 def _values(json_key: str, fields: StructType) -> tuple:
@@ -133,13 +139,13 @@ class _Ranges:
     cuts: Sequence[str]
 
     @classmethod
-    def sample(cls, keys: DataFrame) -> _Ranges:
+    def sample(cls, keys: DataFrame, size: int) -> _Ranges:
         """Ranges of about equal size: one for each core, or more to keep each of them small.
 
         They are cut by as few leading keys as tell evenly spaced marks in the sample apart. Unless a group is
         hot, that is the first key alone, and placing a row then reads no other.
         """
-        size, key_type = keys.count(), keys.schema.toNullable()
+        key_type = keys.schema.toNullable()
         cores = keys.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(cores, size // TARGET_RANGE_ROWS), size // MIN_RANGE_ROWS, MAX_RANGES)
         if wanted < 2:

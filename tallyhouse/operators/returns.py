@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combine import splittable
+from tallyhouse.operators.combine import splittable, stack
 from tallyhouse.operators.facts import is_known_customer
+from tallyhouse.operators.ordering import Running, running_totals
 from tallyhouse.sources.scratch import materialise
 
 _PAIR = ["customer_key", "product_key"]
@@ -15,32 +16,21 @@ _PAIR = ["customer_key", "product_key"]
 def match_returns_to_sales(fact: DataFrame) -> DataFrame:
     """Each return line with the same customer's latest sale line of that product, not after the return.
 
-    This is an as-of join. Only customers and products with a return take part, and their lines are first
-    reduced to one event per instant. The latest sale is then carried forward within each day, and separately
-    from day to day, so no task has to hold the whole history of a busy customer and product.
+    This is an as-of join. The lines of each customer and product with a return are put in time order, and the sales
+    are counted along it, over ranges of that order. A return then belongs to the sale with the same count, so no
+    task has to hold the history, or even one day, of a busy customer and product.
     """
-    returns = fact.where("is_return")
-    returned_pairs = splittable(returns.where(is_known_customer()).select(*_PAIR).distinct())
-    sale = F.when(~F.col("is_return"), F.struct("invoice_ts", "invoice_no", "invoice_line", "quantity"))
-    events = (
-        fact.where(is_known_customer())
-        .join(returned_pairs, _PAIR, "left_semi")
-        .transform(splittable)
-        .groupBy(*_PAIR, "date_key", "invoice_ts")
-        .agg(F.max(sale).alias("sale"), F.bool_or("is_return").alias("has_return"))
-    )
-    events = materialise(events, "return-events")
-
-    earlier_days = Window.partitionBy(*_PAIR).orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy(*_PAIR, "date_key").agg(F.max(F.max("sale")).over(earlier_days).alias("earlier_day"))
-    same_day = F.max("sale").over(Window.partitionBy(*_PAIR, "date_key").orderBy("invoice_ts"))
-    matches = (
-        events.withColumn("same_day", same_day)
-        .where("has_return")
-        .join(days, [*_PAIR, "date_key"])
-        .select(*_PAIR, "invoice_ts", F.coalesce("same_day", "earlier_day").alias("sale"))
-    )
-    return returns.join(matches, [*_PAIR, "invoice_ts"], "left").select(
+    lines = fact.select(*_PAIR, "stock_code", "invoice_ts", "is_return", "invoice_no", "invoice_line", "quantity")
+    known = lines.where(is_known_customer()).withColumn("sales", (~F.col("is_return")).cast("int"))
+    returned_pairs = splittable(known.where("is_return").select(*_PAIR).distinct())
+    events = materialise(known.join(returned_pairs, _PAIR, "left_semi"), "return-events")
+    order = [*_PAIR, "invoice_ts", "is_return", "invoice_no", "invoice_line"]
+    counted = materialise(running_totals(events, order, {"sale_no": Running("sales", within=2)}), "counted-events")
+
+    sale = F.struct("invoice_ts", "invoice_no", "invoice_line", "quantity").alias("sale")
+    sales = counted.where("NOT is_return").select(*_PAIR, "sale_no", sale)
+    matched = counted.where("is_return").join(sales, [*_PAIR, "sale_no"], "left")
+    return stack([matched, lines.where(F.col("is_return") & ~is_known_customer())]).select(
         "invoice_no",
         "invoice_line",
         "customer_key",

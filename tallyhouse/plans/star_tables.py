@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import dim_date
 from tallyhouse.operators.dimensions import country_votes, description_votes, dim_country, dim_customer, dim_product
@@ -21,17 +22,22 @@ Save = Callable[[str, DataFrame], DataFrame]
 
 
 def save_dimensions(staging: DataFrame, rules: Rules, save: Save) -> dict[str, DataFrame]:
-    """The four dimensions. Each scans only its own one or two columns of staging, side by side with the others."""
-
-    def countries_then_customers() -> tuple[DataFrame, DataFrame]:
-        countries = save("dim_country", dim_country(staging, rules))
-        return countries, save("dim_customer", dim_customer(country_votes(staging), countries))
+    """The four dimensions, from two scans of staging: one for the products, and one small aggregate for the rest."""
+
+    def other_dimensions() -> tuple[DataFrame, DataFrame, DataFrame]:
+        figures = [F.count("*").alias("rows"), F.array(F.min("invoice_ts"), F.max("invoice_ts")).alias("span")]
+        summary = materialise(staging.groupBy("customer_id", "country").agg(*figures), "staging-summary")
+        dates, countries = concurrently(
+            staging.sparkSession,
+            lambda: save("dim_date", dim_date(summary.select(F.explode("span").alias("invoice_ts")))),
+            lambda: save("dim_country", dim_country(summary, rules)),
+        )
+        return dates, countries, save("dim_customer", dim_customer(country_votes(summary, F.col("rows")), countries))
 
-    products, (countries, customers), dates = concurrently(
+    products, (dates, countries, customers) = concurrently(
         staging.sparkSession,
         lambda: save("dim_product", dim_product(description_votes(staging), rules)),
-        countries_then_customers,
-        lambda: save("dim_date", dim_date(staging)),
+        other_dimensions,
     )
     return {"dim_date": dates, "dim_country": countries, "dim_product": products, "dim_customer": customers}
 
