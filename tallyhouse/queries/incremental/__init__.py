@@ -92,7 +92,7 @@ def _streamed(
     spark: SparkSession, data_dir: str, apply: feed.ApplyBatch, table: str, location: str | None = None
 ) -> DataFrame:
     arriving = feed.read_feed(spark, table_path(data_dir, "feed_lines"))
-    return feed.catch_up(arriving, location or scratch_path(spark, table), apply).read(table)
+    return tables.current_rows(feed.catch_up(arriving, location or scratch_path(spark, table), apply), table)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import inspect
 import math
+from collections import namedtuple
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse import derive_warehouse
 from tallyhouse.schemas import STAGING
 
+# The rows that one task read from files and from a shuffle, and wrote to a shuffle and to files.
+Task = namedtuple("Task", "read received sent written")
+
 
 def line(invoice="500001", code="10001", quantity=1, at="2024-01-15 10:00", price="1", customer=1, **others):
     """A staging row that is a plain sale unless told otherwise."""
@@ -118,6 +123,29 @@ def executed_plan(frame):
     return physical_plan(frame)
 
 
+@contextmanager
+def recorded_stages(spark):
+    """Gives a list that, after the block, has for each of its stages the `Task` figures of all its tasks."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "recorded")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = status.taskList(stage, 0, 1_000)
+        measured = [tasks.apply(place).taskMetrics() for place in range(tasks.size())]
+        stages.append(
+            [
+                Task(m.inputMetrics().recordsRead(), m.shuffleReadMetrics().recordsRead(),
+                     m.shuffleWriteMetrics().recordsWritten(), m.outputMetrics().recordsWritten())
+                for m in (metrics.get() for metrics in measured if metrics.isDefined())
+            ]
+        )
+
+
 def queries_of(*topics):
     """The functions of a session and a data folder that some modules define, by name."""
     return {
