@@ -11,6 +11,7 @@ from tallyhouse.plans.build import (
 from tallyhouse.plans.publish import register_views
 from tallyhouse.plans.star_tables import derive_warehouse
 from tallyhouse.plans.storage import open_warehouse
+from tallyhouse.plans.update import update_warehouse
 from tallyhouse.rules import Rules
 from tallyhouse.session import create_session
 from tallyhouse.warehouse import Warehouse
@@ -29,4 +30,5 @@ __all__ = [
     "open_warehouse",
     "register_views",
     "resume_build",
+    "update_warehouse",
 ]

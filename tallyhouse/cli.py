@@ -18,11 +18,13 @@ from tallyhouse.operators.constraints import ConstraintError, require_constraint
 from tallyhouse.operators.quality import QualityGateError, audit, quality_gate
 from tallyhouse.operators.reconciliation import gate_blocking_lines
 from tallyhouse.plans import build, ingest, publish
-from tallyhouse.plans.storage import open_warehouse, register_tables, rules_of
+from tallyhouse.plans.storage import open_warehouse, put_in_service, rules_of
+from tallyhouse.plans.update import update_warehouse
 from tallyhouse.rules import DEFAULT_RULES, Rules
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_records import delivered_records
 from tallyhouse.sources.store import NotStoredError, TableStore, superseded_folders
+from tallyhouse.sources.tables import workbook_files
 from tallyhouse.streaming import feed, tables
 
 STREAMING_JOBS = {
@@ -36,18 +38,30 @@ STREAMING_JOBS = {
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the warehouse from a delivery, and publish it if it passes all checks."""
+    target = (options.location, options.rules, options.database)
     if options.workbooks:
-        build.build_warehouse_from_workbooks(spark, options.workbooks, options.location, options.rules)
-    elif options.csv:
-        staging = ingest.load_staging_csv(delivered_records(spark, options.csv), f"{options.location}/loaded")
-        build.build_warehouse(staging, options.location, options.rules)
+        build.build_warehouse_from_workbooks(spark, options.workbooks, *target)
     else:
-        build.build_warehouse(spark.read.parquet(options.parquet), options.location, options.rules)
+        build.build_warehouse(_delivered_rows(spark, options), *target)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a delivery to the warehouse under its present keys, and publish it if it passes all checks."""
+    update_warehouse(_delivered_rows(spark, options), options.location)
+
+
+def _delivered_rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    landing = f"{options.location}/loaded"
+    if options.workbooks:
+        return ingest.flatten_workbooks(workbook_files(spark, options.workbooks), landing)
+    if options.csv:
+        return ingest.load_staging_csv(delivered_records(spark, options.csv), landing)
+    return spark.read.parquet(options.parquet)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish a build that stopped."""
-    build.resume_build(spark, options.location)
+    build.resume_build(spark, options.location, options.database)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,15 +75,15 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the imported copies of the views and the data sets of the report."""
     warehouse = open_warehouse(spark, options.location)
-    for refresh in (publish.publish_analytics, publish.refresh_report_datasets):
-        version = refresh(warehouse, f"{options.location}/report")
+    publish.publish_analytics(warehouse, f"{options.location}/report")
+    version = publish.refresh_report_datasets(warehouse, f"{options.location}/report", _filters(options))
     for name in sorted(version.tables):
         print(name, *version.paths(name))
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Enter the tables in service in a catalog database, with fresh statistics."""
-    register_tables(TableStore(spark, options.location).current(), options.database)
+    """Enter the tables and views in service in a catalog database, which later builds then keep current."""
+    put_in_service(TableStore(spark, options.location).current(), options.database)
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,8 +106,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
     """Evaluate named measures by any attributes, under any filters."""
-    filters = {attribute: values for attribute, *values in options.where}
-    evaluate = drill if options.subtotals else evaluate_measures
+    evaluate, filters = drill if options.subtotals else evaluate_measures, _filters(options)
     _deliver(evaluate(open_warehouse(spark, options.location), options.measures, options.by, filters), options)
 
 
@@ -104,6 +117,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feed.follow(feed.read_feed(spark, options.feed), location, apply, options.interval).awaitTermination()
 
 
+def _filters(options: argparse.Namespace) -> dict[str, list[str]]:
+    return {attribute: values for attribute, *values in options.where}
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -121,21 +138,26 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--memory", default="4g", help="the heap to go with --cores (default: %(default)s)")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for action in (_build, _resume, _check, _refresh, _register, _superseded, _blockers, _sql, _measures, _stream):
+    actions = (_build, _update, _resume, _check, _refresh, _register, _superseded, _blockers, _sql, _measures, _stream)
+    for action in actions:
         name = action.__name__.removeprefix("_")
         commands[name] = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         commands[name].add_argument("location", help="the folder of the warehouse")
         commands[name].set_defaults(action=action)
 
-    delivery = commands["build"].add_mutually_exclusive_group(required=True)
-    delivery.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files")
-    delivery.add_argument("--csv", metavar="FOLDER", help=".csv files with the nine staging columns")
-    delivery.add_argument("--parquet", metavar="PATH", help="a table with the nine staging columns")
+    for name in ("build", "update"):
+        delivery = commands[name].add_mutually_exclusive_group(required=True)
+        delivery.add_argument("--workbooks", metavar="FOLDER", help=".xlsx files")
+        delivery.add_argument("--csv", metavar="FOLDER", help=".csv files with the nine staging columns")
+        delivery.add_argument("--parquet", metavar="PATH", help="a table with the nine staging columns")
+    for name in ("build", "resume"):
+        commands[name].add_argument("--database", help="also enter tables, views and statistics in this database")
+    for name in ("measures", "refresh"):
+        commands[name].add_argument("--where", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "VALUE"))
     commands["register"].add_argument("database")
     commands["sql"].add_argument("statement")
     commands["measures"].add_argument("measures", nargs="+", choices=MEASURES, metavar="measure", help="%(choices)s")
     commands["measures"].add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    commands["measures"].add_argument("--where", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "VALUE"))
     commands["measures"].add_argument("--subtotals", action="store_true")
     commands["stream"].add_argument("job", choices=STREAMING_JOBS)
     commands["stream"].add_argument("feed", help="the folder in which the files arrive")

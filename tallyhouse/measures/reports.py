@@ -22,15 +22,23 @@ from tallyhouse.measures.evaluate import (
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.customers import customer_rfm
 from tallyhouse.operators.presentation import view_dim_product
-from tallyhouse.operators.star import Filters
+from tallyhouse.operators.star import Filters, passes
 from tallyhouse.warehouse import Warehouse
 
 HEADLINE_MEASURES = ("net_revenue", "total_orders", "active_customers", "avg_order_value", "return_rate")
+PRODUCT_CARD_MEASURES = ("units_sold", "avg_basket_size", "returned_revenue")
+CUSTOMER_CARD_MEASURES = ("active_customers", "repeat_rate", "revenue_per_customer")
+MATRIX_MEASURES = ("net_revenue", "units_sold", "total_orders", "return_rate")
+TOP_RANKS = 10
+PLOTTED_RANKS = 200
 
 
 def filter_complete_months(filters: Filters | None = None) -> Filters:
-    """The filters, limited to the months that the extract has finished."""
-    return {**(filters or {}), "is_complete_month": True}
+    """The filters, limited to the months that the extract has finished; a filter on that very flag still holds."""
+    filters, flag = filters or {}, "is_complete_month"
+    if flag not in filters:
+        return {**filters, flag: True}
+    return {**filters, flag: lambda is_complete: is_complete & passes({flag: filters[flag]})}
 
 
 def best_sellers(rows: DataFrame, ranks: int, within: Sequence[str] = ()) -> DataFrame:
@@ -46,17 +54,26 @@ def _visual(warehouse: Warehouse, measures: Sequence[str], by: Sequence[str], fi
     return evaluate_measures(warehouse, measures, by, filter_complete_months(filters))
 
 
-def _revenue_bars(warehouse: Warehouse, attribute: str, filters: Filters | None) -> DataFrame:
-    largest_first = Window.orderBy(F.desc("net_revenue"), F.asc_nulls_last(attribute))
-    bars = _visual(warehouse, ["net_revenue"], [attribute], filters)
+def sorted_bars(bars: DataFrame, attribute: str, within: Sequence[str] = ()) -> DataFrame:
+    """The bars of a chart with their `sort_order`: by revenue, largest first, and then by name."""
+    largest_first = Window.partitionBy(*within).orderBy(F.desc("net_revenue"), F.asc_nulls_last(attribute))
     return bars.withColumn("sort_order", F.row_number().over(largest_first))
 
 
+def _revenue_bars(warehouse: Warehouse, attribute: str, filters: Filters | None) -> DataFrame:
+    return sorted_bars(_visual(warehouse, ["net_revenue"], [attribute], filters), attribute)
+
+
 def _by_depth(*choices: Column | str) -> Column:
     """The choice for a drill row's depth, from the grand total down; plain text stands for itself."""
     return F.get(F.array(*[F.lit(choice).cast("string") for choice in choices]), "depth")
 
 
+def product_level() -> Column:
+    """The name of a product matrix row's `depth`."""
+    return _by_depth("total", "category", "product").alias("level")
+
+
 def slicer_values(warehouse: Warehouse) -> DataFrame:
     """The values that the four slicers offer, whether or not they have sales."""
     sources = {
@@ -99,32 +116,31 @@ def revenue_by_segment(warehouse: Warehouse, filters: Filters | None = None) ->
     return _revenue_bars(warehouse, "rfm_segment", filters)
 
 
-def top_products(warehouse: Warehouse, filters: Filters | None = None, ranks: int = 10) -> DataFrame:
+def top_products(warehouse: Warehouse, filters: Filters | None = None, ranks: int = TOP_RANKS) -> DataFrame:
     """The best-selling product descriptions; stock codes with one description count together."""
     return best_sellers(_visual(warehouse, ["net_revenue"], ["description"], filters), ranks)
 
 
-def units_vs_revenue(warehouse: Warehouse, filters: Filters | None = None, ranks: int = 200) -> DataFrame:
+def units_vs_revenue(warehouse: Warehouse, filters: Filters | None = None, ranks: int = PLOTTED_RANKS) -> DataFrame:
     """Units against revenue for the best-selling product descriptions."""
     return best_sellers(_visual(warehouse, ["units_sold", "net_revenue"], ["description"], filters), ranks)
 
 
 def product_cards(warehouse: Warehouse, filters: Filters | None = None) -> DataFrame:
     """Units, basket size and returned revenue."""
-    return _visual(warehouse, ["units_sold", "avg_basket_size", "returned_revenue"], [], filters)
+    return _visual(warehouse, PRODUCT_CARD_MEASURES, [], filters)
 
 
 def product_matrix(warehouse: Warehouse, filters: Filters | None = None) -> DataFrame:
     """Categories and their product descriptions, with subtotals and a grand total."""
-    measures = ["net_revenue", "units_sold", "total_orders", "return_rate"]
-    rows = drill(warehouse, [*measures, "share_of_total_revenue"], PRODUCT_HIERARCHY, filter_complete_months(filters))
-    level = _by_depth("total", "category", "product").alias("level")
-    return rows.select(level, *PRODUCT_HIERARCHY, *measures, F.col("share_of_total_revenue").alias("share_of_total"))
+    share = "share_of_total_revenue"
+    rows = drill(warehouse, [*MATRIX_MEASURES, share], PRODUCT_HIERARCHY, filter_complete_months(filters))
+    return rows.select(product_level(), *PRODUCT_HIERARCHY, *MATRIX_MEASURES, F.col(share).alias("share_of_total"))
 
 
 def customer_cards(warehouse: Warehouse, filters: Filters | None = None) -> DataFrame:
     """Active customers, repeat rate and revenue per customer."""
-    return _visual(warehouse, ["active_customers", "repeat_rate", "revenue_per_customer"], [], filters)
+    return _visual(warehouse, CUSTOMER_CARD_MEASURES, [], filters)
 
 
 def new_vs_returning(warehouse: Warehouse, filters: Filters | None = None) -> DataFrame:

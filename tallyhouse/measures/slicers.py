@@ -25,6 +25,7 @@ from tallyhouse.rules import FALLBACK_CATEGORY, FALLBACK_REGION, FALLBACK_SEGMEN
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse import Warehouse
 
+STATE = "selection_id"
 # The sliced attributes, each with the list that holds a state's choice for it.
 SLICERS = {"year": "sale_years", "region": "regions", "product_category": "categories", "rfm_segment": "segments"}
 
@@ -34,29 +35,34 @@ def sliced_measures(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
 
     The total behind the share ignores regions and categories; the repeat rate follows only segments.
     """
+    return headline_figures(warehouse, selections).select(
+        STATE,
+        *measure_columns(HEADLINE_MEASURES),
+        value_of("share_of_total_revenue").alias("share_of_total"),
+        *measure_columns(["repeat_rate"]),
+    )
+
+
+def headline_figures(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """One row per state with the base figures behind `sliced_measures`."""
     page, amounts = filter_complete_months(), ["net_revenue", "gross_revenue", "returned_revenue"]
-    cells = _cells(warehouse, selections, list(SLICERS))
+    cells = cells_of(warehouse, selections, list(SLICERS))
     revenue = materialise(_revenue_by(warehouse, [*SLICERS, "is_return"], page), "cell-revenue")
-    everywhere = _in_cells(revenue, _cells(warehouse, selections, ["year", "rfm_segment"]))
+    everywhere = in_cells(revenue, cells_of(warehouse, selections, ["year", "rfm_segment"]))
 
     counts = sorted(base_figures(["repeat_rate"]))
     customers = evaluate_measures(warehouse, counts, ["rfm_segment"])
-    admitted = customers.join(_cells(warehouse, selections, ["rfm_segment"]), "rfm_segment")
+    admitted = customers.join(cells_of(warehouse, selections, ["rfm_segment"]), "rfm_segment")
 
     figures = [
-        selections.select("selection_id"),
-        _in_cells(revenue, cells).groupBy("selection_id").agg(*line_totals(*amounts)),
-        _distinct_per_state(warehouse, cells, "invoice_no", {**page, "is_return": False}, "total_orders"),
-        _distinct_per_state(warehouse, cells, "customer_key", {**page, "is_known_customer": True}, "active_customers"),
-        everywhere.groupBy("selection_id").agg(total("line_revenue").alias(TOTAL_REVENUE)),
-        admitted.groupBy("selection_id").agg(*[F.sum(name).alias(name) for name in counts]),
+        selections.select(STATE),
+        in_cells(revenue, cells).groupBy(STATE).agg(*line_totals(*amounts)),
+        distinct_per_state(warehouse, cells, "invoice_no", {**page, "is_return": False}, "total_orders"),
+        distinct_per_state(warehouse, cells, "customer_key", {**page, "is_known_customer": True}, "active_customers"),
+        everywhere.groupBy(STATE).agg(total("line_revenue").alias(TOTAL_REVENUE)),
+        admitted.groupBy(STATE).agg(*[F.sum(name).alias(name) for name in counts]),
     ]
-    return align(figures, ["selection_id"]).select(
-        "selection_id",
-        *measure_columns(HEADLINE_MEASURES),
-        value_of("share_of_total_revenue").alias("share_of_total"),
-        *measure_columns(["repeat_rate"]),
-    )
+    return align(figures, [STATE])
 
 
 def sliced_monthly_trend(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
@@ -65,21 +71,21 @@ def sliced_monthly_trend(warehouse: Warehouse, selections: DataFrame) -> DataFra
     The years of a state limit the months that are shown, not those that are looked back at.
     """
     measures = ["net_revenue", "net_revenue_ly", "revenue_yoy_pct", "revenue_3m_moving_avg"]
-    by = ["selection_id", "year", "year_month"]
+    by = [STATE, "year", "year_month"]
     periods = Periods(warehouse, by, filter_complete_months(), base_figures(measures))
     slicers = [attribute for attribute in SLICERS if attribute != "year"]
     revenue = _revenue_by(warehouse, [*slicers, periods.step_attribute], {})
-    (months,) = periods.revenue_figures(_in_cells(revenue, _cells(warehouse, selections, slicers)))
-    shown = months.join(_cells(warehouse, selections, ["year"]), ["selection_id", "year"], "left_semi")
-    return shown.select("selection_id", "year_month", *measure_columns(measures))
+    (months,) = periods.revenue_figures(in_cells(revenue, cells_of(warehouse, selections, slicers)))
+    shown = months.join(cells_of(warehouse, selections, ["year"]), [STATE, "year"], "left_semi")
+    return shown.select(STATE, "year_month", *measure_columns(measures))
 
 
 def sliced_top_products(warehouse: Warehouse, selections: DataFrame, ranks: int = 10) -> DataFrame:
     """The best-selling product descriptions under each state, ties included."""
-    cells = _cells(warehouse, selections, list(SLICERS))
+    cells = cells_of(warehouse, selections, list(SLICERS))
     revenue = _revenue_by(warehouse, [*SLICERS, "description"], filter_complete_months())
-    descriptions = _in_cells(revenue, cells).groupBy("selection_id", "description").agg(*line_totals("net_revenue"))
-    return best_sellers(descriptions, ranks, ["selection_id"])
+    descriptions = in_cells(revenue, cells).groupBy(STATE, "description").agg(*line_totals("net_revenue"))
+    return best_sellers(descriptions, ranks, [STATE])
 
 
 def _choices(warehouse: Warehouse, attribute: str) -> Column:
@@ -95,7 +101,7 @@ def _choices(warehouse: Warehouse, attribute: str) -> Column:
     return F.lit(sorted(values[attribute]))
 
 
-def _cells(warehouse: Warehouse, selections: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def cells_of(warehouse: Warehouse, selections: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """One row per state and combination of the attributes' values that it admits.
 
     Guests and unscored customers can't be chosen, but a state that chooses no segment admits them too.
@@ -106,10 +112,11 @@ def _cells(warehouse: Warehouse, selections: DataFrame, attributes: Sequence[str
         admitted = F.when(F.array_size(chosen) > 0, F.array_intersect(chosen, choices)).otherwise(everything)
         selections = selections.withColumn("choices", _choices(warehouse, attribute))
         selections = selections.withColumn(attribute, F.explode(admitted))
-    return selections.select("selection_id", *attributes)
+    return selections.select(STATE, *attributes)
 
 
-def _in_cells(sales: DataFrame, cells: DataFrame) -> DataFrame:
+def in_cells(sales: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each row of `sales` beside every row of `cells` that has its values of the sliced attributes."""
     attributes = [name for name in SLICERS if name in cells.columns]
     return splittable(sales.fillna({"rfm_segment": UNSCORED})).join(cells, attributes)
 
@@ -119,8 +126,10 @@ def _revenue_by(warehouse: Warehouse, by: Sequence[str], filters: Filters) -> Da
     return sales_totals(warehouse, by, ["net_revenue"], filters).withColumnRenamed("net_revenue", "line_revenue")
 
 
-def _distinct_per_state(warehouse: Warehouse, cells: DataFrame, column: str, filters: Filters, name: str) -> DataFrame:
-    """How many distinct values of a fact column each state selects.
+def distinct_per_state(
+    warehouse: Warehouse, cells: DataFrame, column: str, filters: Filters, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """How many distinct values of a fact column each state selects, for each combination of the attributes `by`.
 
     Distinct counts can't be summed over cells. To avoid a copy of every line for each state, a cell carries its
     states as bits, 64 to a word. The bits are merged per value, and only the distinct patterns are unpacked.
@@ -129,12 +138,12 @@ def _distinct_per_state(warehouse: Warehouse, cells: DataFrame, column: str, fil
         F.expr("bit_or(1L << int(selection_id & 63)) AS states")
     )
     return (
-        _in_cells(sales_lines(warehouse, [*SLICERS, column], filters), splittable(masks))
-        .groupBy("word", column)
+        in_cells(sales_lines(warehouse, [*SLICERS, *by, column], filters), splittable(masks))
+        .groupBy("word", *by, column)
         .agg(F.bit_or("states").alias("states"))
-        .groupBy("word", "states")
+        .groupBy("word", *by, "states")
         .count()
         .withColumn("bit", F.expr("explode(filter(sequence(0, 63), bit -> bit_get(states, bit) = 1))"))
-        .groupBy(F.expr("(word << 6) + bit AS selection_id"))
+        .groupBy(F.expr("(word << 6) + bit AS selection_id"), *by)
         .agg(F.sum("count").alias(name))
     )

@@ -8,9 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.measures import reports
+from tallyhouse.measures.sliced_report import sliced_datasets
+from tallyhouse.measures.slicers import STATE
 from tallyhouse.operators import cohorts, customers, presentation, products, quality, sales
 from tallyhouse.operators.combine import splittable
+from tallyhouse.operators.star import Filters
 from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import scratch_step
 from tallyhouse.sources.store import TableStore, Version
 from tallyhouse.warehouse import Warehouse
 
@@ -54,6 +58,8 @@ REPORT_PAGES: dict[str, list[View]] = {
     ],
     "shared": [reports.slicer_values, reports.revenue_by_category],
 }
+# No slicer reaches these.
+UNSLICED = (cohorts.cohort_matrix, reports.slicer_values)
 
 STAR_EXPORT_COLUMNS = (
     "invoice_no", "invoice_line", "invoice_ts", "year_month", "is_complete_month", "stock_code", "description",
@@ -85,12 +91,29 @@ def publish_analytics(warehouse: Warehouse, location: str) -> Version:
     return _replace_all(warehouse, IMPORTED_VIEWS, location)
 
 
-def refresh_report_datasets(warehouse: Warehouse, location: str) -> Version:
-    """Replace the data sets of all report pages at once, so that no page mixes two warehouse versions."""
-    datasets = {dataset.__name__: dataset for page in REPORT_PAGES.values() for dataset in page}
+def refresh_report_datasets(warehouse: Warehouse, location: str, filters: Filters | None = None) -> Version:
+    """Replace the data sets of all report pages at once, so that no page mixes two warehouse versions.
+
+    `filters` is the state of the slicers, together with any cross-filter from a click in a visual.
+    """
+    datasets = {
+        dataset.__name__: dataset if dataset in UNSLICED else partial(dataset, filters=filters)
+        for page in REPORT_PAGES.values()
+        for dataset in page
+    }
     return _replace_all(warehouse, datasets, location)
 
 
+def refresh_sliced_report(warehouse: Warehouse, selections: DataFrame, location: str) -> Version:
+    """Replace the data sets of all report pages under all saved slicer states at once, with a folder per state."""
+    with scratch_step(warehouse.spark), TableStore(warehouse.spark, location).change() as draft:
+        draft.keep_only()
+        datasets = sliced_datasets(warehouse, selections)
+        writes = [partial(draft.write, name, rows.hint("rebalance", STATE), [STATE]) for name, rows in datasets.items()]
+        concurrently(warehouse.spark, *writes)
+    return draft
+
+
 def sales_star(warehouse: Warehouse) -> DataFrame:
     """Every fact line with its date, product, customer, segment and country spelled out."""
     dates = warehouse.dim_date.select("date_key", "is_complete_month")

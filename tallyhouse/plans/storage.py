@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.staging import staging_profile
+from tallyhouse.plans.catalog import refresh_catalog
 from tallyhouse.rules import Rules
 from tallyhouse.session import concurrently
 from tallyhouse.sources.store import Draft, TableStore, Version
-from tallyhouse.warehouse import STAR_TABLES, Warehouse
+from tallyhouse.warehouse import FACT_PARTITIONS, STAR_TABLES, Warehouse
 
-FACT_PARTITIONS = ("year_month", "is_return")
 SNAPSHOTS = ("customer_rfm", "product_performance", "cohort_retention", "data_quality_report")
 
 
@@ -22,12 +22,12 @@ def write_table(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     """Store one table of a warehouse, and return it as stored.
 
     The fact gets a folder per month and kind of line, so that date and return filters skip whole files, and
-    is sorted by day within them. It arrives in invoice order, which is close to time order, so each task writes
-    to few folders and no shuffle is spent on the layout.
+    is sorted by day within them. Each folder's lines are gathered first and split only by their size, so the number of
+    files follows the data and not the number of tasks.
     """
     if name != "fact_sales":
         return draft.write(name, rows)
-    laid_out = rows.sortWithinPartitions(*FACT_PARTITIONS, "date_key", "sale_key")
+    laid_out = rows.hint("rebalance", *FACT_PARTITIONS).sortWithinPartitions(*FACT_PARTITIONS, "date_key", "sale_key")
     return draft.write(name, laid_out, FACT_PARTITIONS)
 
 
@@ -59,39 +59,18 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
 def write_warehouse(warehouse: Warehouse, location: str, database: str | None = None) -> Warehouse:
     """Put a warehouse into service at a location in place of all that was there, without any check.
 
-    With a `database`, the tables are also entered in the catalog with fresh statistics.
+    With a `database`, its tables and views are also entered in the catalog, with fresh statistics.
     """
     spark = warehouse.spark
     with TableStore(spark, location).change() as draft:
         start_afresh(draft, warehouse.rules)
-        names = (*STAR_TABLES, "staging_profile")
-        concurrently(spark, *[partial(write_table, draft, name, getattr(warehouse, name)) for name in names])
-    if database:
-        register_tables(draft, database)
-    return warehouse_of(draft)
-
-
-def register_tables(version: Version, database: str) -> None:
-    """Point external catalog tables at a stored warehouse and refresh their statistics for the optimizer."""
-    spark = version.spark
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": version.root}
-    )
-
-    def register(name: str) -> None:
-        table = f"{database}.{name}"
-        if spark.catalog.tableExists(table):
-            # Dropping an external table only forgets it; dropping a managed one would delete its files.
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            spark.sql("DROP TABLE IDENTIFIER(?)", [table])
-        columns = version.read(name).schema.toDDL()
-        layout = f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)})" if name == "fact_sales" else ""
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION ?", [table, *version.paths(name)]
-        )
-        if layout:
-            spark.catalog.recoverPartitions(table)
-        spark.sql("ANALYZE TABLE IDENTIFIER(?) COMPUTE STATISTICS", [table])
-
-    concurrently(spark, *[partial(register, name) for name in STAR_TABLES])
+        tables = {name: getattr(warehouse, name) for name in (*STAR_TABLES, "staging_profile")} | warehouse.snapshots
+        concurrently(spark, *[partial(write_table, draft, name, rows) for name, rows in tables.items()])
+    return put_in_service(draft, database)
+
+
+def put_in_service(version: Version, database: str | None = None) -> Warehouse:
+    """The warehouse of a newly published version, after pointing the catalog at it; see `refresh_catalog`."""
+    warehouse = warehouse_of(version)
+    refresh_catalog(version, warehouse, database)
+    return warehouse

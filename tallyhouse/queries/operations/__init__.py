@@ -13,15 +13,33 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.totals import line_totals
 from tallyhouse.operators.combine import align, attach, row_counts, stack
 from tallyhouse.operators.facts import FACT_COLUMNS, is_known_customer
+from tallyhouse.operators.presentation import view_dim_customer
 from tallyhouse.operators.sales import kpi_summary
-from tallyhouse.plans import build, publish, storage
+from tallyhouse.operators.star import with_home_names
+from tallyhouse.plans import build, catalog, publish, storage, update
 from tallyhouse.queries.workspace import warehouse_for
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.warehouse import STAR_TABLES
+from tallyhouse.warehouse import FACT_PARTITIONS, STAR_TABLES
 
 SCRATCH_DATABASE = "tallyhouse_scratch"
+PUBLISHED_DATABASE = "tallyhouse_published"
+# The columns that the summary of a sliced report adds up, wherever a data set has them.
+REPORT_SUMS = {
+    "net_revenue": "decimal(24,4)",
+    "net_revenue_ly": "decimal(24,4)",
+    "revenue_3m_moving_avg": "double",
+    "total_orders": "bigint",
+    "units_sold": "bigint",
+    "return_rate": "double",
+    "share_of_total": "double",
+    "active_customers": "bigint",
+    "new_customers": "bigint",
+    "returning_customers": "bigint",
+    "repeat_rate": "double",
+    "customer_lifetime_value": "decimal(22,2)",
+}
 
 logger = logging.getLogger(__name__)
 
@@ -120,10 +138,66 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to a stored warehouse, twice as after a lost acknowledgement, and total the updated fact."""
+    location = scratch_path(spark, "warehouse")
+    with _refusal_logged():
+        build.build_warehouse(read_table(spark, data_dir, "invoice_lines"), location)
+    for _ in range(2):
+        with _refusal_logged():
+            update.update_warehouse(read_table(spark, data_dir, "feed_lines"), location)
+    updated = storage.warehouse_of(build.candidate_store(spark, location).current())
+    totals = (
+        updated.fact_sales.select(*FACT_COLUMNS)
+        .join(updated.dim_date, "date_key")
+        .join(updated.dim_country.selectExpr("country_key", "region AS ship_region"), "country_key")
+        .join(updated.dim_product, "product_key")
+        .join(with_home_names(view_dim_customer(updated)), "customer_key")
+        .groupBy("year_month", "product_category", "ship_region", "home_region", "is_complete_month")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            *line_totals("net_revenue"),
+            F.count_if("is_first_order").alias("first_order_rows"),
+        )
+    )
+    excluded = updated.fact_sales_exclusions.selectExpr("sum(rows_excluded) AS excluded_rows")
+    return attach(totals, align([excluded, _outcome(spark, location)]))
+
+
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build into the catalog without and then with the feed, and tell what a new session finds under each name."""
+    location = scratch_path(spark, "warehouse")
+    kinds = dict.fromkeys(catalog.TABLES, "table") | dict.fromkeys(publish.VIEWS, "view")
+
+    def reading(side: str, *inputs: str) -> DataFrame:
+        staging = stack(read_table(spark, data_dir, name) for name in inputs)
+        build.build_warehouse(staging, location, database=PUBLISHED_DATABASE, gated=False)
+        reader, figures = spark.newSession(), []
+        for name in kinds:
+            rows = reader.table(f"{PUBLISHED_DATABASE}.{name}")
+            revenue = next(iter({"line_revenue", "net_revenue"}.intersection(rows.columns)), F.lit(None))
+            counted = rows.select(F.count("*").alias(f"rows_{side}"), total(revenue).alias(f"revenue_{side}"))
+            figures.append(counted.withColumn("object_name", F.lit(name)))
+        # One row per name, read now: the next build takes the names over.
+        return spark.createDataFrame(stack(figures).toArrow())
+
+    readings = [reading("before", "invoice_lines"), reading("after", "invoice_lines", "feed_lines")]
+    entries = stack(
+        spark.sql(
+            "SELECT ? AS object_name, ? AS kind, bigint(?) AS stats_rows",
+            [name, kind, catalog.counted_rows(spark, f"{PUBLISHED_DATABASE}.{name}")],
+        )
+        for name, kind in kinds.items()
+    )
+    return align([entries, *readings], ["object_name"]).select(
+        "object_name", "kind", "rows_before", "rows_after", "revenue_before", "revenue_after", "stats_rows"
+    )
+
+
 def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse laid out for date and return filters, with statistics, and total the stored fact."""
     stored = storage.write_warehouse(warehouse_for(spark, data_dir), scratch_path(spark, "warehouse"), SCRATCH_DATABASE)
-    return stored.fact_sales.groupBy(*storage.FACT_PARTITIONS).agg(
+    return stored.fact_sales.groupBy(*FACT_PARTITIONS).agg(
         F.count("*").alias("fact_rows"),
         *line_totals("invoices", "net_revenue"),
         F.min("invoice_ts").alias("first_ts"),
@@ -157,6 +231,22 @@ def refresh_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_sliced_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the data behind every visual under every saved slicer state, and add up what each data set holds."""
+    selections = read_table(spark, data_dir, "slicer_selections")
+    stored = publish.refresh_sliced_report(warehouse_for(spark, data_dir), selections, scratch_path(spark, "report"))
+
+    def counted(name: str) -> DataFrame:
+        rows = stored.read(name)
+        figures = [column for column in REPORT_SUMS if column in rows.columns]
+        return rows.select("selection_id", F.lit(name).alias("dataset"), F.lit(1).alias("row"), *figures)
+
+    expected = selections.select("selection_id", F.explode(F.lit(sorted(stored.tables))).alias("dataset"))
+    sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in REPORT_SUMS.items()]
+    rows = stack([expected, *map(counted, stored.tables)])
+    return rows.groupBy("selection_id", "dataset").agg(F.count("row").alias("row_count"), *sums)
+
+
 def export_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact joined to all dimensions and the customer segment as one flat table, and return it."""
     return publish.export_sales_star(warehouse_for(spark, data_dir), scratch_path(spark, "export"))

@@ -9,7 +9,7 @@ from tallyhouse import BuildError, BuildRefused, Rules, cli, evaluate_measures,
 from tallyhouse.operators.sales import kpi_summary
 from tallyhouse.plans import build, publish, star_tables, storage
 from tallyhouse.plans.ingest import export_staging_csv
-from tallyhouse.queries import ingest, operations
+from tallyhouse.queries import analysis, ingest, operations
 from tallyhouse.queries.sql import statement
 from tallyhouse.sources.store import TableStore
 from tallyhouse.warehouse import DIMENSIONS
@@ -90,6 +90,22 @@ def test_the_stored_fact_is_replaced_whole_and_pruned_by_filters(spark, warehous
     assert stored.fact_sales.select(F.input_file_name()).distinct().count() == 4
 
 
+def test_a_file_rewritten_in_place_at_the_same_size_is_noticed(spark, tmp_path, location):
+    part, book = tmp_path / "invoice_lines.parquet" / "part.parquet", tmp_path / "delivery" / "depot.xlsx"
+    sizes = set()
+    for quantity in (3, 7):
+        for file in (part, book):
+            file.parent.mkdir(exist_ok=True)
+        write_rows(part, [line(quantity=quantity)])
+        book.write_bytes(workbook({"S1": sheet_of([line(quantity=quantity)])}))
+        sizes.add((part.stat().st_size, book.stat().st_size))
+        assert analysis.kpi_summary(spark, str(tmp_path)).first().net_revenue == quantity
+        with pytest.raises(BuildRefused):
+            build.build_warehouse_from_workbooks(spark, str(book.parent), location)
+        assert build.candidate_store(spark, location).current().read("staging").first().quantity == quantity
+    assert len(sizes) == 1
+
+
 def test_a_managed_table_is_never_dropped(spark, warehouse, location):
     spark.sql("CREATE DATABASE theirs")
     spark.range(3).write.saveAsTable("theirs.dim_date")

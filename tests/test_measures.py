@@ -155,6 +155,30 @@ def test_every_listed_measure_can_be_evaluated_at_once(spark, small_dir):
     assert all(any(row[name] is not None for row in rows) for name in MEASURES)
 
 
+def test_all_measures_at_once_match_a_line_by_line_evaluation(spark, awkward_dir):
+    by = ["year_month", "product_category", "rfm_segment"]
+    filters = {"is_complete_month": [True], "region": ["United Kingdom", "Europe"]}
+    expected = [
+        {name: row[name] for name in (*by, *ALL_FIGURES)}
+        for row in figures_in_python(awkward_dir, by, filters)
+        if any(row[name] is not None for name in ALL_FIGURES if name != "total_revenue")
+    ]
+    found = rows_of(all_measures(spark, awkward_dir))
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in found], expected)
+    quotients = {
+        "avg_order_value": ("net_revenue", "total_orders"),
+        "avg_basket_size": ("units_sold", "total_orders"),
+        "return_rate": ("returned_revenue", "gross_revenue"),
+        "revenue_per_customer": ("net_revenue", "active_customers"),
+        "share_of_total_revenue": ("net_revenue", "total_revenue"),
+        "repeat_rate": ("repeat_customers", "scored_customers"),
+    }
+    for row in found:
+        for name, (part, whole) in quotients.items():
+            is_defined = row[part] is not None and row[whole]
+            assert row[name] == (pytest.approx(float(row[part] / row[whole])) if is_defined else None)
+
+
 def test_customer_and_cohort_measures_follow_only_their_own_attributes(warehouse):
     measures = ["customer_lifetime_value", "avg_retention_pct"]
     value, retention = evaluate_measures(warehouse, measures).first()
