@@ -2,10 +2,10 @@
 
 A state is a history of fewer than `order` tokens. It has an arc for each token seen after it in training, and a
 failure arc to the history that is one token shorter; the root, the empty history, accepts any token. The weights are
-those of Dirichlet smoothing (MacKay and Peto, 1995), which such an automaton represents exactly:
+those of smoothing each history with a `prior` count from the shorter one, which such an automaton represents exactly:
 
-    arc       P(w | h) = (c(hw) + strength * P(w | shorter h)) / (c(h) + strength)
-    failure   strength / (c(h) + strength)
+    arc       P(w | h) = (c(hw) + prior(h) * P(w | shorter h)) / (c(h) + prior(h))
+    failure   prior(h) / (c(h) + prior(h))
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ END = 0
 # The tokens are walked in lanes of this length, all lanes in step.
 LANE_TOKENS = 128
 
+OfCounts = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -76,17 +78,18 @@ class Automaton:
     failure_targets: np.ndarray
 
     @classmethod
-    def of(
-        cls, grams: Grams, counts: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray], strength: float
-    ) -> Automaton:
+    def of(cls, grams: Grams, counts: np.ndarray, unigram: OfCounts, prior: OfCounts) -> Automaton:
         """From the grams' `counts` in the whole corpus; `unigram` turns a token's count into its probability."""
+        states = grams.levels[-1].start
+        priors = prior(counts[:states])
+        totals = counts[:states] + priors
         probabilities = np.ones(len(counts))
         probabilities[grams.levels[0]] = unigram(counts[grams.levels[0]])
         for level in grams.levels[1:]:
-            backed_off = strength * probabilities[grams.shorter[level]]
-            probabilities[level] = (counts[level] + backed_off) / (counts[grams.keys[level] // grams.width] + strength)
+            histories = grams.keys[level] // grams.width
+            backed_off = priors[histories] * probabilities[grams.shorter[level]]
+            probabilities[level] = (counts[level] + backed_off) / totals[histories]
 
-        states = grams.levels[-1].start
         targets = np.concatenate([np.arange(states, dtype=np.int32), grams.shorter[states:]])
         targets[grams.keys % grams.width == END] = targets[1 + END]
         is_arc = counts > 0
@@ -97,7 +100,7 @@ class Automaton:
             grams.keys[is_arc],
             np.log10(probabilities[is_arc]),
             targets[is_arc],
-            np.log10(strength / (counts[:states] + strength)),
+            np.log10(priors / totals),
             grams.shorter[:states],
         )
 

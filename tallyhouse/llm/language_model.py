@@ -34,15 +34,17 @@ def score_texts(
     documents: DataFrame,
     learn_from: Column,
     order: int = 3,
-    strength: float = 300.0,
+    strength: float = 3.0,
+    growth: float = 0.8,
     added_count: float = 0.1,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score every document under a model of `order` that is learned from those for which `learn_from` is true.
 
     Tokens are the words, with A to Z lower-cased, and one end token. Single tokens are smoothed by `added_count`,
-    with one more type for all unknown ones; `strength` is the number of observations at which a history is trusted
-    as much as the shorter one.
+    with one more type for all unknown ones. A history seen `c` times gives the shorter one a weight of
+    `strength * c ** growth` observations: as in Witten-Bell smoothing, but with its number of different continuations
+    estimated by Heaps' law, which saves counting them.
 
     Returns `doc_id`, `learned`, `n_tokens`, `n_known` (seen in training), `train_tokens` (of the corpus), the log10
     probabilities `unigram_score` and `score`, and `perplexity`. A null or empty text is the end token alone. A null
@@ -59,6 +61,9 @@ def score_texts(
     def unigram(counts: np.ndarray) -> np.ndarray:
         return (counts + added_count) / unigram_total
 
+    def prior(counts: np.ndarray) -> np.ndarray:
+        return strength * np.maximum(counts, 1.0) ** growth
+
     def ask(block: Block) -> pa.RecordBatch:
         _, grams = _read_grams(block, order)
         listed = np.argsort(grams.fingerprints)
@@ -74,7 +79,7 @@ def score_texts(
             "n_tokens": lengths,
             "n_known": run_sums(np.sign(token_counts)[tokens], lengths),
             "unigram_score": run_sums(np.log10(unigram(token_counts))[tokens], lengths),
-            "score": run_sums(Automaton.of(grams, counts, unigram, strength).traverse(tokens), lengths),
+            "score": run_sums(Automaton.of(grams, counts, unigram, prior).traverse(tokens), lengths),
         }
         return pa.table({"doc_id": block.rows()["doc_id"], "learned": block.rows()["learned"], **scores})
 

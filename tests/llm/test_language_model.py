@@ -17,7 +17,7 @@ def tokens_of(text):
     return [word.encode().lower() for word in words_of(text)] + [None]
 
 
-def expected_scores(rows, is_learned, order=3, strength=300.0):
+def expected_scores(rows, is_learned, order=3, strength=3.0):
     """Per row: tokens, known tokens, training tokens, unigram score and model score."""
 
     def grams(text):
@@ -31,7 +31,8 @@ def expected_scores(rows, is_learned, order=3, strength=300.0):
     def probability(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.1) / total
-        return (counts[gram] + strength * probability(gram[1:])) / (counts[gram[:-1]] + strength)
+        prior = strength * max(counts[gram[:-1]], 1) ** 0.8
+        return (counts[gram] + prior * probability(gram[1:])) / (counts[gram[:-1]] + prior)
 
     return [
         (
@@ -84,6 +85,11 @@ def test_word_order_matters_to_held_out_texts(spark):
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / 10))
 
 
+def test_held_out_samples_are_likelier_under_the_model_than_under_unigrams(spark, small_dir):
+    held_out = queries.language_model_scores(spark, small_dir).where("held_out").collect()
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
 def test_nothing_to_learn_from(spark):
     scored = score_texts(frame(spark, [document(1, "a b")]), F.lit(None).cast("boolean")).first()
     assert (scored.learned, scored.n_tokens, scored.n_known, scored.train_tokens, scored.score) == (False, 3, 0, 0, 0)
