@@ -22,6 +22,7 @@ from tallyhouse.llm.blocks import Block, store_blocks
 from tallyhouse.llm.lookup import Lookup, look_up
 from tallyhouse.llm.steps import store
 from tallyhouse.llm.text import whole_text
+from tallyhouse.operators.combine import stack
 
 BLOCK_BYTES = 6 << 20
 
@@ -64,16 +65,13 @@ def score_texts(
     def prior(counts: np.ndarray) -> np.ndarray:
         return strength * np.maximum(counts, 1.0) ** growth
 
-    def ask(block: Block) -> pa.RecordBatch:
-        _, grams = _read_grams(block, order)
-        listed = np.argsort(grams.fingerprints)
-        return pa.record_batch([grams.fingerprints[listed], grams.counts[listed]], schema=_GRAM_COUNTS)
-
     def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
         block = Block(stored)
         tokens, grams = _read_grams(block, order)
-        counts = np.empty_like(grams.counts)
-        counts[np.argsort(grams.fingerprints)] = _TOTALS.read(replies)["count"].to_numpy()
+        counts = np.zeros_like(grams.counts)
+        for length, level in enumerate(grams.levels, 1):
+            answers = _TOTALS.read(replies.filter(pc.equal(replies["length"], length)))
+            counts[level][np.argsort(grams.fingerprints[level])] = answers["count"].to_numpy()
         lengths, token_counts = block.lengths() + 1, counts[grams.levels[0]]
         scores = {
             "n_tokens": lengths,
@@ -83,7 +81,7 @@ def score_texts(
         }
         return pa.table({"doc_id": block.rows()["doc_id"], "learned": block.rows()["learned"], **scores})
 
-    totals = store(look_up(blocks, ask, _TOTALS), "gram-counts")
+    totals = stack(_corpus_counts(blocks, length) for length in range(order, 0, -1))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SCORES)]).toNullable()
     scored = blocks.groupBy("block").cogroup(totals.groupBy("asker")).applyInArrow(score, schema)
     return scored.withColumns(
@@ -99,6 +97,17 @@ def _read_grams(block: Block, order: int) -> tuple[np.ndarray, Grams]:
     return tokens, Grams.of(tokens, counted, fingerprints(pa.concat_arrays([pa.array([""]), block.words()])), order)
 
 
+def _corpus_counts(blocks: DataFrame, length: int) -> DataFrame:
+    """For each block, the corpus's counts of its grams of one `length`. One length at a time needs less disk."""
+
+    def ask(block: Block) -> pa.RecordBatch:
+        _, grams = _read_grams(block, length)
+        listed = np.argsort(grams.fingerprints[grams.levels[-1]]) + grams.levels[-1].start
+        return pa.record_batch([grams.fingerprints[listed], grams.counts[listed]], schema=_GRAM_COUNTS)
+
+    return store(look_up(blocks, ask, _TOTALS), "gram-counts").withColumn("length", F.lit(length))
+
+
 def _training_size(blocks: DataFrame) -> tuple[int, int]:
     """How many tokens there are to learn from, and how many different ones."""
 
