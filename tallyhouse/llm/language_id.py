@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 BATCH_BYTES = 12 << 20
 ADDED_COUNT = 0.01
+# A sample falls short of its size by about this fraction at most.
+BIN_WIDTH = 0.02
 
 _LETTER = r"\p{L}"
 
@@ -122,14 +124,15 @@ def keep_identified(documents: DataFrame, identifier: LanguageIdentifier, min_sc
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """The hashes are ranked without their texts, and each task passes on only its lowest."""
+    """Hashes are counted in bins on a logarithmic scale, so a few hundred rows per language tell where to cut."""
     texts = labelled.select(F.col("lang").cast("string"), whole_text())
-    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = texts.select("lang", "hash").distinct().withColumn("place", place)
-    lowest = ranked.where(F.col("place") <= texts_per_language)
-    limits = store(lowest.groupBy("lang").agg(F.max("hash").alias("highest")), "sample-limits")
-    return texts.join(limits, "lang").where("hash <= highest").select("lang", "text").distinct()
+    hashed = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    texts = texts.withColumns({"hash": hashed, "bin": F.floor(F.log1p(hashed) / BIN_WIDTH)})
+    so_far = F.sum(F.count_distinct("hash")).over(Window.partitionBy("lang").orderBy("bin"))
+    last_bin = F.coalesce(F.max(F.when(F.col("so_far") <= texts_per_language, F.col("bin"))), F.min("bin"))
+    limits = texts.groupBy("lang", "bin").agg(so_far.alias("so_far")).groupBy("lang").agg(last_bin.alias("last_bin"))
+    return texts.join(store(limits, "sample-limits"), "lang").where("bin <= last_bin").select("lang", "text").distinct()
 
 
 def _marked_words(texts: pa.Array) -> CodedTexts:
