@@ -12,6 +12,8 @@ from tallyhouse.llm.text import STOP_WORDS, WORD, let, whole_text
 
 REPEAT_WINDOW = 3
 
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -122,23 +124,39 @@ def _repeats(values: Column) -> Column:
     return F.size(let(F.sort_array(values), following_equals))
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those values whose key, by which they sort, is also that of another."""
+
+    def beside_equal(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), beside_equal)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window of `REPEAT_WINDOW` words that occurs more than once."""
+    """How many words lie in a window of `REPEAT_WINDOW` words that occurs more than once.
+
+    Numbers sort far quicker than texts, so each window is first one number, its hash above its start. Only windows
+    that share a hash are compared as texts. The last ones are cut short, each to a length that no other has.
+    """
 
-    def window(_: Column, start: Column) -> Column:
-        members = (F.get(words, start + offset) for offset in range(REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *members).alias("words"), start.alias("start"))
+    def members(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(current: Column, at: Column) -> Column:
-            own, before, after = current["words"], F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (own == before["words"]) | (own == after["words"])
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*members(start)), _START_BITS) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *members(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    # The last windows are cut short. Each has a length of its own, so none of them has a twin.
-    return let(let(F.sort_array(F.transform(words, window)), repeated_starts), covered)
+    suspects = _with_twins(F.transform(words, hashed), lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), covered)
