@@ -40,7 +40,8 @@ THRESHOLDS = (
     Threshold("symbols", "n_symbols", "n_words", at_most=0.1),
     Threshold("capitals", "n_capitals", "word_chars", at_most=0.4),
     Threshold("stop_words", "n_stop_words", "n_words", at_least=0.02),
-    Threshold("duplicate_lines", "n_dup_lines", "n_lines", at_most=0.3),
+    # One paragraph between a header and the same line as a footer must pass.
+    Threshold("duplicate_lines", "n_dup_lines", "n_lines", at_most=0.4),
     Threshold("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9),
     Threshold("ellipsis_lines", "n_ellipsis_lines", "n_lines", at_most=0.3),
 )

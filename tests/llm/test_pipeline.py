@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import JOBS, main
 from tallyhouse.llm.steps import store
 from tests.llm.support import document, folder_with, frame, odd_documents, prose, with_clashing_columns
 from tests.llm.test_language_id import labelled_documents
@@ -48,3 +49,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     folder_with(tmp_path, [], "pages", PAGES)
     folder_with(tmp_path, [], "embeddings", VECTORS)
     assert query(spark, folder_with(tmp_path, [])).collect() == []
+
+
+def test_the_command_line_offers_every_job(spark, tmp_path, location):
+    assert set(JOBS.values()) == set(queries_of(queries).values())
+    main(["shards", folder_with(tmp_path, labelled_documents(5)), location])
+    assert spark.read.parquet(location).count() == 5

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.quality_rules import Threshold, judge_quality, quality_report
+from tallyhouse.queries.sql import statement
 from tests.llm.support import as_bag, document, folder_with, frame, odd_documents, prose, words_of
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows
 
 
 def counts_by_hand(row):
@@ -33,6 +34,15 @@ def test_counts_on_odd_rows(spark, tmp_path):
     assert not any(row.kept and row.base_failed for row in found)
 
 
+def test_the_samples_match_their_sql_and_their_labels(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    found = rows_of(queries.quality_verdicts(spark, folder))
+    assert_same_rows(found, sql_rows(folder, statement("quality_verdicts", queries.SQL_FOLDER)))
+    is_good = {row["doc_id"]: row["quality"] == 1 for row in sql_rows(folder, "SELECT * FROM labels")}
+    labelled = [row for row in found if row["doc_id"] in is_good and not row["base_failed"]]
+    assert sum(row["kept"] == is_good[row["doc_id"]] for row in labelled) >= 0.95 * len(labelled) > 0
+
+
 def test_each_rule_catches_its_own_junk(spark):
     lines = [f"the {prose(n, 12)}" for n in range(10)]
     # Deliberately spoiled versions of one made-up text.
