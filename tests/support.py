@@ -1,13 +1,14 @@
 """Building small inputs and comparing results."""
 
 import inspect
+import json
 import math
 from collections import namedtuple
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from uuid import uuid4
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -18,7 +19,13 @@ from tallyhouse import derive_warehouse
 from tallyhouse.schemas import STAGING
 
 # The rows that one task read from files and from a shuffle, and wrote to a shuffle and to files.
-Task = namedtuple("Task", "read received sent written")
+TASK_FIGURES = {
+    "read": ("Input", "Records Read"),
+    "received": ("Shuffle Read", "Total Records Read"),
+    "sent": ("Shuffle Write", "Shuffle Records Written"),
+    "written": ("Output", "Records Written"),
+}
+Task = namedtuple("Task", TASK_FIGURES)
 
 
 def line(invoice="500001", code="10001", quantity=1, at="2024-01-15 10:00", price="1", customer=1, **others):
@@ -124,26 +131,25 @@ def executed_plan(frame):
 
 
 @contextmanager
-def recorded_stages(spark):
-    """Gives a list that, after the block, has for each of its stages the `Task` figures of all its tasks."""
-    context, group, stages = spark.sparkContext, uuid4().hex, []
-    context.setJobGroup(group, "recorded")
-    try:
-        yield stages
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        tasks = status.taskList(stage, 0, 1_000)
-        measured = [tasks.apply(place).taskMetrics() for place in range(tasks.size())]
-        stages.append(
-            [
-                Task(m.inputMetrics().recordsRead(), m.shuffleReadMetrics().recordsRead(),
-                     m.shuffleWriteMetrics().recordsWritten(), m.outputMetrics().recordsWritten())
-                for m in (metrics.get() for metrics in measured if metrics.isDefined())
-            ]
-        )
+def recorded_tasks(spark):
+    """Gives a list that, after the block, has a `Task` for each task that ran in it, from an event log of its own."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_text().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                tasks.append(Task(*(metrics[f"{group} Metrics"][name] for group, name in TASK_FIGURES.values())))
 
 
 def queries_of(*topics):

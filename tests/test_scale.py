@@ -14,7 +14,7 @@ from tallyhouse.plans import merge, storage
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import tables
-from tests.support import recorded_stages, settings
+from tests.support import recorded_tasks, settings
 from tests.test_plans import AS_IF_LARGE
 
 ROWS = 30_000
@@ -41,9 +41,9 @@ def trade(spark, rows=ROWS, **expressions):
 def assert_hot_key_is_shared(spark, job):
     """No task may receive a third of all rows from a shuffle, or multiply what it receives into as many."""
     uncoalesced = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, uncoalesced), recorded_stages(spark) as stages:
+    with settings(spark, uncoalesced), recorded_tasks(spark) as tasks:
         job()
-    assert max(max(task.received, task.sent) for tasks in stages for task in tasks if task.received) < ROWS / 3
+    assert max(max(task.received, task.sent) for task in tasks if task.received) < ROWS / 3
 
 
 @pytest.fixture
@@ -92,9 +92,9 @@ def test_the_ledger_and_the_foreign_keys_take_one_scan_each(spark):
     warehouse = derive_warehouse(staging)
     ledger = exclusion_ledger(classify_exclusions(dedup_lines(staging)))
     for job in (ledger.collect, lambda: constraints.faulty_keys(warehouse)):
-        with recorded_stages(spark) as stages:
+        with recorded_tasks(spark) as tasks:
             job()
-        assert ROWS <= sum(task.read for tasks in stages for task in tasks) < 1.2 * ROWS
+        assert ROWS <= sum(task.read for task in tasks) < 1.2 * ROWS
 
 
 def test_files_per_month_do_not_follow_the_tasks_when_invoice_numbers_are_scattered(spark, many_ranges, location):
@@ -120,10 +120,9 @@ def test_the_cost_of_a_batch_hardly_follows_history(spark, tmp_path, start, appl
         store = TableStore(spark, str(tmp_path / str(rows)))
         start(trade(spark, rows, **one_each), store.root)
         settled = store.current().paths(table)
-        with recorded_stages(spark) as stages:
+        with recorded_tasks(spark) as tasks:
             apply(batch, store.root)
         assert store.current().paths(table) == settled
-        every_task = [task for tasks in stages for task in tasks]
-        costs.append((sum(task.read for task in every_task), sum(task.written for task in every_task)))
+        costs.append((sum(task.read for task in tasks), sum(task.written for task in tasks)))
     (read, written), (read_later, written_later) = costs
     assert read_later < 2 * read and written_later == written
