@@ -86,7 +86,14 @@ class LanguageIdentifier:
         summed = word_counts.mapInArrow(expect, "cell bigint, uses bigint").groupBy("cell").sum("uses").toArrow()
         counts = np.full_like(self.log_probabilities, ADDED_COUNT)
         counts.flat[summed[0].to_numpy()] += summed[1].to_numpy() / 1e6
-        return replace(self, log_probabilities=np.log(counts / counts.sum(axis=0)))
+        return replace(self, log_probabilities=np.log(self._probabilities(counts)))
+
+    def _probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """Digits and ASCII punctuation are as likely in one language as in another, so markup and junk say nothing."""
+        is_neutral = np.array([piece.isascii() and not piece.islower() for piece in self.vocabulary.pieces])[:, None]
+        shared = is_neutral * counts.sum(axis=1, keepdims=True) / counts.sum()
+        own = ~is_neutral * counts
+        return shared + own / own.sum(axis=0) * (1 - shared.sum())
 
 
 def learn_languages(
@@ -108,7 +115,7 @@ def learn_languages(
 
     uniform = np.full((len(vocabulary), len(languages)), -np.log(len(vocabulary)))
     identifier = LanguageIdentifier(vocabulary, languages, uniform)
-    for _ in range(steps):
+    for _ in range(steps if languages else 0):
         identifier = identifier.refit(word_counts)
     return identifier
 

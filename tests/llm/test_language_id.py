@@ -64,6 +64,15 @@ def test_a_small_sample_gives_distributions_that_filter_rows_unchanged(spark):
     assert set(language_id.keep_identified(documents, identifier).collect()) == set(documents.take(90))
 
 
+def test_punctuation_seen_in_one_language_is_no_evidence_for_it(spark):
+    def shouted(text):
+        return text.replace(" ", "!!! ### 123 ")
+
+    identifier = language_id.learn_languages(frame(spark, [*labelled_documents(), document(0, shouted(prose(0)))]))
+    unseen = frame(spark, [document(1, shouted(prose("unseen", 30, "es")))])
+    assert language_id.identify_languages(unseen, identifier).first().lang_pred == "es"
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
     def predictions(*labels):
         documents = frame(spark, [document(1, "same text", label) for label in labels])
