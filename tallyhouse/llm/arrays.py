@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,7 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Itera
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], text_bytes
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
@@ -60,6 +62,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def portions_of(lengths: np.ndarray, size: int) -> list[slice]:
+    """Consecutive runs of these lengths, taken together until they hold about `size` values."""
+    starts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(lengths)])]
+
+
 def run_numbers(lengths: np.ndarray) -> np.ndarray:
     """For each value in consecutive runs of these lengths, the number of its run."""
     return np.repeat(np.arange(len(lengths)), lengths)

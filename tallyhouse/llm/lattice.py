@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import offsets_of, run_numbers, run_places, string_bytes
+from tallyhouse.llm.arrays import offsets_of, portions_of, run_numbers, run_places, string_bytes
 
 # How many (position, model) cells one lattice holds, unless a single word needs more.
 LATTICE_CELLS = 1 << 18
@@ -68,10 +68,8 @@ class Lattice:
     @classmethod
     def over(cls, vocabulary: Vocabulary, words: pa.Array, models: int = 1) -> Iterator[tuple[slice, Lattice]]:
         """Lattices of bounded size for consecutive slices of `words`."""
-        cells = offsets_of(string_bytes(words)[1])[:-1] * models
-        starts = np.flatnonzero(np.diff(cells // LATTICE_CELLS, prepend=-1))
-        for start, stop in pairwise([*starts, len(words)]):
-            yield slice(start, stop), cls(vocabulary, words[start:stop])
+        for portion in portions_of(string_bytes(words)[1] * models, LATTICE_CELLS):
+            yield portion, cls(vocabulary, words[portion])
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Per word and model (a column of `log_probabilities`), the log of the sum over all its segmentations."""

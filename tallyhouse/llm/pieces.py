@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.arrays import CodedTexts, list_array, offsets_of, run_sums, string_array, string_bytes
+from tallyhouse.llm.arrays import (
+    CodedTexts,
+    bounded_batches,
+    list_array,
+    offsets_of,
+    portions_of,
+    run_sums,
+    string_array,
+    string_bytes,
+)
 from tallyhouse.llm.blocks import Block, store_blocks
 from tallyhouse.llm.lookup import Lookup, look_up
 from tallyhouse.llm.text import whole_text
@@ -28,7 +37,9 @@ from tallyhouse.llm.text import whole_text
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 BLOCK_BYTES = 16 << 20
-CHUNKS_PER_CALL = 20_000
+# A block is worked through in portions, which bounds the temporary arrays and the batches handed to the JVM.
+PORTION_BYTES = 1 << 20
+PORTION_CHUNKS = 50_000
 
 _CHUNKS = pa.schema({"chunk": pa.string()})
 _IDS = pa.schema({"ids": pa.list_(pa.int32())})
@@ -56,12 +67,12 @@ def encode(
 
     def assemble(stored: pa.Table, own_replies: pa.Table) -> pa.Table:
         block = Block(stored)
-        placed = table.read(own_replies)["ids"].take(block.codes())
-        ids = list_array(placed.flatten(), run_sums(placed.value_lengths().to_numpy(), block.lengths()))
+        ids = pa.chunked_array(_by_position(table.read(own_replies)["ids"], block.codes(), block.lengths()))
         encoded = block.rows().append_column("ids", ids)
-        if round_trip:
-            return encoded.append_column("decoded", _decode(SentencePieceProcessor(model_proto=model), ids))
-        return encoded
+        if not round_trip:
+            return encoded
+        processor = SentencePieceProcessor(model_proto=model)
+        return encoded.append_column("decoded", pa.chunked_array([_decode(processor, part) for part in ids.chunks]))
 
     schema = StructType(documents.select("doc_id").schema.fields[:]).add("ids", ArrayType(IntegerType()))
     paired = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("asker"))
@@ -95,7 +106,13 @@ def _require_separable(processor: SentencePieceProcessor) -> None:
 
 
 def _split_chunks(texts: pa.Array) -> CodedTexts:
-    """Cut before each run of markers. They are spelled as spaces here, and a text that has any content gets one."""
+    portions = bounded_batches([pa.record_batch({"text": texts})], PORTION_BYTES)
+    chunks, lengths = zip(*(_cut_at_markers(portion["text"]) for portion in portions))
+    return CodedTexts.of(pa.concat_arrays(chunks), np.concatenate(lengths))
+
+
+def _cut_at_markers(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks and their number per text. Markers are spelled as spaces, and a text with any content gets one."""
     lead = pc.if_else(pc.equal(texts, ""), "", " ")
     data, sizes = string_bytes(pc.binary_join_element_wise(lead, pc.replace_substring(texts, MARKER, " "), ""))
     text_offsets = offsets_of(sizes)
@@ -103,16 +120,23 @@ def _split_chunks(texts: pa.Array) -> CodedTexts:
     opens[1:] &= data[:-1] != ord(" ")
     opens[text_offsets[:-1][sizes > 0]] = True
     starts = np.flatnonzero(opens)
-    chunks = string_array(data, np.diff(starts, append=len(data)))
-    return CodedTexts.of(chunks, np.diff(np.searchsorted(starts, text_offsets)))
+    return string_array(data, np.diff(starts, append=len(data))), np.diff(np.searchsorted(starts, text_offsets))
+
+
+def _by_position(chunk_ids: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> Iterator[pa.Array]:
+    """The ids of each text of a block from those of its chunks, a portion of the texts at a time."""
+    offsets = offsets_of(lengths)
+    for texts in portions_of(lengths, PORTION_CHUNKS):
+        placed = chunk_ids.take(codes[offsets[texts.start] : offsets[texts.stop]])
+        yield list_array(placed.flatten(), run_sums(placed.value_lengths().to_numpy(), lengths[texts]))
 
 
 def _segment(processor: SentencePieceProcessor, chunks: pa.RecordBatch) -> pa.RecordBatch:
     """The library adds the first marker itself, except to an empty text: that case is the marker's own piece."""
     bare, lone_marker = pc.utf8_slice_codeunits(chunks["chunk"], 1), [processor.piece_to_id(MARKER)]
     parts = []
-    for start in range(0, len(bare), CHUNKS_PER_CALL):
-        encoded = processor.encode(bare[start : start + CHUNKS_PER_CALL].to_pylist(), num_threads=1)
+    for start in range(0, len(bare), PORTION_CHUNKS):
+        encoded = processor.encode(bare[start : start + PORTION_CHUNKS].to_pylist(), num_threads=1)
         parts.append(pa.record_batch([[ids or lone_marker for ids in encoded]], schema=_IDS))
     return pa.concat_batches(parts)
 
