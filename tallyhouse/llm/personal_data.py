@@ -55,9 +55,12 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
 def redact(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with each span of `find_personal_data` replaced by its kind, such as `[EMAIL]`.
 
-    Overlapping spans are replaced as one. A text without spans, a null one included, stays as it is.
+    Overlapping spans are replaced as one. A text without spans, a null one included, stays as it is; one that has
+    no digit and no at sign isn't even shuffled.
     """
-    found = _with_spans(documents.select(F.struct("*").alias("row"), text_digest()), documents, bootstrap)
+    has_cue = whole_text().rlike(CUE)
+    suspects = documents.where(has_cue).select(F.struct("*").alias("row"), text_digest())
+    found = _with_spans(suspects, documents, bootstrap)
 
     @F.arrow_udf("string")
     def mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -65,7 +68,7 @@ def redact(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFram
         return pa.array([text and _masked(text, own.as_py()) for text, own in pairs], pa.string())
 
     masked = mask_spans(F.when(F.size("spans") > 0, F.col("row.text")), "spans")
-    return with_text(found, F.coalesce(masked, "row.text"))
+    return with_text(found, F.coalesce(masked, "row.text")).union(documents.where(~has_cue))
 
 
 def trusted_patterns(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
