@@ -33,24 +33,23 @@ def rfm_segment(rules: Rules = DEFAULT_RULES) -> Column:
 def customer_values(fact: DataFrame) -> DataFrame:
     """The figures behind the scores, for known customers whose lines total above 0.
 
-    Recency counts from the latest line of anyone, and credit notes count as orders.
+    Recency counts from the latest line of anyone, and credit notes count as orders. The totals behind the result are
+    stored, so the fact is read once however often the result is.
     """
-    customers = (
-        fact.where(is_known_customer())
-        .groupBy("customer_key")
-        .agg(
-            F.to_date(F.min("invoice_ts")).alias("first_order_date"),
-            F.to_date(F.max("invoice_ts")).alias("last_order_date"),
-            F.count_distinct("invoice_no").alias("frequency_orders"),
-            total("line_revenue").alias("revenue"),
-        )
+    totals = fact.groupBy("customer_key").agg(
+        F.to_date(F.min("invoice_ts")).alias("first_order_date"),
+        F.to_date(F.max("invoice_ts")).alias("last_order_date"),
+        F.count_distinct(F.when(is_known_customer(), F.col("invoice_no"))).alias("frequency_orders"),
+        total("line_revenue").alias("revenue"),
     )
-    return customers.where("revenue > 0").select(
+    customers = materialise(totals, "customer-totals")
+    latest = customers.select(F.max("last_order_date")).scalar()
+    return customers.where(is_known_customer() & (F.col("revenue") > 0)).select(
         "customer_key",
         "first_order_date",
         "last_order_date",
         F.datediff("last_order_date", "first_order_date").alias("tenure_days"),
-        F.datediff(last_sale_date(fact), "last_order_date").alias("recency_days"),
+        F.datediff(latest, "last_order_date").alias("recency_days"),
         "frequency_orders",
         to_pence("revenue").alias("monetary_revenue"),
         quotient(F.col("revenue"), F.col("frequency_orders")).alias("avg_order_value"),
@@ -63,7 +62,7 @@ def score_customers(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     One distributed sort of all three merits finds the customers that open a quintile, twelve at most.
     Everyone is then scored by comparison with those, so no rankings have to be joined together.
     """
-    customers = materialise(customer_values(fact), "customer-values")
+    customers = customer_values(fact)
     size, leftover = divmod(customers.count(), QUINTILES)
     opening_places = [tile * size + min(tile, leftover) + 1 for tile in range(1, QUINTILES)]
 
@@ -91,7 +90,7 @@ def approx_rfm_scores(warehouse: Warehouse, accuracy: int = 1_000) -> DataFrame:
 
     Nothing is sorted, and unlike exact quintiles, equal values always get equal scores.
     """
-    customers = materialise(customer_values(warehouse.fact_sales).select("customer_key", *RFM_INPUTS), "rfm-inputs")
+    customers = customer_values(warehouse.fact_sales).select("customer_key", *RFM_INPUTS)
     fractions = [tile / QUINTILES for tile in range(1, QUINTILES)]
     sketches = [F.percentile_approx(F.expr(merit), fractions, accuracy).alias(name) for name, merit in MERITS.items()]
     thresholds = customers.select(F.struct(*sketches)).scalar()
