@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
-from tests.support import recorded_tasks, settings
+from tests.support import physical_plan, recorded_tasks, settings
 from tests.test_scale import IS_HOT, ROWS, trade
 
 # A country or two can be broadcast, but neither the products nor the customers.
 LARGE_DIMENSIONS = {"spark.sql.autoBroadcastJoinThreshold": "2k"}
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark):
+    return derive_warehouse(trade(spark, description="'MUG ' || id % 997"))
+
+
 def rows_sent(spark, job, values=LARGE_DIMENSIONS):
     with settings(spark, values), recorded_tasks(spark) as tasks:
         job()
@@ -37,3 +42,9 @@ def test_a_first_order_is_flagged_in_all_its_ranges_and_to_the_microsecond(spark
     timed = fact.withColumn("first_ts", F.min("invoice_ts").over(Window.partitionBy("customer_key")))
     assert timed.where("is_first_order = (customer_key != -1 AND invoice_ts = first_ts)").count() == 2_000
     assert fact.count() == 2_000
+
+
+def test_a_large_table_is_cut_into_ranges_that_sort_in_memory(spark):
+    rows = spark.range(16_000_000)
+    sizes = ordering.Ranges.sample(rows, 16_000_000).place(rows.where("id % 1000 = 0")).groupBy(ordering.RANGE).count()
+    assert sizes.agg(F.max("count")).first()[0] * 1000 < 1_500_000
