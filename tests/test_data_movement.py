@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
+from tallyhouse.operators.star import sales_totals
 from tests.support import physical_plan, recorded_tasks, settings
 from tests.test_scale import IS_HOT, ROWS, trade
 
@@ -48,3 +49,11 @@ def test_a_large_table_is_cut_into_ranges_that_sort_in_memory(spark):
     rows = spark.range(16_000_000)
     sizes = ordering.Ranges.sample(rows, 16_000_000).place(rows.where("id % 1000 = 0")).groupBy(ordering.RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] * 1000 < 1_500_000
+
+
+def test_a_rollup_does_not_copy_its_levels_again_for_each_counted_column(warehouse):
+    totals = sales_totals(warehouse, ["region", "country"], ["total_orders", "active_customers"], rollup=True)
+    copying = [step for step in physical_plan(totals).splitlines() if "Expand" in step]
+    assert not any("invoice_no" in step and "customer_key" in step for step in copying)
+    found = totals.select("depth", "total_orders", "active_customers").collect()
+    assert sorted(found) == [(depth, ROWS / 20, 401) for depth in range(3)]
