@@ -57,3 +57,11 @@ def test_a_rollup_does_not_copy_its_levels_again_for_each_counted_column(warehou
     assert not any("invoice_no" in step and "customer_key" in step for step in copying)
     found = totals.select("depth", "total_orders", "active_customers").collect()
     assert sorted(found) == [(depth, ROWS / 20, 401) for depth in range(3)]
+
+
+def test_only_the_product_level_of_a_rollup_sends_a_row_per_line(spark, warehouse):
+    totals = sales_totals(warehouse, ["product_category", "description"], ["total_orders"], rollup=True)
+    uncoalesced = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    assert rows_sent(spark, totals.collect, LARGE_DIMENSIONS | uncoalesced) < 3 * ROWS
+    found = totals.groupBy("depth").agg(F.sum("total_orders")).collect()
+    assert sorted(found) == [(0, ROWS / 20), (1, ROWS / 20), (2, ROWS)]
