@@ -11,8 +11,8 @@ from tallyhouse.measures import reports
 from tallyhouse.measures.sliced_report import sliced_datasets
 from tallyhouse.measures.slicers import STATE
 from tallyhouse.operators import cohorts, customers, presentation, products, quality, sales
-from tallyhouse.operators.combine import splittable
-from tallyhouse.operators.star import Filters
+from tallyhouse.operators.combine import lookup_side
+from tallyhouse.operators.star import Filters, with_accounts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import scratch_step
 from tallyhouse.sources.store import TableStore, Version
@@ -115,22 +115,24 @@ def refresh_sliced_report(warehouse: Warehouse, selections: DataFrame, location:
 
 
 def sales_star(warehouse: Warehouse) -> DataFrame:
-    """Every fact line with its date, product, customer, segment and country spelled out."""
+    """Every fact line with its date, product, customer, segment and country spelled out.
+
+    Only the lines of known customers are sorted, and before any text is added to them.
+    """
     dates = warehouse.dim_date.select("date_key", "is_complete_month")
     countries = warehouse.dim_country.selectExpr(
         "country_key", "country_clean AS ship_country", "region AS ship_region"
     )
-    catalogue = warehouse.dim_product.select("product_key", "description")
+    catalogue = lookup_side(warehouse.dim_product.select("product_key", "description"))
     accounts = (
         presentation.view_dim_customer(warehouse)
         .selectExpr("customer_key", "customer_label", "country AS home_country")
         .join(customers.customer_rfm(warehouse).select("customer_key", "rfm_segment"), "customer_key", "left")
     )
     return (
-        warehouse.fact_sales.join(dates, "date_key", "left")
-        .join(countries, "country_key", "left")
-        .join(splittable(accounts), "customer_key", "left")
+        with_accounts(warehouse.fact_sales.join(dates, "date_key", "left"), accounts)
         .join(catalogue, "product_key", "left")
+        .join(countries, "country_key", "left")
         .select(*STAR_EXPORT_COLUMNS)
     )
 

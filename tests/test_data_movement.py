@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
 from tallyhouse.operators.star import sales_totals
+from tallyhouse.plans.publish import sales_star
 from tests.support import physical_plan, recorded_tasks, settings
 from tests.test_scale import IS_HOT, ROWS, trade
 
@@ -65,3 +66,12 @@ def test_only_the_product_level_of_a_rollup_sends_a_row_per_line(spark, warehous
     assert rows_sent(spark, totals.collect, LARGE_DIMENSIONS | uncoalesced) < 3 * ROWS
     found = totals.groupBy("depth").agg(F.sum("total_orders")).collect()
     assert sorted(found) == [(0, ROWS / 20), (1, ROWS / 20), (2, ROWS)]
+
+
+def test_the_export_does_not_bring_all_guest_lines_to_one_task(spark):
+    flat = sales_star(derive_warehouse(trade(spark, customer_id=f"if({IS_HOT}, NULL, id % 401)")))
+    few_tasks = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, LARGE_DIMENSIONS | few_tasks), recorded_tasks(spark) as tasks:
+        labels = flat.toArrow()["customer_label"].to_pylist()
+    assert (len(labels), labels.count("Guest / Unknown")) == (ROWS, ROWS / 3)
+    assert max(task.received for task in tasks) < ROWS / 3
