@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
 from tallyhouse.operators.star import sales_totals
+from tallyhouse.plans import build
 from tallyhouse.plans.publish import sales_star
 from tests.support import physical_plan, recorded_tasks, settings
 from tests.test_scale import IS_HOT, ROWS, trade
 
 # A country or two can be broadcast, but neither the products nor the customers.
 LARGE_DIMENSIONS = {"spark.sql.autoBroadcastJoinThreshold": "2k"}
+SCATTERED = "string(abs(xxhash64(id div 20)))"
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,15 @@ def test_the_export_does_not_bring_all_guest_lines_to_one_task(spark):
         labels = flat.toArrow()["customer_label"].to_pylist()
     assert (len(labels), labels.count("Guest / Unknown")) == (ROWS, ROWS / 3)
     assert max(task.received for task in tasks) < ROWS / 3
+
+
+def test_a_built_fact_in_invoice_order_is_stored_where_it_lies(spark, tiny_ranges, location):
+    build.start_build(trade(spark), location)
+    build.advance_build(spark, location, until="dimensions")
+    assert rows_sent(spark, lambda: build.advance_build(spark, location, until="fact"), {}) < 2.5 * ROWS
+
+
+def test_a_built_fact_with_scattered_invoice_numbers_is_gathered(spark, tiny_ranges, location):
+    build.start_build(trade(spark, invoice_no=SCATTERED), location)
+    fact = build.advance_build(spark, location, until="fact").read("fact_sales")
+    assert (len(fact.inputFiles()), fact.count()) == (3, ROWS)
