@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
 from tallyhouse.operators.star import sales_totals
-from tallyhouse.plans import build
+from tallyhouse.plans import build, merge
 from tallyhouse.plans.publish import sales_star
 from tests.support import physical_plan, recorded_tasks, settings
 from tests.test_scale import IS_HOT, ROWS, trade
@@ -89,3 +89,10 @@ def test_a_built_fact_with_scattered_invoice_numbers_is_gathered(spark, tiny_ran
     build.start_build(trade(spark, invoice_no=SCATTERED), location)
     fact = build.advance_build(spark, location, until="fact").read("fact_sales")
     assert (len(fact.inputFiles()), fact.count()) == (3, ROWS)
+
+
+def test_a_first_load_is_gathered_by_month_only_if_it_is_scattered(spark, tiny_ranges, location):
+    staging = trade(spark)
+    assert rows_sent(spark, lambda: merge.start_fact(staging, location)) < 3 * ROWS
+    lines = merge.start_fact(trade(spark, invoice_no=SCATTERED), location).read(merge.LINES)
+    assert (len(lines.inputFiles()), lines.count()) == (3, ROWS)
