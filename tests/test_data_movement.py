@@ -96,3 +96,9 @@ def test_a_first_load_is_gathered_by_month_only_if_it_is_scattered(spark, tiny_r
     assert rows_sent(spark, lambda: merge.start_fact(staging, location)) < 3 * ROWS
     lines = merge.start_fact(trade(spark, invoice_no=SCATTERED), location).read(merge.LINES)
     assert (len(lines.inputFiles()), lines.count()) == (3, ROWS)
+
+
+def test_guest_lines_of_a_stored_fact_are_not_shuffled_to_find_first_orders(spark, location):
+    fact = merge.stored_fact(merge.start_fact(trade(spark, customer_id=f"if({IS_HOT}, NULL, id % 401)"), location))
+    assert rows_sent(spark, fact.toArrow) < 0.75 * ROWS
+    assert fact.where("customer_key = -1 AND NOT is_first_order").count() == ROWS / 3
