@@ -17,6 +17,7 @@ from tallyhouse.warehouse import Warehouse
 
 BLOCK_PRODUCTS = 256
 MAX_SET_ASIDE = 64
+PAIRS_PER_TASK = 2_000_000
 
 
 class _Baskets:
@@ -28,7 +29,8 @@ class _Baskets:
         self._sizes = materialise(self.entries.groupBy("invoice_no").agg(F.count("*").alias("size")), "basket-sizes")
         self._block_products = block_products
         large_pairs = f"coalesce(sum(power(size, 2) / 2) FILTER (WHERE size > {block_products}), 0)"
-        self.count, self._large_pairs = self._sizes.selectExpr("count(*)", large_pairs).first()
+        figures = ["count(*)", "coalesce(sum(size), 0)", "coalesce(sum(power(size, 2) / 2), 0)", large_pairs]
+        self.count, self._entry_count, self._pairs, self._large_pairs = self._sizes.selectExpr(*figures).first()
 
     def per_product(self, min_baskets: int) -> DataFrame:
         """The products in at least `min_baskets` baskets; no set that holds another product can be frequent."""
@@ -45,8 +47,9 @@ class _Baskets:
         largest = large.orderBy(F.desc("size"), "invoice_no").take(min(min_baskets - 1, MAX_SET_ASIDE))
         is_set_aside = F.col("invoice_no").isin([basket.invoice_no for basket in largest])
         entries = self.entries.join(products, "product_key", "left_semi")
-        expanded = self._large_pairs - sum(basket.size**2 / 2 for basket in largest)
-        pairs = self._count_in_blocks(entries.where(~is_set_aside), large, expanded)
+        spared = sum(basket.size**2 / 2 for basket in largest)
+        lists = self._partner_lists(entries.where(~is_set_aside), large, self._large_pairs - spared)
+        pairs = self._count_partners(lists, products, self._pairs - spared)
         if largest:
             holders = splittable(entries.where(is_set_aside).groupBy("product_key").agg(F.collect_list("invoice_no")))
             pairs = (
@@ -56,31 +59,43 @@ class _Baskets:
             )
         return pairs.where(F.col("baskets") >= min_baskets)
 
-    def _count_in_blocks(self, entries: DataFrame, large: DataFrame, large_pairs: float) -> DataFrame:
-        """Count co-occurrences, summing within each task. A large basket is cut into blocks that tasks share."""
+    def _partner_lists(self, entries: DataFrame, large: DataFrame, large_pairs: float) -> DataFrame:
+        """Each basket's products `a` with their higher `partners`. A large one is cut into blocks that tasks share."""
         block_count = F.coalesce(F.ceil(F.col("size") / self._block_products), F.lit(1))
         block = F.pmod(F.xxhash64("product_key"), block_count)
         blocks = (
             entries.join(large, "invoice_no", "left")
             .groupBy("invoice_no", block_count.alias("blocks"), block.alias("block"))
-            .agg(F.collect_list("product_key").alias("items"))
+            .agg(F.sort_array(F.collect_list("product_key"), asc=False).alias("items"))
         )
-        within = blocks.selectExpr("posexplode(items) AS (place, item)", "items").selectExpr(
-            "item", "slice(items, 1, place) AS partners"
+        within = blocks.selectExpr("posexplode(items) AS (place, a)", "items").selectExpr(
+            "a", "slice(items, 1, place) AS partners"
         )
         cut = blocks.where("blocks > 1")
         across = (
-            cut.selectExpr("invoice_no", "items", "explode(slice(sequence(0, block), 1, int(block))) AS block")
+            cut.selectExpr("invoice_no", "items", "explode(array_remove(sequence(0, blocks - 1), block)) AS block")
             .join(cut.selectExpr("invoice_no", "block", "items AS partners"), ["invoice_no", "block"])
             .transform(dealt_out, large_pairs)
-            .selectExpr("explode(items) AS item", "partners")
-        )
-        return (
-            stack([within, across])
-            .selectExpr("item", "explode(partners) AS partner")
-            .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-            .agg(F.count("*").alias("baskets"))
+            .selectExpr("explode(items) AS a", "partners")
+            .selectExpr("a", "filter(partners, b -> b > a) AS partners")
         )
+        return stack([within, across])
+
+    def _count_partners(self, lists: DataFrame, products: DataFrame, pairs: float) -> DataFrame:
+        """Count the pairs in partner lists, in as many tasks as keep each one's counts in memory.
+
+        Most pairs are too rare for summing to shrink them, so the lists travel whole to the task of their product.
+        Products with more than a task's share of all entries, fewer than the tasks, are summed before the shuffle.
+        """
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return rows.selectExpr("a", "explode(partners) AS b").groupBy("a", "b").agg(F.count("*").alias("baskets"))
+
+        tasks = max(lists.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
+        popular = products.where(F.col("baskets") > self._entry_count / tasks).collect()
+        is_popular = F.col("a").isin([product.product_key for product in popular])
+        dealt = lists.where(~is_popular).repartition(tasks, "a")
+        return stack([splittable(counted(dealt)), counted(lists.where(is_popular))])
 
 
 def basket_pairs(warehouse: Warehouse, min_baskets: int = 5, block_products: int = BLOCK_PRODUCTS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse import derive_warehouse
-from tallyhouse.operators import ordering
+from tallyhouse.operators import baskets, ordering
 from tallyhouse.operators.star import sales_totals
 from tallyhouse.plans import build, merge
 from tallyhouse.plans.publish import sales_star
@@ -102,3 +102,14 @@ def test_guest_lines_of_a_stored_fact_are_not_shuffled_to_find_first_orders(spar
     fact = merge.stored_fact(merge.start_fact(trade(spark, customer_id=f"if({IS_HOT}, NULL, id % 401)"), location))
     assert rows_sent(spark, fact.toArrow) < 0.75 * ROWS
     assert fact.where("customer_key = -1 AND NOT is_first_order").count() == ROWS / 3
+
+
+@pytest.mark.parametrize("pairs_per_task", [2_000_000, 10_000], ids=["no popular product", "one popular product"])
+def test_rare_pairs_are_not_shuffled_one_by_one(spark, monkeypatch, pairs_per_task):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", pairs_per_task, raising=False)
+    warehouse = derive_warehouse(trade(spark, stock_code="string(if(id % 20 = 0, 10500, 10000 + pmod(hash(id), 997)))"))
+    found = []
+    assert rows_sent(spark, lambda: found.extend(baskets.basket_pairs(warehouse).collect()), {}) < 4 * ROWS
+    entries = warehouse.fact_sales.select("invoice_no", "stock_code").distinct()
+    pairs = entries.toDF("invoice_no", "a").join(entries.toDF("invoice_no", "b"), "invoice_no").where("a < b")
+    assert sorted(pair[:3] for pair in found) == sorted(pairs.groupBy("a", "b").count().where("count >= 5").collect())
