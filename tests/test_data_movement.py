@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse import derive_warehouse
+from tallyhouse import derive_warehouse, evaluate_measures
 from tallyhouse.operators import baskets, ordering
 from tallyhouse.operators.star import sales_totals
 from tallyhouse.plans import build, merge
 from tallyhouse.plans.publish import sales_star
-from tests.support import physical_plan, recorded_tasks, settings
+from tests.support import assert_same_rows, physical_plan, recorded_tasks, rows_of, settings
 from tests.test_scale import IS_HOT, ROWS, trade
 
 # A country or two can be broadcast, but neither the products nor the customers.
@@ -113,3 +113,13 @@ def test_rare_pairs_are_not_shuffled_one_by_one(spark, monkeypatch, pairs_per_ta
     entries = warehouse.fact_sales.select("invoice_no", "stock_code").distinct()
     pairs = entries.toDF("invoice_no", "a").join(entries.toDF("invoice_no", "b"), "invoice_no").where("a < b")
     assert sorted(pair[:3] for pair in found) == sorted(pairs.groupBy("a", "b").count().where("count >= 5").collect())
+
+
+def test_many_measures_by_product_and_customer_share_one_join_with_the_customers(warehouse):
+    by = ["year_month", "product_category", "rfm_segment", "home_region"]
+    some, others = ["net_revenue", "total_orders", "active_customers"], ["net_revenue_pm", "share_of_total_revenue"]
+    together = evaluate_measures(warehouse, some + others, by)
+    assert "Join [customer_key" not in physical_plan(together)
+    for names in (some, others):
+        found = together.select(*by, *names).dropna("all", subset=names)
+        assert_same_rows(rows_of(found), rows_of(evaluate_measures(warehouse, names, by)))
