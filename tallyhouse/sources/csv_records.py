@@ -40,7 +40,12 @@ def packed_records(files: DataFrame) -> DataFrame:
     """The records of a table of `file_name` and `file_text`."""
     text = F.substr("file_text", F.when(F.col("file_text").startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
     closed = F.concat(text, F.when(F.col("file_text").endswith("\n"), "").otherwise("\n"))
-    chunks = F.posexplode(F.regexp_extract_all(closed, F.lit(rf"(?:[^\n]*+\n){{1,{CHUNK_LINES}}}+"), 0))
+    lines = F.lit(rf"(?:[^\n]*+\n){{1,{CHUNK_LINES}}}+")
+    # A pattern would turn invalid UTF-8 into valid text, so such a file is cut as Latin-1 and gets its bytes back.
+    as_latin = F.regexp_extract_all(F.decode(closed.cast("binary"), "ISO-8859-1"), lines, 0)
+    as_bytes = F.transform(as_latin, lambda chunk: F.encode(chunk, "ISO-8859-1").cast("string"))
+    as_text = F.regexp_extract_all(closed, lines, 0)
+    chunks = F.posexplode(F.when(F.is_valid_utf8("file_text"), as_text).otherwise(as_bytes))
     sized = files.select("*", F.lit(0).alias("piece"), F.octet_length("file_text").alias("file_size"))
     chunked = sized.select("file_name", "piece", "file_size", chunks.alias("chunk", "text"))
     return _cut_chunks(chunked.repartition(*_CHUNK))
