@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,8 @@ import xxhash
 
 # What a row costs beside its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 256
+# So many keys at a time become Python objects to be hashed.
+HASHED_KEYS = 16_384
 # The increment and the two multipliers of the SplitMix64 generator.
 GAMMA, FIRST_MULTIPLIER, SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -29,6 +31,14 @@ class CodedTexts(NamedTuple):
         coded = pc.dictionary_encode(occurrences)
         return cls(coded.dictionary, coded.indices.to_numpy(), lengths)
 
+    @classmethod
+    def joined(cls, parts: Sequence[CodedTexts]) -> CodedTexts:
+        """The texts of several parts in turn, without spelling out their occurrences again."""
+        coded = pc.dictionary_encode(pa.concat_arrays([part.words for part in parts]))
+        places, starts = coded.indices.to_numpy(), offsets_of([len(part.words) for part in parts])
+        codes = np.concatenate([places[start:][part.codes] for start, part in zip(starts, parts)])
+        return cls(coded.dictionary, codes, np.concatenate([part.lengths for part in parts]))
+
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row at which their `text` column reaches `text_bytes`."""
@@ -42,11 +52,18 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Itera
             room -= filled[stop] - filled[start]
             start = stop
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], text_bytes
+                yield _drain(held)
+                room = text_bytes
                 pa.default_memory_pool().release_unused()
     if held:
-        yield pa.concat_batches(held)
+        yield _drain(held)
+
+
+def _drain(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty a list into one batch, so that its rows aren't held twice while they are worked on."""
+    whole = pa.concat_batches(batches)
+    batches.clear()
+    return whole
 
 
 def split_words(texts: pa.Array) -> CodedTexts:
@@ -111,7 +128,8 @@ def fingerprints(keys: pa.Array) -> np.ndarray:
     """Evenly spread 64-bit hashes of strings. Unsigned 64-bit numbers are taken to be such hashes already."""
     if keys.type == pa.uint64():
         return keys.to_numpy()
-    encoded = keys.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    portions = (keys[start : start + HASHED_KEYS].cast(pa.large_binary()) for start in range(0, len(keys), HASHED_KEYS))
+    encoded = chain.from_iterable(portion.to_numpy(zero_copy_only=False) for portion in portions)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(keys))
 
 

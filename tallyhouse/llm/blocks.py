@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm.arrays import CodedTexts, bounded_batches, fingerprints, list_array
 from tallyhouse.llm.packing import pack_batch, pack_numbers, unpack_batch, unpack_numbers
-from tallyhouse.llm.steps import store_bucketed
+from tallyhouse.llm.steps import small_batches, store_bucketed
 
 # Readers and writers buffer by the number of rows, and these rows are large.
 BLOCKS_PER_FILE = 8
@@ -39,7 +39,8 @@ def store_blocks(rows: DataFrame, split: Callable[[pa.Array], CodedTexts], block
 
     schema = StructType.fromDDL(_PACKED).add("rows", ArrayType(rows.drop("text").schema))
     blocks = rows.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
-    return store_bucketed(blocks, "blocks", "block", BLOCKS_PER_FILE)
+    with small_batches(rows.sparkSession):
+        return store_bucketed(blocks, "blocks", "block", BLOCKS_PER_FILE)
 
 
 class Block:
@@ -80,7 +81,9 @@ def _commonest_first(frequencies: np.ndarray) -> np.ndarray:
 def _pack_block(texts: CodedTexts, others: pa.RecordBatch) -> pa.RecordBatch:
     """Occurrences are kept as frequency ranks, because small numbers compress best."""
     order = np.argsort(fingerprints(texts.words))
-    frequencies = np.bincount(texts.codes, minlength=len(order))[order]
+    counts = np.zeros(len(order), np.int64)
+    np.add.at(counts, texts.codes, 1)
+    frequencies = counts[order]
     ranks = np.empty(len(order), np.int32)
     ranks[order[_commonest_first(frequencies)]] = np.arange(len(order))
     return pa.record_batch(

@@ -107,8 +107,9 @@ def _require_separable(processor: SentencePieceProcessor) -> None:
 
 def _split_chunks(texts: pa.Array) -> CodedTexts:
     portions = bounded_batches([pa.record_batch({"text": texts})], PORTION_BYTES)
-    chunks, lengths = zip(*(_cut_at_markers(portion["text"]) for portion in portions))
-    return CodedTexts.of(pa.concat_arrays(chunks), np.concatenate(lengths))
+    chunks = CodedTexts.joined([CodedTexts.of(*_cut_at_markers(portion["text"])) for portion in portions])
+    pa.default_memory_pool().release_unused()
+    return chunks
 
 
 def _cut_at_markers(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -3,10 +3,11 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import lookup, pieces, queries
+from tallyhouse.llm import blocks, lookup, pieces, queries
 from tests.llm.support import as_bag, document, folder_with, frame, odd_documents, prose
 from tests.support import executed_plan
 
@@ -58,3 +59,17 @@ def test_a_model_that_rewrites_text_is_refused(spark, monkeypatch):
     monkeypatch.setattr(SentencePieceProcessor, "normalize", lambda _, text: text.lower())
     with pytest.raises(ValueError, match="keep text as it is"):
         pieces.encode(frame(spark, []))
+
+
+def test_texts_reach_the_workers_in_small_batches(spark, library, monkeypatch):
+    def whole_task(batches, text_bytes):
+        received = list(batches)
+        if any(batch.nbytes > 2 << 20 for batch in received):
+            raise MemoryError("A batch is too large")
+        return [pa.concat_batches(received)]
+
+    monkeypatch.setattr(blocks, "bounded_batches", whole_task)
+    numbers = spark.range(500, numPartitions=1)
+    documents = numbers.selectExpr("id AS doc_id", "repeat('lighthouse' || id || ' ', 600) AS text")
+    found = dict(pieces.encode(documents).where("doc_id % 100 = 99").collect())
+    assert found == {number: library.encode(f"lighthouse{number} " * 600) for number in range(99, 500, 100)}
