@@ -8,6 +8,8 @@ from tallyhouse.operators.lines import classify_exclusions, dedup_lines
 from tallyhouse.plans import build
 from tallyhouse.plans.star_tables import classified_lines
 from tallyhouse.rules import DEFAULT_RULES
+from tallyhouse.sources import parquet
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_same_rows, recorded_tasks, rows_of
 from tests.test_scale import IS_HOT, ROWS, trade
@@ -49,3 +51,18 @@ def test_stored_and_intermediate_tables_are_packed_tightly(spark, location):
     stored = build.candidate_store(spark, location).current().read("staging")
     for path in (*staging.inputFiles(), *stored.inputFiles()):
         assert pq.read_metadata(path.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_large_table_is_read_in_small_pieces_and_the_session_stays_as_it_is(spark, monkeypatch, tmp_path, location):
+    trade(spark).repartition(16).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    monkeypatch.setattr(parquet, "PIECE_BYTES", 8_000)
+    before = spark.conf.getAll
+    staging = read_table(spark, str(tmp_path), "invoice_lines")
+    build.start_build(staging, location)
+    stored = build.candidate_store(spark, location).current().read("staging")
+    for rows in (staging, stored, materialise(staging, "copy")):
+        with recorded_tasks(spark) as tasks:
+            assert rows.toArrow().num_rows == ROWS
+        assert max(task.read for task in tasks) < ROWS / 10
+        assert rows.sparkSession is spark and len(rows.inputFiles()) == 16
+    assert spark.conf.getAll == before
