@@ -67,7 +67,7 @@ def write_warehouse(warehouse: Warehouse, location: str, database: str | None =
     with TableStore(spark, location).change() as draft:
         start_afresh(draft, warehouse.rules)
         tables = {name: getattr(warehouse, name) for name in (*STAR_TABLES, "staging_profile")} | warehouse.snapshots
-        concurrently(spark, *[partial(write_table, draft, name, rows) for name, rows in tables.items()])
+        concurrently(spark, *[partial(write_table, draft, name, rows, gather=False) for name, rows in tables.items()])
     return put_in_service(draft, database)
 
 

@@ -3,15 +3,17 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
 from tallyhouse.operators.lines import classify_exclusions, dedup_lines
-from tallyhouse.plans import build
+from tallyhouse.plans import build, storage
 from tallyhouse.plans.star_tables import classified_lines
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.sources import parquet
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_same_rows, recorded_tasks, rows_of
+from tests.test_data_movement import rows_sent
 from tests.test_scale import IS_HOT, ROWS, trade
 
 
@@ -66,3 +68,9 @@ def test_a_large_table_is_read_in_small_pieces_and_the_session_stays_as_it_is(sp
         assert max(task.read for task in tasks) < ROWS / 10
         assert rows.sparkSession is spark and len(rows.inputFiles()) == 16
     assert spark.conf.getAll == before
+
+
+def test_a_warehouse_in_invoice_order_is_stored_without_shuffling_its_lines(spark, tiny_ranges, location):
+    warehouse = derive_warehouse(trade(spark))
+    assert rows_sent(spark, lambda: storage.write_warehouse(warehouse, location)) < ROWS / 100
+    assert_same_rows(rows_of(storage.open_warehouse(spark, location).fact_sales), rows_of(warehouse.fact_sales))
