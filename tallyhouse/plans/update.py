@@ -1,7 +1,8 @@
 """Applying a new extract to a whole stored warehouse, with the result of a rebuild but under the same keys.
 
 Only the invoices that the extract names are de-duplicated and numbered again. The other lines are copied with the
-category and the first-order flag that they now have. The checks then see the updated tables as a whole.
+category and the first-order flag that they now have. They are joined only with what has changed, which is normally
+little enough to broadcast, so they stay where they lie. The checks then see the updated tables as a whole.
 """
 
 from __future__ import annotations
@@ -9,17 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import dim_date
 from tallyhouse.operators.combine import join_with_nulls, stack
-from tallyhouse.operators.dimensions import (
-    country_votes,
-    description_votes,
-    dim_country,
-    dim_customer,
-    dim_product,
-    with_stored_keys,
-)
-from tallyhouse.operators.facts import fact_sales, flag_first_order
+from tallyhouse.operators.dimensions import with_stored_keys
+from tallyhouse.operators.facts import fact_sales, flag_first_order, is_known_customer
 from tallyhouse.operators.lines import (
     classify_exclusions,
     dedup_lines,
@@ -28,13 +21,16 @@ from tallyhouse.operators.lines import (
     restate_ledger,
 )
 from tallyhouse.plans.build import advance_build, build_step, candidate_store, resume_build
-from tallyhouse.plans.star_tables import classified_lines
+from tallyhouse.plans.star_tables import classified_lines, save_dimensions
 from tallyhouse.plans.storage import rules_of, write_table
 from tallyhouse.schemas import STAGING
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialise, scratch_step
 from tallyhouse.sources.store import Draft
-from tallyhouse.warehouse import STAR_TABLES, Warehouse
+from tallyhouse.warehouse import FACT_PARTITIONS, STAR_TABLES, Warehouse
+
+# For each dimension with surrogate keys, the column that names a member and the one that numbers it.
+SURROGATE_KEYS = {"dim_country": ("country_name", "country_key"), "dim_product": ("stock_code", "product_key")}
 
 
 def update_warehouse(batch: DataFrame, location: str) -> Warehouse:
@@ -50,8 +46,9 @@ def update_warehouse(batch: DataFrame, location: str) -> Warehouse:
         if digest not in draft.notes.get("batches", []):
             draft.keep_only("staging", *STAR_TABLES)
             history, added = draft.read("staging"), draft.extend("staging", batch)
+            former_products = draft.read("dim_product")
             _update_dimensions(draft)
-            _update_fact(draft, history, added)
+            _update_fact(draft, history, added, former_products)
             draft.notes["steps_done"] = ["dimensions", "fact"]
             draft.notes.setdefault("batches", []).append(digest)
     return resume_build(spark, location)
@@ -64,24 +61,15 @@ def _digest(batch: DataFrame) -> str:
 
 
 def _update_dimensions(draft: Draft) -> None:
-    staging, rules = draft.read("staging"), rules_of(draft)
-
-    def rekey(name: str, members: DataFrame, member: str, key: str) -> DataFrame:
-        return draft.write(name, with_stored_keys(members, draft.read(name), member, key))
-
-    def countries_then_customers() -> None:
-        countries = rekey("dim_country", dim_country(staging, rules), "country_name", "country_key")
-        draft.write("dim_customer", dim_customer(country_votes(staging), countries))
+    def save(name: str, members: DataFrame) -> DataFrame:
+        if name in SURROGATE_KEYS:
+            members = with_stored_keys(members, draft.read(name), *SURROGATE_KEYS[name])
+        return draft.write(name, members)
 
-    concurrently(
-        draft.spark,
-        lambda: rekey("dim_product", dim_product(description_votes(staging), rules), "stock_code", "product_key"),
-        countries_then_customers,
-        lambda: draft.write("dim_date", dim_date(staging)),
-    )
+    save_dimensions(draft.read("staging"), rules_of(draft), save)
 
 
-def _update_fact(draft: Draft, history: DataFrame, added: DataFrame) -> None:
+def _update_fact(draft: Draft, history: DataFrame, added: DataFrame, former_products: DataFrame) -> None:
     """Copies of a line share its invoice number, so the named invoices hold all that the batch can compete with."""
     rules, fact, products = rules_of(draft), draft.read("fact_sales"), draft.read("dim_product")
     invoices = materialise(normalise_codes(added).select("invoice_no").distinct(), "invoices")
@@ -94,7 +82,35 @@ def _update_fact(draft: Draft, history: DataFrame, added: DataFrame) -> None:
 
     unused_key = F.col("sale_key") + fact.selectExpr("coalesce(max(sale_key), 0)").scalar()
     renewed = fact_sales(lines, products, draft.read("dim_country"), rules).withColumn("sale_key", unused_key)
-    merged = stack([fact.join(invoices, "invoice_no", "left_anti"), materialise(renewed, "renewed")])
-    unflagged = merged.drop("is_first_order", "product_category").withColumn("customer_id", F.col("customer_key"))
-    described = flag_first_order(unflagged).join(products.select("product_key", "product_category"), "product_key")
-    write_table(draft, "fact_sales", described.select(fact.columns))
+    renewed = materialise(renewed.drop("is_first_order"), "renewed").withColumn("customer_id", F.col("customer_key"))
+    reopened = materialise(earlier.select("invoice_no").distinct(), "reopened-invoices")
+    kept = fact.join(reopened, "invoice_no", "left_anti").withColumn("customer_id", F.col("customer_key"))
+
+    firsts = _first_orders(kept, renewed)
+    copied = _with_new_categories(_with_new_flags(kept, firsts), former_products, products)
+    flagged = flag_first_order(renewed, firsts).hint("rebalance", *FACT_PARTITIONS)
+    merged = stack([copied, materialise(flagged, "flagged")])
+    write_table(draft, "fact_sales", merged.select(fact.columns), gather=False)
+
+
+def _first_orders(kept: DataFrame, renewed: DataFrame) -> DataFrame:
+    """Each known customer's earliest time, that among the kept lines, and whether those carry a first-order flag."""
+    lines = stack([kept.withColumn("kept_ts", F.col("invoice_ts")), renewed]).where(is_known_customer())
+    times = [F.min(name).alias(name) for name in ("invoice_ts", "kept_ts")]
+    firsts = lines.groupBy("customer_id").agg(*times, F.bool_or("is_first_order").alias("was_first"))
+    return materialise(firsts, "first-orders")
+
+
+def _with_new_flags(kept: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Only a customer's earliest kept lines can gain or lose the flag."""
+    turned = firsts.where("was_first != (kept_ts = invoice_ts)")
+    flags = materialise(turned.selectExpr("customer_id", "kept_ts AS invoice_ts", "NOT was_first AS new_flag"), "flags")
+    marked = kept.join(flags, ["customer_id", "invoice_ts"], "left")
+    return marked.withColumn("is_first_order", F.coalesce("new_flag", "is_first_order"))
+
+
+def _with_new_categories(kept: DataFrame, former_products: DataFrame, products: DataFrame) -> DataFrame:
+    both = products.selectExpr("product_key", "product_category AS new_category").join(former_products, "product_key")
+    moved = both.where("new_category != product_category").select("product_key", "new_category")
+    marked = kept.join(materialise(moved, "moved-products"), "product_key", "left")
+    return marked.withColumn("product_category", F.coalesce("new_category", "product_category"))

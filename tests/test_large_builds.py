@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse import derive_warehouse
 from tallyhouse.operators import ordering
 from tallyhouse.operators.lines import classify_exclusions, dedup_lines
-from tallyhouse.plans import build, storage
+from tallyhouse.plans import build, storage, update
 from tallyhouse.plans.star_tables import classified_lines
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.sources import parquet
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_same_rows, recorded_tasks, rows_of
+from tests.support import assert_same_rows, line, recorded_tasks, rows_of, staging_of, values_by
 from tests.test_data_movement import rows_sent
 from tests.test_scale import IS_HOT, ROWS, trade
 
@@ -74,3 +74,24 @@ def test_a_warehouse_in_invoice_order_is_stored_without_shuffling_its_lines(spar
     warehouse = derive_warehouse(trade(spark))
     assert rows_sent(spark, lambda: storage.write_warehouse(warehouse, location)) < ROWS / 100
     assert_same_rows(rows_of(storage.open_warehouse(spark, location).fact_sales), rows_of(warehouse.fact_sales))
+
+
+def test_an_update_does_not_shuffle_the_lines_that_it_only_copies(spark, tiny_ranges, monkeypatch, location):
+    build.start_build(trade(spark), location)
+    build.advance_build(spark, location, until="fact")
+    monkeypatch.setattr(update, "resume_build", lambda *_: None)
+    batch = trade(spark, 1, quantity="7777")
+    assert rows_sent(spark, lambda: update.update_warehouse(batch, location)) < ROWS
+    assert build.candidate_store(spark, location).current().read("fact_sales").count() == ROWS + 1
+
+
+def test_copied_lines_gain_and_lose_the_first_order_flag(spark, monkeypatch, location):
+    """Customer 1 turns out to have ordered earlier; customer 2 loses a first order to a copy without a country."""
+    days = {"1": (1, "2024-01-05"), "2": (2, "2024-01-05"), "3": (2, "2024-01-06"), "4": (3, "2024-01-05")}
+    history = [line(invoice, at=day, customer=customer) for invoice, (customer, day) in days.items()]
+    late = [line("5", at="2024-01-01", customer=1), line("2", at="2024-01-05", customer=2, country=None)]
+    build.start_build(staging_of(spark, history).withColumn("source_sheet", F.lit("B")), location)
+    monkeypatch.setattr(update, "resume_build", lambda *_: None)
+    update.update_warehouse(staging_of(spark, late).withColumn("source_sheet", F.lit("A")), location)
+    fact = build.candidate_store(spark, location).current().read("fact_sales")
+    assert values_by(fact, "invoice_no", "is_first_order") == {"1": False, "3": True, "4": True, "5": True}
