@@ -1,10 +1,12 @@
 """What building, storing and updating a warehouse hold in a task and move between tasks, on made-up rows."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyhouse import derive_warehouse
-from tallyhouse.operators import ordering
+from tallyhouse.operators import ordering, quality
 from tallyhouse.operators.lines import classify_exclusions, dedup_lines
 from tallyhouse.plans import build, storage, update
 from tallyhouse.plans.star_tables import classified_lines
@@ -95,3 +97,21 @@ def test_copied_lines_gain_and_lose_the_first_order_flag(spark, monkeypatch, loc
     update.update_warehouse(staging_of(spark, late).withColumn("source_sheet", F.lit("A")), location)
     fact = build.candidate_store(spark, location).current().read("fact_sales")
     assert values_by(fact, "invoice_no", "is_first_order") == {"1": False, "3": True, "4": True, "5": True}
+
+
+def test_only_lines_with_a_shared_hash_are_compared_in_full(spark):
+    """The hash passes over nulls, so the two lines of invoice X share theirs without being copies."""
+    warehouse = derive_warehouse(trade(spark))
+    fact = warehouse.fact_sales
+    alike = fact.where("sale_key <= 2").withColumns(
+        {
+            "invoice_no": F.lit("X"),
+            "product_key": F.expr("if(sale_key = 1, 0L, NULL)"),
+            "invoice_ts": F.expr("if(sale_key = 2, TIMESTAMP_NTZ '1970-01-01', NULL)"),
+            "quantity": F.lit(1),
+        }
+    )
+    damaged = replace(warehouse, fact_sales=fact.union(fact.where("sale_key <= 3")).union(alike))
+    report, found = quality.data_quality_report.compute(damaged), {}
+    assert rows_sent(spark, lambda: found.update(values_by(report, "check_no", "observed"))) < ROWS / 10
+    assert found[2] == 3
