@@ -115,3 +115,9 @@ def test_only_lines_with_a_shared_hash_are_compared_in_full(spark):
     report, found = quality.data_quality_report.compute(damaged), {}
     assert rows_sent(spark, lambda: found.update(values_by(report, "check_no", "observed"))) < ROWS / 10
     assert found[2] == 3
+
+
+def test_products_too_many_to_broadcast_take_no_shuffle_of_the_lines(spark, tiny_ranges):
+    staging, built = trade(spark), []
+    assert rows_sent(spark, lambda: built.append(derive_warehouse(staging))) < 3 * ROWS
+    assert_same_rows(rows_of(built[0].fact_sales), rows_of(derive_warehouse(staging).fact_sales))
