@@ -22,7 +22,7 @@ MEMBER_COLUMNS = {
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice line, however many copies were delivered; the earliest sheet wins."""
-    return lines.dedup_lines(read_table(spark, data_dir, "invoice_lines")).drop("copies")
+    return lines.dedup_lines(read_table(spark, data_dir, "invoice_lines"), stored=True).drop("copies")
 
 
 def excluded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def excluded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging rows left out of the fact, by reason, in rows and revenue."""
-    deduplicated = lines.dedup_lines(read_table(spark, data_dir, "invoice_lines"))
+    deduplicated = lines.dedup_lines(read_table(spark, data_dir, "invoice_lines"), stored=True)
     return lines.exclusion_ledger(lines.classify_exclusions(deduplicated))
 
 

@@ -10,6 +10,7 @@ from tallyhouse.operators import ordering, quality
 from tallyhouse.operators.lines import classify_exclusions, dedup_lines
 from tallyhouse.plans import build, storage, update
 from tallyhouse.plans.star_tables import classified_lines
+from tallyhouse.queries import star
 from tallyhouse.rules import DEFAULT_RULES
 from tallyhouse.sources import parquet
 from tallyhouse.sources.scratch import materialise
@@ -121,3 +122,11 @@ def test_products_too_many_to_broadcast_take_no_shuffle_of_the_lines(spark, tiny
     staging, built = trade(spark), []
     assert rows_sent(spark, lambda: built.append(derive_warehouse(staging))) < 3 * ROWS
     assert_same_rows(rows_of(built[0].fact_sales), rows_of(derive_warehouse(staging).fact_sales))
+
+
+def test_no_task_collapses_much_more_than_a_range_of_lines(spark, tiny_ranges, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordering, "TARGET_RANGE_ROWS", ROWS // 16)
+    trade(spark).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    with recorded_tasks(spark) as tasks:
+        assert star.dedup_lines(spark, str(tmp_path)).toArrow().num_rows == ROWS
+    assert max(task.received for task in tasks) < ROWS / 10
